@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from postlens.functions.columns import first_null_cut
 from postlens.functions.ordering import rank_within, top_k
 
-BY_COUNT = [F.col("times").desc(), F.col("hashtag").asc()]
+def by_count() -> list:
+    """Most occurrences first, ties by hashtag ascending (code point order)."""
+    return [F.col("times").desc(), F.col("hashtag").asc()]
 
 
 def explode_hashtags(posts: DataFrame) -> DataFrame:
@@ -77,7 +79,7 @@ def top_hashtags(posts: DataFrame, k: int = 10000) -> DataFrame:
 
     Ties are broken by hashtag ascending, so the cut is deterministic.
     """
-    ranked = top_k(tag_occurrence_counts(posts), BY_COUNT, k)
+    ranked = top_k(tag_occurrence_counts(posts), by_count(), k)
     return ranked.select("rank", "hashtag", "times")
 
 
@@ -89,7 +91,7 @@ def top_hashtags_by_day(posts: DataFrame, k: int = 1000) -> DataFrame:
     (WindowGroupLimit), so a day's final ranking sees at most k rows per task.
     """
     counts = explode_hashtags(posts).groupBy("day", "hashtag").agg(F.count(F.lit(1)).alias("times"))
-    ranked = rank_within(counts, ["day"], BY_COUNT, "rank", k)
+    ranked = rank_within(counts, ["day"], by_count(), "rank", k)
     return ranked.select("day", "rank", "hashtag", "times")
 
 

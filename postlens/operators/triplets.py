@@ -63,7 +63,9 @@ def triplet_counts(posts: DataFrame) -> DataFrame:
     return _weighted_triplets(posts).groupBy("triplet").agg(F.sum("weight").cast("bigint").alias("times"))
 
 
-BY_COUNT = [F.col("times").desc(), F.col("triplet").asc()]
+def by_count() -> list:
+    """Most occurrences first, ties by triplet ascending (code point order)."""
+    return [F.col("times").desc(), F.col("triplet").asc()]
 
 
 def top_triplet_pairs(posts: DataFrame, k: int = 1000) -> tuple[DataFrame, DataFrame]:
@@ -76,7 +78,7 @@ def top_triplet_pairs(posts: DataFrame, k: int = 1000) -> tuple[DataFrame, DataF
     """
     pairs = triplet_user_counts(posts)
     totals = pairs.groupBy("triplet").agg(F.sum("times").cast("bigint").alias("times"))
-    top = top_k(totals, BY_COUNT, k).select("rank", "triplet", "times")
+    top = top_k(totals, by_count(), k).select("rank", "triplet", "times")
     top_pairs = pairs.join(F.broadcast(top.select("triplet")), "triplet", "left_semi")
     return top, top_pairs
 

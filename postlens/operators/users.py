@@ -8,12 +8,14 @@ splits the user, and two ids sharing a name merge.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.columns import is_clean_tag_list, lower_all
 
-LATEST = F.struct("seq_file", "seq_line")
+def latest() -> Column:
+    """Input order: a greater (seq_file, seq_line) is a later post."""
+    return F.struct("seq_file", "seq_line")
 
 
 def post_authors(posts: DataFrame) -> DataFrame:
@@ -40,7 +42,7 @@ def daily_user_counts(posts: DataFrame) -> DataFrame:
     """
     return (post_authors(posts)
             .groupBy("day", "user_id")
-            .agg(F.count(F.lit(1)).alias("times"), F.max_by("screen_name", LATEST).alias("_name"))
+            .agg(F.count(F.lit(1)).alias("times"), F.max_by("screen_name", latest()).alias("_name"))
             .select("day", "user_id", F.concat(F.lit("@"), "_name").alias("handle"), "times"))
 
 
@@ -65,7 +67,7 @@ def daily_user_hashtags(posts: DataFrame) -> DataFrame:
                                        F.explode("hashtags").alias("tag"))
     return (tags.groupBy("day", "user_id")
             .agg(F.array_sort(F.collect_set("tag")).alias("hashtags"),
-                 F.max_by("screen_name", LATEST).alias("_name"))
+                 F.max_by("screen_name", latest()).alias("_name"))
             .select("day", "user_id", F.concat(F.lit("@"), "_name").alias("handle"), "hashtags"))
 
 

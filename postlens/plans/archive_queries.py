@@ -6,8 +6,31 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postlens.plans.reference_sql import OBJECT_LINES, base, day_of
 from postlens.sources import archive
 
+READ_POSTS_SQL = f"""WITH {base()}
+SELECT day, source_file AS seq_file, line_no AS seq_line, user_id, screen_name, lang, country,
+       list_transform(h, lambda x: x.text) AS hashtags
+FROM base"""
+
+READ_DAY_RANGE_SQL = f"""WITH {base()}
+SELECT day, source_file AS seq_file, line_no AS seq_line, user_id, screen_name, lang, country,
+       list_transform(h, lambda x: x.text) AS hashtags
+FROM base WHERE day BETWEEN DATE '2020-03-05' AND DATE '2020-03-11'"""
+
+DAY_FROM_PATH_SQL = f"""SELECT source_file, {day_of('source_file')} AS day, count(*) AS lines
+FROM tweet_lines GROUP BY source_file"""
+
+PARSE_POSTS_SQL = f"WITH {OBJECT_LINES} SELECT source_file, line_no, value FROM object_lines"
+
+RAW_LINE_QUARANTINE_SQL = f"""WITH {OBJECT_LINES}
+SELECT source_file, line_no, value FROM tweet_lines
+EXCEPT ALL
+SELECT source_file, line_no, value FROM object_lines"""
+
+
+
 
 def tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The decoded archive table."""

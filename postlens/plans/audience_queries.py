@@ -7,6 +7,51 @@ from pyspark.sql import DataFrame, SparkSession
 from postlens.functions.ordering import number_bounded
 from postlens.operators import audience
 from postlens.plans.archive_queries import posts
+from postlens.plans.reference_sql import COUNTRY_POSTS, LANG_POSTS, base
+
+POST_LANGUAGES_SQL = f"WITH {base()}, {LANG_POSTS} SELECT day, language FROM lang_posts"
+
+POST_COUNTRIES_SQL = f"WITH {base()}, {COUNTRY_POSTS} SELECT day, country FROM country_posts"
+
+_LANG_SHARES = f"""WITH {base()}, {LANG_POSTS}, counts AS (
+  SELECT language, count(*) AS times FROM lang_posts GROUP BY language
+), shares AS (
+  SELECT language, times, (times / (SELECT sum(times) FROM counts)) * 100 AS share,
+         (SELECT sum(times) FROM counts)::BIGINT AS total
+  FROM counts
+)"""
+
+_COUNTRY_SHARES = f"""WITH {base()}, {COUNTRY_POSTS}, counts AS (
+  SELECT country, count(*) AS times FROM country_posts GROUP BY country
+), shares AS (
+  SELECT country, times, (times / (SELECT sum(times) FROM counts)) * 100 AS share,
+         (SELECT sum(times) FROM counts)::BIGINT AS total
+  FROM counts
+)"""
+
+LANGUAGE_COUNTS_SQL = f"""{_LANG_SHARES}
+SELECT row_number() OVER (ORDER BY times DESC, language) AS position, language, times FROM counts"""
+
+COUNTRY_COUNTS_SQL = f"""{_COUNTRY_SHARES}
+SELECT row_number() OVER (ORDER BY times DESC, country) AS position, country, times FROM counts"""
+
+LANGUAGE_SHARES_SQL = f"{_LANG_SHARES} SELECT language, times, share, total FROM shares"
+
+COUNTRY_SHARES_SQL = f"{_COUNTRY_SHARES} SELECT country, times, share, total FROM shares"
+
+MIN_SHARE_LANGUAGES_SQL = f"{_LANG_SHARES} SELECT * FROM shares WHERE floor(share) >= floor(5.9)"
+
+MIN_SHARE_COUNTRIES_SQL = f"{_COUNTRY_SHARES} SELECT * FROM shares WHERE floor(share) >= floor(2.5)"
+
+TOP_LANGUAGES_SQL = f"""{_LANG_SHARES}
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY times DESC, language) AS rank, language, times, share, total FROM shares
+) WHERE rank <= 3 AND (SELECT count(*) FROM shares) >= 3"""
+
+TOP_COUNTRIES_SQL = f"""{_COUNTRY_SHARES}
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY times DESC, country) AS rank, country, times, share, total FROM shares
+) WHERE rank <= 5 AND (SELECT count(*) FROM shares) >= 5"""
 
 
 def post_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,56 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlens.operators import approx, hashtags, search
 from postlens.plans.archive_queries import posts
+from postlens.plans.reference_sql import TAGS, base
+
+_TAGS = f"WITH {base()}, {TAGS}"
+
+EXPLODE_HASHTAGS_SQL = f"{_TAGS} SELECT day, hashtag FROM tags"
+
+HASHTAG_AUTHORS_SQL = f"{_TAGS} SELECT hashtag, screen_name FROM tags WHERE screen_name IS NOT NULL"
+
+HASHTAG_COUNTS_SQL = f"""{_TAGS}
+SELECT hashtag, count(*) AS times FROM tags WHERE screen_name IS NOT NULL GROUP BY hashtag"""
+
+HASHTAG_USERS_SQL = f"""{_TAGS}
+SELECT hashtag, list_sort(list(DISTINCT screen_name)) AS users FROM tags
+WHERE screen_name IS NOT NULL GROUP BY hashtag"""
+
+_PROFILES = f"""{_TAGS}, counts AS (
+  SELECT hashtag, count(*) AS times FROM tags WHERE screen_name IS NOT NULL GROUP BY hashtag
+), authors AS (
+  SELECT hashtag, list_sort(list(DISTINCT screen_name)) AS users FROM tags
+  WHERE screen_name IS NOT NULL GROUP BY hashtag
+), profiles AS (
+  SELECT coalesce(c.hashtag, a.hashtag) AS hashtag, c.times, a.users
+  FROM counts c FULL JOIN authors a ON c.hashtag = a.hashtag
+)"""
+
+HASHTAG_PROFILES_SQL = f"{_PROFILES} SELECT hashtag, times, users FROM profiles"
+
+SEARCH_HASHTAGS_SQL = f"""{_PROFILES}
+SELECT row_number() OVER (ORDER BY hashtag) AS position, hashtag, times, users
+FROM profiles WHERE regexp_matches(hashtag, 'ven')"""
+
+TOP_HASHTAGS_SQL = f"""{_TAGS}, counts AS (SELECT hashtag, count(*) AS times FROM tags GROUP BY hashtag)
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY times DESC, hashtag) AS rank, hashtag, times FROM counts
+) WHERE rank <= 10000"""
+
+
+def _by_day_sql(k: int) -> str:
+    return f"""{_TAGS}, counts AS (SELECT day, hashtag, count(*) AS times FROM tags GROUP BY day, hashtag)
+SELECT day, rank, hashtag, times FROM (
+  SELECT day, row_number() OVER (PARTITION BY day ORDER BY times DESC, hashtag) AS rank, hashtag, times
+  FROM counts
+) WHERE rank <= {k}"""
+
+
+TOP_HASHTAGS_BY_DAY_SQL = _by_day_sql(1000)
+
+DAILY_TOP_TEN_HASHTAGS_SQL = _by_day_sql(10)
+
+RANK_SLICE_SQL = f"""SELECT * FROM ({_by_day_sql(1000)}) WHERE day = DATE '2020-03-03' AND rank BETWEEN 5 AND 9"""
 
 
 def explode_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:

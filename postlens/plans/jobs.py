@@ -18,8 +18,96 @@ from postlens.functions.columns import day_file_name, trimmed_count
 from postlens.functions.ordering import top_k
 from postlens.operators import audience, hashtags, merge, triplets, users
 from postlens.sources import archive, cells, sequence_file, tables
+from postlens.plans import audience_queries, hashtag_queries, triplet_queries
+from postlens.plans.reference_sql import (COUNTRY_POSTS, LANG_POSTS, OBJECT_LINES, TAG_DAILY, TAGS, USER_DAILY,
+                                          base, day_of, id_of, latest_cells)
 from postlens.storage import fresh_location
 
+_MARCH = "source_file IN (" + ", ".join(f"'tweet_{d:02d}_03_2020.nljson'" for d in range(1, 22)) + ")"
+
+TOP_HASHTAGS_JOB_SQL = hashtag_queries.TOP_HASHTAGS_SQL
+TOP_HASHTAGS_BY_DAY_JOB_SQL = hashtag_queries.TOP_HASHTAGS_BY_DAY_SQL
+HASHTAG_COUNTS_JOB_SQL = hashtag_queries.HASHTAG_COUNTS_SQL
+HASHTAG_USERS_JOB_SQL = hashtag_queries.HASHTAG_USERS_SQL
+TRIPLETS_JOB_SQL = triplet_queries.TOP_TRIPLETS_SQL
+
+USER_TWEET_COUNTS_JOB_SQL = f"""WITH {base(_MARCH)}, {USER_DAILY}
+SELECT handle, sum(times)::BIGINT AS times FROM user_daily GROUP BY handle"""
+
+USER_HASHTAGS_JOB_SQL = f"""WITH {base(_MARCH)}, {TAG_DAILY}
+SELECT handle, list_sort(flatten(list(hashtags))) AS hashtags FROM tag_daily GROUP BY handle"""
+
+LANGUAGE_COUNTS_JOB_SQL = f"""WITH {base(_MARCH)}, {LANG_POSTS}
+SELECT language, count(*) AS times FROM lang_posts GROUP BY language"""
+
+COUNTRY_COUNTS_JOB_SQL = f"""WITH {base(_MARCH)}, {COUNTRY_POSTS}
+SELECT country, count(*) AS times FROM country_posts GROUP BY country"""
+
+INGEST_DAILY_ARCHIVE_JOB_SQL = f"""WITH {OBJECT_LINES}, fields AS (
+  SELECT source_file, line_no, js, json_extract(js, '$.entities.hashtags[*]') AS tag_items,
+         json_type(js, '$.entities.hashtags') AS tag_type
+  FROM object_lines
+)
+SELECT {day_of('source_file')} AS day, source_file, line_no,
+       TRY_CAST(regexp_extract(json_extract_string(js, '$.user.id_str'), '^\\s*([+-]?[0-9]+)\\s*$', 1) AS BIGINT) AS user_id,
+       json_extract_string(js, '$.user.screen_name') AS screen_name,
+       json_extract_string(js, '$.lang') AS lang,
+       json_extract_string(js, '$.place.country') AS country,
+       CASE WHEN tag_type = 'ARRAY' AND len(list_filter(tag_items, lambda e: json_type(e) <> 'OBJECT')) = 0
+            THEN list_transform(tag_items, lambda e: json_extract_string(e, '$.text')) END AS hashtags
+FROM fields"""
+
+RAW_LINE_QUARANTINE_SQL = f"""WITH {OBJECT_LINES}
+SELECT source_file, line_no, value FROM tweet_lines
+EXCEPT ALL
+SELECT source_file, line_no, value FROM object_lines"""
+
+DAILY_INCREMENT_JOB_SQL = f"""WITH {latest_cells('language_counts')}, {base("source_file = 'tweet_21_03_2020.nljson'")},
+{LANG_POSTS}, stored AS (
+  SELECT row_key AS language, {id_of('value')} AS times FROM cells WHERE column_name = 'langs:times'
+), new AS (
+  SELECT language, count(*) AS times FROM lang_posts GROUP BY language
+)
+SELECT language, sum(times)::BIGINT AS times FROM (
+  SELECT * FROM stored WHERE times IS NOT NULL UNION ALL SELECT * FROM new
+) GROUP BY language"""
+
+WRITE_RANKING_SQL = f"""WITH {latest_cells('daily_rankings')}, stored AS (
+  SELECT TRY_CAST(regexp_extract(row_key, '^([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})-([0-9]+)$', 1) AS DATE) AS day,
+         TRY_CAST(regexp_extract(row_key, '^([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})-([0-9]+)$', 2) AS BIGINT) + 1 AS rank,
+         max(value) FILTER (WHERE column_name = 'hashtags:hashtag') AS hashtag,
+         {id_of("max(value) FILTER (WHERE column_name = 'hashtags:times')")} AS times
+  FROM cells GROUP BY row_key
+), {base("source_file IN (" + ", ".join(f"'tweet_{d:02d}_03_2020.nljson'" for d in range(1, 11)) + ")")},
+{TAGS}, counts AS (
+  SELECT day, hashtag, count(*) AS times FROM tags GROUP BY day, hashtag
+), new AS (
+  SELECT * FROM (
+    SELECT day, row_number() OVER (PARTITION BY day ORDER BY times DESC, hashtag) AS rank, hashtag, times
+    FROM counts
+  ) WHERE rank <= 1000
+)
+SELECT day, rank, hashtag, times FROM new
+UNION ALL
+SELECT day, rank, hashtag, times FROM stored
+WHERE day IS NOT NULL AND rank IS NOT NULL AND day NOT IN (SELECT DISTINCT day FROM new)"""
+
+UPSERT_RESULT_SQL = f"""WITH {latest_cells('user_counts')}, {base()}, {USER_DAILY}, stored AS (
+  SELECT row_key, max(value) FILTER (WHERE column_name = 'stats:user') AS user,
+         {id_of("max(value) FILTER (WHERE column_name = 'stats:times')")} AS times
+  FROM cells GROUP BY row_key
+), new AS (
+  SELECT handle AS row_key, regexp_replace(handle, '^@', '') AS user, sum(times)::BIGINT AS times
+  FROM user_daily GROUP BY handle
+)
+SELECT coalesce(n.row_key, s.row_key) AS row_key,
+       CASE WHEN n.row_key IS NOT NULL THEN n.user ELSE s.user END AS user,
+       CASE WHEN n.row_key IS NOT NULL THEN n.times ELSE s.times END AS times
+FROM stored s FULL JOIN new n ON s.row_key = n.row_key"""
+
+SEQUENCE_FILE_ROUND_TRIP_SQL = f"""WITH {base()}, {COUNTRY_POSTS}
+SELECT country AS key, CAST(count(*) AS VARCHAR) AS value FROM country_posts GROUP BY country"""
+
 MARCH_FIRST = dt.date(2020, 3, 1)
 MARCH_21 = dt.date(2020, 3, 21)
 

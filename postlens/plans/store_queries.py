@@ -7,8 +7,59 @@ from pyspark.sql import functions as F
 
 from postlens.operators import audience, merge, payloads, users
 from postlens.plans.archive_queries import posts
+from postlens.plans.reference_sql import COUNTRY_POSTS, LANG_POSTS, TAG_DAILY, base, id_of, latest_cells
 from postlens.sources import archive, cells
 
+READ_RESULT_SQL = f"""WITH {latest_cells('user_counts')}
+SELECT row_key, column_name, value FROM cells
+WHERE starts_with(row_key, '@a') AND starts_with(column_name, 'stats:')"""
+
+FROM_CELLS_SQL = f"""WITH {latest_cells('hashtag_profiles')}
+SELECT row_key, max(value) FILTER (WHERE column_name = 'hashtags:times') AS times,
+       max(value) FILTER (WHERE column_name = 'hashtags:users') AS users
+FROM cells GROUP BY row_key"""
+
+TO_CELLS_SQL = f"""WITH {base()}, {LANG_POSTS}, counts AS (
+  SELECT language, count(*) AS times FROM lang_posts GROUP BY language
+)
+SELECT language AS row_key, 'langs:lang' AS column_name, language AS value FROM counts
+UNION ALL
+SELECT language, 'langs:times', CAST(times AS VARCHAR) FROM counts"""
+
+DECODE_TRIPLET_PAYLOADS_SQL = f"""WITH {latest_cells('triplets')}, payloads AS (
+  SELECT row_key, CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT'
+    THEN json_transform(value, '{{"users": "MAP(VARCHAR, BIGINT)", "times": "BIGINT"}}') END AS p
+  FROM cells WHERE column_name = 'users:infos'
+)
+SELECT row_key AS triplet, p.times AS times, p.users AS users FROM payloads"""
+
+DECODE_INFLUENCER_PAYLOADS_SQL = f"""WITH {latest_cells('influencers')}, payloads AS (
+  SELECT row_key, CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT'
+    THEN json_transform(value, '{{"hashtags": "VARCHAR", "times": "BIGINT"}}') END AS p
+  FROM cells WHERE column_name = 'users:infos'
+)
+SELECT row_key AS screen_name, p.hashtags AS triplet, p.times AS times FROM payloads"""
+
+MERGE_COUNTS_SQL = f"""WITH {latest_cells('country_counts')}, {base()}, {COUNTRY_POSTS}, stored AS (
+  SELECT row_key AS country, {id_of('value')} AS times FROM cells WHERE column_name = 'countries:times'
+), new AS (
+  SELECT country, count(*) AS times FROM country_posts GROUP BY country
+)
+SELECT country, sum(times)::BIGINT AS times FROM (
+  SELECT * FROM stored WHERE times IS NOT NULL UNION ALL SELECT * FROM new
+) GROUP BY country"""
+
+MERGE_TAG_LISTS_SQL = f"""WITH {latest_cells('user_hashtags')}, {base()}, {TAG_DAILY}, stored AS (
+  SELECT row_key AS handle, json_transform(value, '["VARCHAR"]') AS hashtags FROM cells
+  WHERE column_name = 'stats:hashtags' AND json_valid(value) AND json_type(value) = 'ARRAY'
+    AND len(list_filter(json_type(value, '$[*]'), lambda t: t <> 'VARCHAR')) = 0
+), new AS (
+  SELECT handle, list_sort(flatten(list(hashtags))) AS hashtags FROM tag_daily GROUP BY handle
+)
+SELECT handle, list_sort(flatten(list(hashtags))) AS hashtags FROM (
+  SELECT * FROM stored UNION ALL SELECT * FROM new
+) GROUP BY handle"""
+
 
 def result_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The exported cells of earlier results."""

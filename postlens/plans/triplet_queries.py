@@ -6,6 +6,43 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlens.operators import payloads, search, triplets
 from postlens.plans.archive_queries import posts
+from postlens.plans.reference_sql import TOP_TRIPLETS, TRIPLETS, base
+
+EXPLODE_TRIPLETS_SQL = f"WITH {base()}, {TRIPLETS} SELECT triplet, screen_name FROM trip"
+
+TRIPLET_COUNTS_SQL = f"WITH {base()}, {TRIPLETS} SELECT triplet, count(*) AS times FROM trip GROUP BY triplet"
+
+TRIPLET_USER_COUNTS_SQL = f"""WITH {base()}, {TRIPLETS}
+SELECT triplet, screen_name, count(*) AS times FROM trip GROUP BY triplet, screen_name"""
+
+TOP_TRIPLETS_SQL = f"WITH {base()}, {TOP_TRIPLETS} SELECT rank, triplet, times, users FROM top_maps"
+
+_TOP_PAIRS = f"""WITH {base()}, {TOP_TRIPLETS}, ranked_pairs AS (
+  SELECT * FROM (
+    SELECT row_number() OVER (ORDER BY times DESC, triplet, screen_name) AS rank, triplet, screen_name, times
+    FROM top_pairs
+  ) WHERE rank <= 1000
+)"""
+
+TOP_TRIPLET_USERS_SQL = f"{_TOP_PAIRS} SELECT rank, triplet, screen_name, times FROM ranked_pairs"
+
+INFLUENCERS_SQL = f"""{_TOP_PAIRS}, best AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY screen_name ORDER BY rank) AS b FROM ranked_pairs
+  ) WHERE b = 1
+)
+SELECT row_number() OVER (ORDER BY times DESC, screen_name) AS position, screen_name, triplet, times FROM best"""
+
+TRIPLET_CONTRIBUTORS_SQL = f"""WITH {base()}, {TOP_TRIPLETS}
+SELECT triplet, row_number() OVER (PARTITION BY triplet ORDER BY times DESC, screen_name) AS rank,
+       screen_name, times
+FROM top_pairs"""
+
+SEARCH_TRIPLETS_SQL = f"""WITH {base()}, {TOP_TRIPLETS}
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY triplet) AS position, triplet, times, users
+  FROM top_maps WHERE regexp_matches(triplet, 'ka')
+) WHERE position <= 21"""
 
 TOP_TRIPLETS_K = 1000
 TOP_PAIRS_K = 1000

@@ -6,6 +6,44 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlens.operators import search, users
 from postlens.plans.archive_queries import posts
+from postlens.plans.reference_sql import CLEAN, TAG_DAILY, USER_DAILY, base
+
+POST_AUTHORS_SQL = f"""WITH {base()}
+SELECT day, source_file AS seq_file, line_no AS seq_line, user_id, screen_name
+FROM base WHERE user_id IS NOT NULL AND screen_name IS NOT NULL"""
+
+POST_TAG_SETS_SQL = f"""WITH {base()}, {CLEAN}, firsts AS (
+  SELECT rid, hashtag, min(i) AS i FROM clean WHERE user_id IS NOT NULL GROUP BY rid, hashtag
+)
+SELECT p.day, p.source_file AS seq_file, p.line_no AS seq_line, p.user_id, p.screen_name,
+       list(f.hashtag ORDER BY f.i) AS hashtags
+FROM clean_posts p JOIN firsts f USING (rid)
+WHERE p.user_id IS NOT NULL
+GROUP BY p.rid, p.day, p.source_file, p.line_no, p.user_id, p.screen_name"""
+
+DAILY_USER_COUNTS_SQL = f"WITH {base()}, {USER_DAILY} SELECT day, user_id, handle, times FROM user_daily"
+
+_USER_COUNTS = f"""WITH {base()}, {USER_DAILY}, user_totals AS (
+  SELECT handle, sum(times)::BIGINT AS times FROM user_daily GROUP BY handle
+)"""
+
+USER_COUNTS_SQL = f"{_USER_COUNTS} SELECT handle, times FROM user_totals"
+
+SEARCH_USER_COUNTS_SQL = f"""{_USER_COUNTS}
+SELECT row_number() OVER (ORDER BY times DESC, handle) AS position, handle, times
+FROM user_totals WHERE regexp_matches(handle, 'bo')"""
+
+DAILY_USER_HASHTAGS_SQL = f"WITH {base()}, {TAG_DAILY} SELECT day, user_id, handle, hashtags FROM tag_daily"
+
+_USER_HASHTAGS = f"""WITH {base()}, {TAG_DAILY}, user_tags AS (
+  SELECT handle, list_sort(flatten(list(hashtags))) AS hashtags FROM tag_daily GROUP BY handle
+)"""
+
+USER_HASHTAGS_SQL = f"{_USER_HASHTAGS} SELECT handle, hashtags FROM user_tags"
+
+SEARCH_USER_HASHTAGS_SQL = f"""{_USER_HASHTAGS}
+SELECT row_number() OVER (ORDER BY handle) AS position, handle, hashtags
+FROM user_tags WHERE regexp_matches(handle, '^@[A-Z]')"""
 
 
 def post_authors(spark: SparkSession, tables_dir: str) -> DataFrame:

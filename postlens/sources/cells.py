@@ -45,8 +45,9 @@ def read_result(cells: DataFrame, table: str, key_prefix: str | None = None,
 def from_cells(cells: DataFrame, table: str, columns: Mapping[str, str]) -> DataFrame:
     """One record per row_key of a stored table: each ``column_name`` in
     ``columns`` becomes the text column named by its value, null when the
-    cell is absent.  Unknown columns are ignored."""
-    latest = read_result(cells, table, columns=list(columns))
+    cell is absent.  Unknown columns add no column, but a key holding only
+    unknown columns still gives a row."""
+    latest = read_result(cells, table)
     wide = latest.groupBy("row_key").pivot("column_name", list(columns)).agg(F.first("value"))
     return wide.select("row_key", *[F.col(f"`{c}`").alias(name) for c, name in columns.items()])
 

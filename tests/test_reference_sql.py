@@ -1,0 +1,83 @@
+"""Each report equals its DuckDB reference SQL over the same tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from postlens.plans import (archive_queries, audience_queries, hashtag_queries, jobs, store_queries,
+                            triplet_queries, user_queries)
+from tests.compare import assert_same
+
+CASES = {
+    "read_posts": (archive_queries.read_posts, archive_queries.READ_POSTS_SQL),
+    "read_day_range": (archive_queries.read_day_range, archive_queries.READ_DAY_RANGE_SQL),
+    "day_from_path": (archive_queries.day_from_path, archive_queries.DAY_FROM_PATH_SQL),
+    "parse_posts": (archive_queries.parse_posts, archive_queries.PARSE_POSTS_SQL),
+    "explode_hashtags": (hashtag_queries.explode_hashtags, hashtag_queries.EXPLODE_HASHTAGS_SQL),
+    "hashtag_authors": (hashtag_queries.hashtag_authors, hashtag_queries.HASHTAG_AUTHORS_SQL),
+    "hashtag_counts": (hashtag_queries.hashtag_counts, hashtag_queries.HASHTAG_COUNTS_SQL),
+    "hashtag_users": (hashtag_queries.hashtag_users, hashtag_queries.HASHTAG_USERS_SQL),
+    "hashtag_profiles": (hashtag_queries.hashtag_profiles, hashtag_queries.HASHTAG_PROFILES_SQL),
+    "search_hashtags": (hashtag_queries.search_hashtags, hashtag_queries.SEARCH_HASHTAGS_SQL),
+    "top_hashtags": (hashtag_queries.top_hashtags, hashtag_queries.TOP_HASHTAGS_SQL),
+    "top_hashtags_by_day": (hashtag_queries.top_hashtags_by_day, hashtag_queries.TOP_HASHTAGS_BY_DAY_SQL),
+    "daily_top_ten_hashtags": (hashtag_queries.daily_top_ten_hashtags, hashtag_queries.DAILY_TOP_TEN_HASHTAGS_SQL),
+    "rank_slice": (hashtag_queries.rank_slice, hashtag_queries.RANK_SLICE_SQL),
+    "post_authors": (user_queries.post_authors, user_queries.POST_AUTHORS_SQL),
+    "post_tag_sets": (user_queries.post_tag_sets, user_queries.POST_TAG_SETS_SQL),
+    "daily_user_counts": (user_queries.daily_user_counts, user_queries.DAILY_USER_COUNTS_SQL),
+    "user_counts": (user_queries.user_counts, user_queries.USER_COUNTS_SQL),
+    "search_user_counts": (user_queries.search_user_counts, user_queries.SEARCH_USER_COUNTS_SQL),
+    "daily_user_hashtags": (user_queries.daily_user_hashtags, user_queries.DAILY_USER_HASHTAGS_SQL),
+    "user_hashtags": (user_queries.user_hashtags, user_queries.USER_HASHTAGS_SQL),
+    "search_user_hashtags": (user_queries.search_user_hashtags, user_queries.SEARCH_USER_HASHTAGS_SQL),
+    "post_languages": (audience_queries.post_languages, audience_queries.POST_LANGUAGES_SQL),
+    "post_countries": (audience_queries.post_countries, audience_queries.POST_COUNTRIES_SQL),
+    "language_counts": (audience_queries.language_counts, audience_queries.LANGUAGE_COUNTS_SQL),
+    "country_counts": (audience_queries.country_counts, audience_queries.COUNTRY_COUNTS_SQL),
+    "language_shares": (audience_queries.language_shares, audience_queries.LANGUAGE_SHARES_SQL),
+    "country_shares": (audience_queries.country_shares, audience_queries.COUNTRY_SHARES_SQL),
+    "min_share_languages": (audience_queries.min_share_languages, audience_queries.MIN_SHARE_LANGUAGES_SQL),
+    "min_share_countries": (audience_queries.min_share_countries, audience_queries.MIN_SHARE_COUNTRIES_SQL),
+    "top_languages": (audience_queries.top_languages, audience_queries.TOP_LANGUAGES_SQL),
+    "top_countries": (audience_queries.top_countries, audience_queries.TOP_COUNTRIES_SQL),
+    "explode_triplets": (triplet_queries.explode_triplets, triplet_queries.EXPLODE_TRIPLETS_SQL),
+    "triplet_counts": (triplet_queries.triplet_counts, triplet_queries.TRIPLET_COUNTS_SQL),
+    "triplet_user_counts": (triplet_queries.triplet_user_counts, triplet_queries.TRIPLET_USER_COUNTS_SQL),
+    "top_triplets": (triplet_queries.top_triplets, triplet_queries.TOP_TRIPLETS_SQL),
+    "top_triplet_users": (triplet_queries.top_triplet_users, triplet_queries.TOP_TRIPLET_USERS_SQL),
+    "influencers": (triplet_queries.influencers, triplet_queries.INFLUENCERS_SQL),
+    "triplet_contributors": (triplet_queries.triplet_contributors, triplet_queries.TRIPLET_CONTRIBUTORS_SQL),
+    "search_triplets": (triplet_queries.search_triplets, triplet_queries.SEARCH_TRIPLETS_SQL),
+    "read_result": (store_queries.read_result, store_queries.READ_RESULT_SQL),
+    "from_cells": (store_queries.from_cells, store_queries.FROM_CELLS_SQL),
+    "to_cells": (store_queries.to_cells, store_queries.TO_CELLS_SQL),
+    "decode_triplet_payloads": (store_queries.decode_triplet_payloads, store_queries.DECODE_TRIPLET_PAYLOADS_SQL),
+    "decode_influencer_payloads": (store_queries.decode_influencer_payloads,
+                                   store_queries.DECODE_INFLUENCER_PAYLOADS_SQL),
+    "merge_counts": (store_queries.merge_counts, store_queries.MERGE_COUNTS_SQL),
+    "merge_tag_lists": (store_queries.merge_tag_lists, store_queries.MERGE_TAG_LISTS_SQL),
+    "top_hashtags_job": (jobs.top_hashtags_job, jobs.TOP_HASHTAGS_JOB_SQL),
+    "top_hashtags_by_day_job": (jobs.top_hashtags_by_day_job, jobs.TOP_HASHTAGS_BY_DAY_JOB_SQL),
+    "hashtag_counts_job": (jobs.hashtag_counts_job, jobs.HASHTAG_COUNTS_JOB_SQL),
+    "hashtag_users_job": (jobs.hashtag_users_job, jobs.HASHTAG_USERS_JOB_SQL),
+    "user_tweet_counts_job": (jobs.user_tweet_counts_job, jobs.USER_TWEET_COUNTS_JOB_SQL),
+    "user_hashtags_job": (jobs.user_hashtags_job, jobs.USER_HASHTAGS_JOB_SQL),
+    "language_counts_job": (jobs.language_counts_job, jobs.LANGUAGE_COUNTS_JOB_SQL),
+    "country_counts_job": (jobs.country_counts_job, jobs.COUNTRY_COUNTS_JOB_SQL),
+    "triplets_job": (jobs.triplets_job, jobs.TRIPLETS_JOB_SQL),
+    "ingest_daily_archive_job": (jobs.ingest_daily_archive_job, jobs.INGEST_DAILY_ARCHIVE_JOB_SQL),
+    "raw_line_quarantine": (jobs.raw_line_quarantine, jobs.RAW_LINE_QUARANTINE_SQL),
+    "daily_increment_job": (jobs.daily_increment_job, jobs.DAILY_INCREMENT_JOB_SQL),
+    "write_ranking": (jobs.write_ranking, jobs.WRITE_RANKING_SQL),
+    "upsert_result": (jobs.upsert_result, jobs.UPSERT_RESULT_SQL),
+    "sequence_file_round_trip": (jobs.sequence_file_round_trip, jobs.SEQUENCE_FILE_ROUND_TRIP_SQL),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, data_dir, folder, name):
+    query, sql = CASES[name]
+    tables_dir = f"{data_dir}/{folder}"
+    assert_same(query(spark, tables_dir), tables_dir, sql)
