@@ -45,6 +45,8 @@ POSTS_COLUMNS = ["day", "seq_file", "seq_line", "user_id", "screen_name", "lang"
 
 LINE_SCHEMA = "source_file string, line_no bigint, value string"
 
+DECODED_COLUMNS = ["day", "source_file", "line_no", "user_id", "screen_name", "lang", "country", "hashtags"]
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One Parquet table of a folder of tables."""

@@ -6,6 +6,7 @@ import pytest
 
 from postlens.plans import (archive_queries, audience_queries, hashtag_queries, jobs, store_queries,
                             triplet_queries, user_queries)
+from postlens.streaming import queries as streaming_queries
 from tests.compare import assert_same
 
 CASES = {
@@ -72,6 +73,14 @@ CASES = {
     "write_ranking": (jobs.write_ranking, jobs.WRITE_RANKING_SQL),
     "upsert_result": (jobs.upsert_result, jobs.UPSERT_RESULT_SQL),
     "sequence_file_round_trip": (jobs.sequence_file_round_trip, jobs.SEQUENCE_FILE_ROUND_TRIP_SQL),
+    "streaming_hashtag_counts": (streaming_queries.streaming_hashtag_counts,
+                                 streaming_queries.STREAMING_HASHTAG_COUNTS_SQL),
+    "streaming_language_counts": (streaming_queries.streaming_language_counts,
+                                  streaming_queries.STREAMING_LANGUAGE_COUNTS_SQL),
+    "streaming_user_counts": (streaming_queries.streaming_user_counts, streaming_queries.STREAMING_USER_COUNTS_SQL),
+    "streaming_top_hashtags_by_day": (streaming_queries.streaming_top_hashtags_by_day,
+                                      streaming_queries.STREAMING_TOP_HASHTAGS_BY_DAY_SQL),
+    "streaming_ingest_job": (streaming_queries.streaming_ingest_job, streaming_queries.STREAMING_INGEST_JOB_SQL),
 }
 
 
