@@ -112,6 +112,14 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def posts_from_lines(lines: DataFrame) -> DataFrame:
+    """The canonical posts frame of raw lines (lines that are not JSON objects
+    are dropped)."""
+    decoded = decode_lines(lines)
+    return decoded.select("day", F.col("source_file").alias("seq_file"), F.col("line_no").alias("seq_line"),
+                          "user_id", "screen_name", "lang", "country", "hashtags")
+
+
 def read_posts(tweets: DataFrame) -> DataFrame:
     """The canonical posts frame of the decoded archive, one row per input row.
 
