@@ -4,11 +4,11 @@ A post with tags t (lower-cased) yields, for every position triple i<j<k
 whose three tags differ, the triplet of those tags sorted and joined by ','.
 Repeated tags multiply: [a, A, b, c] gives 'a,b,c' twice.
 
-The expansion works on the post's distinct sorted tags with their
-multiplicities: each distinct triple a<b<c is emitted once with weight
-m(a)*m(b)*m(c), which equals its number of position triples.  Three chained
-generators walk the array tails, so rows stream straight into the partial
-aggregate; no n^3 array is built and there is no self-join or cap on n.
+The tags are sorted first; then position triples of pairwise different tags
+are exactly those with t[i] < t[j] < t[k].  Three chained generators walk the
+sorted array (a position, a later index, the tail after it), dropping equal
+neighbours as they go, so rows stream straight into the partial aggregate:
+no n^3 array is built, there is no self-join and no cap on n.
 """
 
 from __future__ import annotations
@@ -20,47 +20,30 @@ from postlens.functions.columns import is_clean_tag_list, lower_all
 from postlens.functions.ordering import number_bounded, rank_within, top_k
 
 
-def _weighted_triplets(posts: DataFrame) -> DataFrame:
-    """(triplet, screen_name, weight) for each distinct triplet of each post."""
-    usable = posts.where(F.col("screen_name").isNotNull() & is_clean_tag_list(F.col("hashtags")))
-    tags = usable.select("screen_name", F.array_sort(lower_all(F.col("hashtags"))).alias("t"))
-    tags = tags.where(F.size("t") >= 3)
-    distinct = F.array_distinct(F.col("t"))
-    counted = tags.select(
-        "screen_name",
-        F.arrays_zip(
-            distinct.alias("tag"),
-            F.transform(distinct, lambda x: F.size(F.filter(F.col("t"), lambda y: y == x))).alias("n"),
-        ).alias("d"),
-    ).where(F.size("d") >= 3)
-    first = counted.select("screen_name", "d", F.posexplode("d").alias("i", "a"))
-    second = first.select("screen_name", "d", "i", "a",
-                          F.posexplode(F.slice("d", F.col("i") + 2, F.size("d"))).alias("j", "b"))
-    third = second.select("screen_name", "a", "b",
-                          F.explode(F.slice("d", F.col("i") + F.col("j") + 3, F.size("d"))).alias("c"))
-    return third.select(
-        F.concat_ws(",", "a.tag", "b.tag", "c.tag").alias("triplet"),
-        "screen_name",
-        (F.col("a.n") * F.col("b.n") * F.col("c.n")).cast("bigint").alias("weight"),
-    )
-
-
 def explode_triplets(posts: DataFrame) -> DataFrame:
-    """(triplet, screen_name): one row per triplet occurrence."""
-    weighted = _weighted_triplets(posts)
-    copies = F.explode(F.array_repeat(F.lit(1), F.col("weight").cast("int"))).alias("_copy")
-    return weighted.select("triplet", "screen_name", copies).drop("_copy")
+    """(triplet, screen_name): one row per triplet occurrence of posts with a
+    screen name and a tag list without a tag lacking text."""
+    usable = posts.where(F.col("screen_name").isNotNull() & is_clean_tag_list(F.col("hashtags"))
+                         & (F.size("hashtags") >= 3))
+    tags = usable.select("screen_name", F.array_sort(lower_all(F.col("hashtags"))).alias("t"))
+    last = F.size("t")
+    first = tags.select("screen_name", "t", F.posexplode(F.slice("t", F.lit(1), last - 2)).alias("i", "a"))
+    second = (first.select("screen_name", "t", "a", F.explode(F.sequence(F.col("i") + 1, last - 2)).alias("j"))
+              .select("screen_name", "t", "a", "j", F.element_at("t", F.col("j") + 1).alias("b"))
+              .where(F.col("a") < F.col("b")))
+    third = (second.select("screen_name", "a", "b", F.explode(F.slice("t", F.col("j") + 2, last)).alias("c"))
+             .where(F.col("b") < F.col("c")))
+    return third.select(F.concat_ws(",", "a", "b", "c").alias("triplet"), "screen_name")
 
 
 def triplet_user_counts(posts: DataFrame) -> DataFrame:
     """(triplet, screen_name, times): occurrences per triplet and author."""
-    return (_weighted_triplets(posts).groupBy("triplet", "screen_name")
-            .agg(F.sum("weight").cast("bigint").alias("times")))
+    return explode_triplets(posts).groupBy("triplet", "screen_name").agg(F.count(F.lit(1)).alias("times"))
 
 
 def triplet_counts(posts: DataFrame) -> DataFrame:
     """(triplet, times): occurrences per triplet; equals triplet_user_counts summed."""
-    return _weighted_triplets(posts).groupBy("triplet").agg(F.sum("weight").cast("bigint").alias("times"))
+    return explode_triplets(posts).groupBy("triplet").agg(F.count(F.lit(1)).alias("times"))
 
 
 def by_count() -> list:
@@ -72,14 +55,16 @@ def top_triplet_pairs(posts: DataFrame, k: int = 1000) -> tuple[DataFrame, DataF
     """The k most frequent triplets (rank, triplet, times) and their
     (triplet, screen_name, times) pairs.
 
-    The per-author counts are aggregated once; triplet totals are summed from
-    them.  Only the k surviving triplets (a frame of at most k rows) are
-    broadcast back onto the pairs, so author maps are built for them alone.
+    Totals are aggregated per triplet only, which is far smaller than per
+    (triplet, author).  The k winners, a frame bounded by k rows, are then
+    broadcast into a semi-join that drops every other triplet's rows before
+    the per-author shuffle, so author counts are built for the top alone.
     """
-    pairs = triplet_user_counts(posts)
-    totals = pairs.groupBy("triplet").agg(F.sum("times").cast("bigint").alias("times"))
+    rows = explode_triplets(posts)
+    totals = rows.groupBy("triplet").agg(F.count(F.lit(1)).alias("times"))
     top = top_k(totals, by_count(), k).select("rank", "triplet", "times")
-    top_pairs = pairs.join(F.broadcast(top.select("triplet")), "triplet", "left_semi")
+    kept = rows.join(F.broadcast(top.select("triplet")), "triplet", "left_semi")
+    top_pairs = kept.groupBy("triplet", "screen_name").agg(F.count(F.lit(1)).alias("times"))
     return top, top_pairs
 
 
