@@ -59,6 +59,8 @@ DAILY_TOP_TEN_HASHTAGS_SQL = _by_day_sql(10)
 
 RANK_SLICE_SQL = f"""SELECT * FROM ({_by_day_sql(1000)}) WHERE day = DATE '2020-03-03' AND rank BETWEEN 5 AND 9"""
 
+RANK_SLICE_ALL_TIME_SQL = f"""SELECT * FROM ({TOP_HASHTAGS_SQL}) WHERE rank BETWEEN 5 AND 9"""
+
 
 def explode_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per tag occurrence with its day."""
@@ -109,6 +111,11 @@ def rank_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hashtags.rank_slice(ranked, 5, 9, RANK_SLICE_DAY)
 
 
+def rank_slice_all_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranks 5..9 of the all-time ranking (top 10,000 tags)."""
+    return hashtags.rank_slice(hashtags.top_hashtags(posts(spark, tables_dir), k=10000), 5, 9)
+
+
 def search_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hashtag profiles whose tag matches 'VEN' (lower-cased to 'ven')."""
     return search.search_hashtags(hashtags.hashtag_profiles(posts(spark, tables_dir)), "VEN")

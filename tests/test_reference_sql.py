@@ -24,6 +24,7 @@ CASES = {
     "top_hashtags_by_day": (hashtag_queries.top_hashtags_by_day, hashtag_queries.TOP_HASHTAGS_BY_DAY_SQL),
     "daily_top_ten_hashtags": (hashtag_queries.daily_top_ten_hashtags, hashtag_queries.DAILY_TOP_TEN_HASHTAGS_SQL),
     "rank_slice": (hashtag_queries.rank_slice, hashtag_queries.RANK_SLICE_SQL),
+    "rank_slice_all_time": (hashtag_queries.rank_slice_all_time, hashtag_queries.RANK_SLICE_ALL_TIME_SQL),
     "post_authors": (user_queries.post_authors, user_queries.POST_AUTHORS_SQL),
     "post_tag_sets": (user_queries.post_tag_sets, user_queries.POST_TAG_SETS_SQL),
     "daily_user_counts": (user_queries.daily_user_counts, user_queries.DAILY_USER_COUNTS_SQL),
