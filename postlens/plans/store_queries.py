@@ -101,14 +101,22 @@ def decode_influencer_payloads(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def merge_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """New country counts added to the stored ones."""
+    """New country counts added to the stored ones.
+
+    The new posts enter the union uncounted (one row each, combined map-side),
+    so stored and new rows meet in a single aggregation.
+    """
     stored = cells.stored_counts(result_cells(spark, tables_dir), "country_counts", "countries:times", "country")
-    new = audience.country_counts(posts(spark, tables_dir))
+    new = audience.post_countries(posts(spark, tables_dir)).select("country", F.lit(1).cast("bigint").alias("times"))
     return merge.merge_counts([stored, new], "country")
 
 
 def merge_tag_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """New per-handle tag lists concatenated onto the stored ones."""
+    """New per-handle tag lists concatenated onto the stored ones.
+
+    The per-day lists are merged with the stored lists in one concatenation
+    by handle, which is what summing them by handle first would give.
+    """
     stored = cells.stored_tag_lists(result_cells(spark, tables_dir))
-    new = users.user_hashtags(posts(spark, tables_dir))
+    new = users.daily_user_hashtags(posts(spark, tables_dir)).select("handle", "hashtags")
     return merge.merge_tag_lists([stored, new])
