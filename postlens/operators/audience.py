@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.languages import language_name
@@ -46,20 +46,26 @@ def served_by_count(counts: DataFrame, key: str) -> DataFrame:
     return number_rows(counts, by_count(key), "position").select("position", key, "times")
 
 
-def with_shares(counts: DataFrame) -> DataFrame:
+def with_shares(counts: DataFrame, bounded: bool = False) -> DataFrame:
     """Adds total = sum of times and share = (times / total) * 100.
 
-    The total is a scalar subquery: Spark computes it once and hands the
-    single value to every task, so no row moves to a single partition.
+    By default the total is a scalar subquery: Spark computes it once and
+    hands the single value to every task, so no row moves to a single
+    partition.  ``bounded=True`` is for counts whose row count has a fixed
+    bound (one row per code of the language table): a window over those few
+    rows avoids scanning the input a second time.
     """
-    total = counts.agg(F.sum("times").cast("bigint")).scalar()
+    if bounded:
+        total = F.sum("times").over(Window.partitionBy()).cast("bigint")
+    else:
+        total = counts.agg(F.sum("times").cast("bigint")).scalar()
     return (counts.withColumn("total", total)
             .withColumn("share", (F.col("times") / F.col("total")) * F.lit(100.0)))
 
 
 def language_shares(posts: DataFrame, names: dict[str, str] | None = None) -> DataFrame:
     """(language, times, share, total) over recognised-language posts."""
-    return with_shares(language_counts(posts, names)).select("language", "times", "share", "total")
+    return with_shares(language_counts(posts, names), bounded=True).select("language", "times", "share", "total")
 
 
 def country_shares(posts: DataFrame) -> DataFrame:
@@ -76,11 +82,16 @@ def min_share(shares: DataFrame, percent: float) -> DataFrame:
     return shares.where(F.floor("share") >= F.floor(F.lit(float(percent))))
 
 
-def top_shares(shares: DataFrame, key: str, k: int) -> DataFrame:
-    """(rank, key, times, share, total): the first k by count with shares of
-    the full total; empty when fewer than k rows exist."""
+def top_shares(shares: DataFrame, key: str, k: int, stats: bool = True, bounded: bool = False) -> DataFrame:
+    """(rank, key, times[, share, total]): the first k by count with shares of
+    the full total; empty when fewer than k rows exist.  ``stats=False``
+    leaves out share and total; ``bounded`` as in ``with_shares``."""
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
-    rows = shares.agg(F.count(F.lit(1))).scalar()
+    if bounded:
+        rows = F.count(F.lit(1)).over(Window.partitionBy())
+    else:
+        rows = shares.agg(F.count(F.lit(1))).scalar()
     enough = shares.where(rows >= F.lit(k))
-    return top_k(enough, by_count(key), k).select("rank", key, "times", "share", "total")
+    columns = ["rank", key, "times"] + (["share", "total"] if stats else [])
+    return top_k(enough, by_count(key), k).select(*columns)

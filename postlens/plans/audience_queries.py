@@ -101,7 +101,7 @@ def min_share_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three most frequent languages with shares of the full total."""
-    return audience.top_shares(audience.language_shares(posts(spark, tables_dir)), "language", 3)
+    return audience.top_shares(audience.language_shares(posts(spark, tables_dir)), "language", 3, bounded=True)
 
 
 def top_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
