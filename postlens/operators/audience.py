@@ -92,6 +92,6 @@ def top_shares(shares: DataFrame, key: str, k: int, stats: bool = True, bounded:
         rows = F.count(F.lit(1)).over(Window.partitionBy())
     else:
         rows = shares.agg(F.count(F.lit(1))).scalar()
-    enough = shares.where(rows >= F.lit(k))
+    enough = shares.withColumn("_rows", rows).where(F.col("_rows") >= F.lit(k)).drop("_rows")
     columns = ["rank", key, "times"] + (["share", "total"] if stats else [])
     return top_k(enough, by_count(key), k).select(*columns)
