@@ -58,7 +58,7 @@ def read_archive_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
     ``source_file`` is the file name.  A text scan has no line numbers, so
     ``line_no`` is an order key instead: the split's byte offset shifted left
-    by 24 bits plus the line's index within the split.  It orders the lines of
+    by 24 bits plus the line's index within the task reading it.  It orders the lines of
     a file exactly as they appear, which is all the operators need.
     """
     lines = spark.read.text(path)
