@@ -67,3 +67,20 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position")
                 .join(F.broadcast(offsets), "_part")
                 .withColumn(name, (F.col("_offset") + local + 1).cast("bigint")))
     return numbered.drop("_part", "_offset", "_row_id")
+
+
+def rank_in_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "rank") -> DataFrame:
+    """Rows numbered 1..n within each group of ``keys`` in ``order``, for
+    groups of any size.
+
+    Unlike a window partitioned by the keys, a hot group is not sorted on one
+    task: the rows are numbered globally in (keys, order) by ``number_rows``,
+    which range-partitions and so splits a large group across tasks, and each
+    row's rank is its position minus its group's first position.
+    """
+    numbered = number_rows(df, [F.col(k).asc() for k in keys] + list(order), "_pos")
+    starts = numbered.groupBy(*keys).agg(F.min("_pos").alias("_start"))
+    starts = starts.withColumnsRenamed({k: f"_g_{k}" for k in keys})
+    joined = numbered.join(starts, [numbered[k].eqNullSafe(starts[f"_g_{k}"]) for k in keys])
+    ranked = joined.withColumn(name, (F.col("_pos") - F.col("_start") + 1).cast("bigint"))
+    return ranked.drop("_pos", "_start", *[f"_g_{k}" for k in keys])

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.columns import is_clean_tag_list, lower_all
-from postlens.functions.ordering import number_bounded, rank_within, top_k
+from postlens.functions.ordering import number_bounded, rank_in_groups, rank_within, top_k
 
 
 def explode_triplets(posts: DataFrame) -> DataFrame:
@@ -99,7 +99,12 @@ def influencers(pairs: DataFrame) -> DataFrame:
 
 
 def triplet_contributors(top: DataFrame) -> DataFrame:
-    """(triplet, rank, screen_name, times): each top triplet's authors by count."""
+    """(triplet, rank, screen_name, times): each top triplet's authors by count.
+
+    A popular triplet can have very many authors, so the ranking within a
+    triplet is computed with a distributed sort rather than a window that
+    would sort one triplet's authors on a single task.
+    """
     entries = top.select("triplet", F.explode("users").alias("screen_name", "times"))
     order = [F.col("times").desc(), F.col("screen_name").asc()]
-    return rank_within(entries, ["triplet"], order, "rank").select("triplet", "rank", "screen_name", "times")
+    return rank_in_groups(entries, ["triplet"], order, "rank").select("triplet", "rank", "screen_name", "times")

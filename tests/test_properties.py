@@ -129,3 +129,14 @@ def test_answers_do_not_depend_on_partitioning(spark, data_dir):
     one = users.user_hashtags(archive.read_posts(tweets.coalesce(1)))
     many = users.user_hashtags(archive.read_posts(tweets.repartition(13)))
     assert sorted(one.collect()) == sorted(many.collect())
+
+
+def test_rank_in_groups_equals_a_window(spark):
+    from pyspark.sql import Window
+    from postlens.functions.ordering import rank_in_groups
+    rows = [(g, i, (i * 37) % 11) for g in ["hot", "b", None] for i in range(400 if g == "hot" else 30)]
+    df = spark.createDataFrame(rows, "g string, i int, v int").repartition(6)
+    order = [F.col("v").desc(), F.col("i").asc()]
+    got = rank_in_groups(df, ["g"], order, "r")
+    want = df.withColumn("r", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+    assert sorted(got.select("g", "i", "v", "r").collect(), key=str) == sorted(want.collect(), key=str)
