@@ -18,7 +18,7 @@ from postlens.functions.columns import day_file_name, trimmed_count
 from postlens.functions.ordering import top_k
 from postlens.operators import audience, hashtags, merge, triplets, users
 from postlens.sources import archive, cells, sequence_file, tables
-from postlens.plans import audience_queries, hashtag_queries, triplet_queries
+from postlens.plans import hashtag_queries, triplet_queries
 from postlens.plans.reference_sql import (COUNTRY_POSTS, LANG_POSTS, OBJECT_LINES, TAG_DAILY, TAGS, USER_DAILY,
                                           base, day_of, id_of, latest_cells)
 from postlens.storage import fresh_location
@@ -179,7 +179,7 @@ def store_hashtag_counts(posts: DataFrame, result_cells: DataFrame, path: str) -
     users column; returns the new counts."""
     counts = hashtags.hashtag_counts(posts)
     merged = merge.upsert_result(stored_profiles(result_cells), counts, "hashtag")
-    merged.write.mode("overwrite").parquet(path)
+    tables.write_table(merged, path)
     return counts
 
 
@@ -195,7 +195,7 @@ def store_hashtag_users(posts: DataFrame, result_cells: DataFrame, path: str) ->
     authors = hashtags.hashtag_users(posts)
     updates = authors.select("hashtag", F.to_json("users").alias("users"))
     merged = merge.upsert_result(stored_profiles(result_cells), updates, "hashtag")
-    merged.write.mode("overwrite").parquet(path)
+    tables.write_table(merged, path)
     return authors
 
 
@@ -293,15 +293,15 @@ def fold_day_language_counts(tweets: DataFrame, result_cells: DataFrame, store:
     """Folds one day's language counts into the stored totals, idempotently.
 
     ``store/daily`` keeps each folded day's counts as a day partition, the
-    record of which days are folded in; folding a day again replaces its
-    partition.  The totals are the exported baseline plus every folded day,
+    record of which days are folded in; folding a day again stores a newer
+    version of that day, which replaces it.  The totals are the exported baseline plus every folded day,
     written to a new folder under ``store/totals`` and returned.
     """
     posts = archive.read_posts(tweets.where(F.col("source_file") == day_file_name(day)))
     day_counts = audience.language_counts(posts).select(F.lit(day).alias("day"), "language", "times")
     tables.write_by_day(day_counts.select("language", "times", "day"), f"{store}/daily")
     spark = tweets.sparkSession
-    folded = spark.read.schema("language string, times bigint, day date").parquet(f"{store}/daily")
+    folded = tables.read_current(spark, f"{store}/daily", "language string, times bigint, day date", by_day=True)
     baseline = cells.stored_counts(result_cells, "language_counts", "langs:times", "language")
     totals = merge.merge_counts([baseline, folded.select("language", "times")], "language")
     return tables.write_table(totals, f"{store}/totals/{day:%Y-%m-%d}-{uuid.uuid4().hex}")

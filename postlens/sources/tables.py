@@ -1,27 +1,66 @@
-"""Parquet result tables: whole replacement, per-day replacement, read back."""
+"""Versioned Parquet result tables.
+
+Writers never delete or overwrite: every write appends a new version, a
+``run`` partition numbered by the write's start time, and readers take the
+newest version.  A whole-table store keeps one version per run; a store
+partitioned by day keeps one per (day, run), so writing some days replaces
+exactly those days and leaves the others as they were.  A failed write leaves
+at most an unreferenced partial version, and an older version stays readable
+until the new one is complete.
+
+Read stored tables with ``read_current``; a plain ``spark.read.parquet`` of
+the folder sees every version.
+"""
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _run_id() -> int:
+    return time.time_ns()
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Replaces the table at ``path`` with ``df`` and returns the stored table."""
-    df.write.mode("overwrite").parquet(path)
-    return read_back(df.sparkSession, df, path)
+    """Stores ``df`` as the new version of the table at ``path`` and returns
+    the stored table."""
+    df.withColumn("run", F.lit(_run_id())).write.mode("append").partitionBy("run").parquet(path)
+    return read_current(df.sparkSession, path, df.schema)
 
 
 def write_by_day(df: DataFrame, path: str) -> DataFrame:
-    """Writes ``df`` partitioned by ``day``, replacing only the days it holds;
-    stored days absent from ``df`` stay.  Returns the whole stored table.
+    """Stores ``df`` partitioned by ``day`` as the new version of each day it
+    holds; other stored days stay.  Returns the whole current table.
 
     An empty ``df`` replaces nothing.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("day").parquet(path))
-    return read_back(df.sparkSession, df, path)
+    (df.withColumn("run", F.lit(_run_id()))
+       .write.mode("append").partitionBy("day", "run").parquet(path))
+    return read_current(df.sparkSession, path, df.schema, by_day=True)
+
 
+def read_current(spark: SparkSession, path: str, schema: T.StructType | str, by_day: bool = False) -> DataFrame:
+    """The newest version of a stored table (of each day when ``by_day``),
+    with the columns of ``schema`` in its order.
 
-def read_back(spark: SparkSession, like: DataFrame, path: str) -> DataFrame:
-    """The table at ``path`` with the schema and column order of ``like``."""
-    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+    ``schema`` (a StructType or DDL text) lists the stored columns, ``day``
+    included for a table partitioned by day.  The newest runs are found from
+    the partition columns alone (one row per stored version), then a
+    semi-join keeps their rows; a filter on ``day`` still prunes partitions
+    on both sides.
+    """
+    stored = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    full = T.StructType(list(stored.fields) + [T.StructField("run", T.LongType())])
+    rows = spark.read.schema(full).parquet(path)
+    keys = ["day"] if by_day else []
+    newest = rows.groupBy(*keys).agg(F.max("run").alias("_run"))
+    if by_day:
+        condition = [rows["day"].eqNullSafe(newest["day"]), rows["run"] == newest["_run"]]
+    else:
+        condition = [rows["run"] == newest["_run"]]
+    current = rows.join(newest, condition, "left_semi")
+    return current.select(*stored.fieldNames())

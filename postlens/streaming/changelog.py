@@ -1,11 +1,11 @@
 """A changelog table for the output of an update-mode streaming aggregation.
 
-Each micro-batch writes the rows whose aggregate changed into its own
-``batch_id`` partition (plus any extra partition columns).  Writing a batch
-replaces that batch's partitions only, so a batch replayed after a failure
-overwrites itself instead of adding rows.  Because every row carries the
-key's full running value, the current result is the row of the latest batch
-per key.
+Each micro-batch appends the rows whose aggregate changed, tagged with its
+``batch_id`` (a partition column, after any extra partition columns).  Every
+row carries the key's full running value, so the current result is the row
+of the latest batch per key.  A batch replayed after a failure appends the
+same values again for the same batch id, which leaves that result unchanged;
+nothing is ever overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 
 
 def write_changes(changes: DataFrame, batch_id: int, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Stores one micro-batch's changed rows; idempotent per batch."""
+    """Appends one micro-batch's changed rows; a replay of the batch is harmless."""
     (changes.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by, "batch_id").parquet(path))
+     .write.mode("append").partitionBy(*partition_by, "batch_id").parquet(path))
 
 
 def read_latest(spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> DataFrame:
@@ -30,5 +29,5 @@ def read_latest(spark: SparkSession, path: str, schema: str, keys: Sequence[str]
     """
     rows = spark.read.schema(f"{schema}, batch_id bigint").parquet(path)
     values = [c for c in rows.columns if c not in keys and c != "batch_id"]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])

@@ -100,7 +100,8 @@ def top_hashtags_by_day_stream(spark: SparkSession, source: str, checkpoint: str
         tables.write_by_day(ranked.select("rank", "hashtag", "times", "day"), ranking_path)
 
     _run(counts, checkpoint, rerank)
-    ranking = spark.read.schema("rank bigint, hashtag string, times bigint, day date").parquet(ranking_path)
+    ranking = tables.read_current(spark, ranking_path, "rank bigint, hashtag string, times bigint, day date",
+                                  by_day=True)
     return ranking.select("day", "rank", "hashtag", "times")
 
 
