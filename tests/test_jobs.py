@@ -111,3 +111,23 @@ def test_country_counts_cover_located_posts(spark, data_dir):
     posts = archive_queries.posts(spark, f"{data_dir}/sf0.001")
     total = audience.country_counts(posts).agg(F.sum("times")).first()[0]
     assert total == posts.where(F.col("country").isNotNull()).count()
+
+
+def test_raw_files_keep_line_order_across_splits(spark):
+    # Made-up posts: one author renamed on every line, so the latest name is the last line's.
+    folder = fresh()
+    count = 4000
+    with open(f"{folder}/tweet_04_03_2020.nljson", "w", encoding="utf-8") as out:
+        for i in range(count):
+            out.write('{"user":{"id_str":"7","screen_name":"n%05d"},"lang":"en","entities":{"hashtags":[]}}\n' % i)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        lines = archive.read_day_range_files(spark, folder, dt.date(2020, 3, 4), dt.date(2020, 3, 4))
+        assert lines.rdd.getNumPartitions() > 4
+        ordered = [r.value for r in lines.orderBy("line_no").collect()]
+        daily = users.daily_user_counts(archive.posts_from_lines(lines)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [int(v.split('"n')[1][:5]) for v in ordered] == list(range(count))
+    assert [(r.handle, r.times) for r in daily] == [("@n%05d" % (count - 1), count)]
