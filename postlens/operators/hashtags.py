@@ -69,6 +69,12 @@ def hashtag_profiles(posts: DataFrame) -> DataFrame:
     )
 
 
+def join_profiles(counts: DataFrame, authors: DataFrame) -> DataFrame:
+    """(hashtag, times, users) of separately computed or stored (hashtag,
+    times) and (hashtag, users): a full join, null where a side lacks the tag."""
+    return counts.join(authors, "hashtag", "full").select("hashtag", "times", "users")
+
+
 def tag_occurrence_counts(posts: DataFrame) -> DataFrame:
     """(hashtag, times) over all posts, authored or not."""
     return explode_hashtags(posts).groupBy("hashtag").agg(F.count(F.lit(1)).alias("times"))

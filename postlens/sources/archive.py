@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postlens.functions.columns import day_file_name, day_from_file, user_id_from_text
+from postlens.sources.tables import read_current
 
 # The only post fields the analytics read; every other field is ignored.
 POST_FIELDS = T.StructType([
@@ -47,6 +48,9 @@ LINE_SCHEMA = "source_file string, line_no bigint, value string"
 
 DECODED_COLUMNS = ["day", "source_file", "line_no", "user_id", "screen_name", "lang", "country", "hashtags"]
 
+INGESTED_SCHEMA = ("day date, source_file string, line_no bigint, user_id bigint, screen_name string, "
+                   "lang string, country string, hashtags array<string>")
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One Parquet table of a folder of tables."""
@@ -164,6 +168,32 @@ def read_day_range_files(spark: SparkSession, folder: str, first: dt.date, last:
     return read_archive_lines(spark, paths)
 
 
+def read_archive(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Canonical posts of NDJSON archive files (a file, folder, glob or list)."""
+    return posts_from_lines(read_archive_lines(spark, path))
+
+
+def read_archive_days(spark: SparkSession, folder: str, first: dt.date, last: dt.date) -> DataFrame:
+    """Canonical posts of the daily NDJSON files for first..last in ``folder``."""
+    return posts_from_lines(read_day_range_files(spark, folder, first, last))
+
+
+def read_ingested_posts(spark: SparkSession, path: str) -> DataFrame:
+    """Canonical posts of a table written by the ingest job (typed columns,
+    partitioned by day).  Filters on ``day`` become partition filters, and no
+    JSON or nested field is touched again."""
+    table = read_current(spark, path, INGESTED_SCHEMA, by_day=True)
+    return table.select("day", F.col("source_file").alias("seq_file"), F.col("line_no").alias("seq_line"),
+                        "user_id", "screen_name", "lang", "country", "hashtags")
+
+
+def days_between(posts: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Posts of days first..last; on an ingested table this prunes partitions."""
+    if first > last:
+        raise ValueError(f"reversed day range: {first} is after {last}")
+    return posts.where(F.col("day").between(F.lit(first), F.lit(last)))
+
+
 def day_from_path(lines: DataFrame) -> DataFrame:
     """One row per file: the day its name carries (null if none) and its line count."""
     return (lines.groupBy("source_file")

@@ -131,3 +131,22 @@ def test_raw_files_keep_line_order_across_splits(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert [int(v.split('"n')[1][:5]) for v in ordered] == list(range(count))
     assert [(r.handle, r.times) for r in daily] == [("@n%05d" % (count - 1), count)]
+
+
+def test_ingested_table_serves_the_same_reports(spark, data_dir):
+    tables_dir = f"{data_dir}/sf0.001"
+    lines = archive.read_table(spark, tables_dir, "tweet_lines")
+    path = fresh() + "/posts"
+    jobs.ingest_lines(lines, path)
+    ingested = archive.read_ingested_posts(spark, path)
+    direct = archive.posts_from_lines(lines)
+    first, last = dt.date(2020, 3, 2), dt.date(2020, 3, 4)
+    got = hashtags.top_hashtags_by_day(archive.days_between(ingested, first, last), 5)
+    want = hashtags.top_hashtags_by_day(archive.days_between(direct, first, last), 5)
+    assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
+
+
+def test_profiles_join_equals_one_pass(spark, data_dir):
+    posts = archive_queries.posts(spark, f"{data_dir}/sf0.001")
+    joined = hashtags.join_profiles(hashtags.hashtag_counts(posts), hashtags.hashtag_users(posts))
+    assert sorted(joined.collect(), key=str) == sorted(hashtags.hashtag_profiles(posts).collect(), key=str)
