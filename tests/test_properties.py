@@ -140,3 +140,53 @@ def test_rank_in_groups_equals_a_window(spark):
     got = rank_in_groups(df, ["g"], order, "r")
     want = df.withColumn("r", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
     assert sorted(got.select("g", "i", "v", "r").collect(), key=str) == sorted(want.collect(), key=str)
+
+
+JSON_VALUE = st.recursive(
+    st.none() | st.booleans() | st.integers(-10**20, 10**20) | st.floats(allow_nan=False, allow_infinity=False)
+    | st.text(max_size=6),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text(max_size=4), inner, max_size=3),
+    max_leaves=8)
+
+
+@st.composite
+def raw_lines(draw):
+    import json
+    value = draw(JSON_VALUE)
+    text = json.dumps(value, ensure_ascii=draw(st.booleans()))
+    fault = draw(st.sampled_from(["none", "truncate", "trailing", "unquoted", "pad"]))
+    if fault == "truncate" and len(text) > 1:
+        text = text[:draw(st.integers(1, len(text) - 1))]
+    elif fault == "trailing":
+        text = text + draw(st.sampled_from([" }x", "garbage", " {\"b\": 1}"]))
+    elif fault == "unquoted" and isinstance(value, dict) and value:
+        key = next(iter(value))
+        if key.isidentifier():
+            text = text.replace(json.dumps(key, ensure_ascii=False) + ":", key + ":", 1)
+    elif fault == "pad":
+        text = "  \t" + text + " \t "
+    return text
+
+
+def is_object_line(line: str) -> bool:
+    """Strict decoding of the first JSON value of the line, which must be an object."""
+    import json
+
+    def reject(token):
+        raise ValueError(token)
+
+    try:
+        value, _ = json.JSONDecoder(parse_constant=reject).raw_decode(line.strip(" \t\r\n"))
+    except ValueError:
+        return False
+    return isinstance(value, dict)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(raw_lines(), min_size=20, max_size=60))
+def test_object_lines_match_a_strict_decoder(spark, lines):
+    df = spark.createDataFrame([("f", i, v) for i, v in enumerate(lines)], archive.LINE_SCHEMA)
+    kept = {r.line_no for r in archive.parse_posts(df).collect()}
+    assert kept == {i for i, v in enumerate(lines) if is_object_line(v)}
+    dropped = {r.line_no for r in archive.raw_line_quarantine(df).collect()}
+    assert kept.isdisjoint(dropped) and kept | dropped == set(range(len(lines)))
