@@ -95,7 +95,7 @@ def top_hashtags_by_day_stream(spark: SparkSession, source: str, checkpoint: str
         changed = batch.select("day").distinct()
         latest = read_latest(batch.sparkSession, counts_path, "hashtag string, times bigint, day date",
                              ["day", "hashtag"])
-        fresh = latest.join(F.broadcast(changed), latest["day"].eqNullSafe(changed["day"]), "left_semi")
+        fresh = latest.join(changed, latest["day"].eqNullSafe(changed["day"]), "left_semi")
         ranked = rank_within(fresh, ["day"], hashtags.by_count(), "rank", k)
         tables.write_by_day(ranked.select("rank", "hashtag", "times", "day"), ranking_path)
 
