@@ -1,7 +1,7 @@
 """Column expressions for the post fields.
 
-Each function returns a ``Column`` made of Spark built-ins only, so it stays
-inside whole-stage code generation and needs no Python at run time.
+Each function returns a ``Column`` made of Spark built-ins only, so it is
+evaluated in the JVM inside the scan's stage and needs no Python at run time.
 """
 
 from __future__ import annotations
