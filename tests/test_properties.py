@@ -190,3 +190,42 @@ def test_object_lines_match_a_strict_decoder(spark, lines):
     assert kept == {i for i, v in enumerate(lines) if is_object_line(v)}
     dropped = {r.line_no for r in archive.raw_line_quarantine(df).collect()}
     assert kept.isdisjoint(dropped) and kept | dropped == set(range(len(lines)))
+
+
+USER_POST = st.tuples(st.sampled_from([1, 2, 3]), st.sampled_from([10, 11, None]),
+                      st.sampled_from(["ana", "Ana", "bo", None]), st.integers(0, 50))
+
+
+def brute_force_user_counts(rows):
+    groups = {}
+    for day, uid, name, line in rows:
+        if uid is None or name is None:
+            continue
+        count, latest = groups.get((day, uid), (0, None))
+        if latest is None or (f"f{day}", line) >= latest[0]:
+            latest = ((f"f{day}", line), name)
+        groups[(day, uid)] = (count + 1, latest)
+    totals = Counter()
+    for count, (_, name) in groups.values():
+        totals["@" + name] += count
+    return totals
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(USER_POST, max_size=40, unique_by=lambda r: (r[0], r[3])))
+def test_user_counts_equal_brute_force(spark, rows):
+    data = [(dt.date(2020, 3, day), f"f{day}", line, uid, name, None, None, None) for day, uid, name, line in rows]
+    posts = spark.createDataFrame(data, POSTS_DDL)
+    got = Counter({r.handle: r.times for r in users.user_counts(posts).collect()})
+    assert got == brute_force_user_counts(rows)
+
+
+def test_rankings_do_not_depend_on_partitioning(spark, data_dir):
+    from postlens.operators import hashtags, search
+    tweets = archive_queries.tweets(spark, f"{data_dir}/sf0.001")
+    results = []
+    for frame in (tweets.coalesce(1), tweets.repartition(11)):
+        posts = archive.read_posts(frame)
+        results.append((sorted(hashtags.top_hashtags_by_day(posts, 3).collect(), key=str),
+                        sorted(search.search_user_counts(users.user_counts(posts), "a").collect(), key=str)))
+    assert results[0] == results[1]
