@@ -128,7 +128,7 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def store_top_hashtags(posts: DataFrame, path: str, k: int = 10000) -> DataFrame:
     """Replaces the stored all-time ranking with the k most used tags."""
-    return tables.write_table(hashtags.top_hashtags(posts, k), path)
+    return tables.write_table(hashtags.top_hashtags(posts, k), path, sort_by=["rank"])
 
 
 def top_hashtags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,7 +139,7 @@ def top_hashtags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def store_top_hashtags_by_day(posts: DataFrame, path: str, k: int = 1000) -> DataFrame:
     """Writes each day's top k tags, replacing those days only."""
-    return tables.write_by_day(hashtags.top_hashtags_by_day(posts, k), path)
+    return tables.write_by_day(hashtags.top_hashtags_by_day(posts, k), path, sort_by=["rank"])
 
 
 def top_hashtags_by_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,7 +179,7 @@ def store_hashtag_counts(posts: DataFrame, result_cells: DataFrame, path: str) -
     users column; returns the new counts."""
     counts = hashtags.hashtag_counts(posts)
     merged = merge.upsert_result(stored_profiles(result_cells), counts, "hashtag")
-    tables.write_table(merged, path)
+    tables.write_table(merged, path, sort_by=["hashtag"])
     return counts
 
 
@@ -195,7 +195,7 @@ def store_hashtag_users(posts: DataFrame, result_cells: DataFrame, path: str) ->
     authors = hashtags.hashtag_users(posts)
     updates = authors.select("hashtag", F.to_json("users").alias("users"))
     merged = merge.upsert_result(stored_profiles(result_cells), updates, "hashtag")
-    tables.write_table(merged, path)
+    tables.write_table(merged, path, sort_by=["hashtag"])
     return authors
 
 
@@ -215,25 +215,25 @@ def march_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def user_tweet_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts per handle over 1-21 March 2020, stored keyed by handle."""
     counts = users.user_counts(march_posts(spark, tables_dir))
-    return tables.write_table(counts, fresh_location(spark, "user_counts"))
+    return tables.write_table(counts, fresh_location(spark, "user_counts"), sort_by=["handle"])
 
 
 def user_hashtags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tags per handle over 1-21 March 2020, stored keyed by handle."""
     lists = users.user_hashtags(march_posts(spark, tables_dir))
-    return tables.write_table(lists, fresh_location(spark, "user_hashtags"))
+    return tables.write_table(lists, fresh_location(spark, "user_hashtags"), sort_by=["handle"])
 
 
 def language_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts per language over 1-21 March 2020, stored keyed by language."""
     counts = audience.language_counts(march_posts(spark, tables_dir))
-    return tables.write_table(counts, fresh_location(spark, "language_counts"))
+    return tables.write_table(counts, fresh_location(spark, "language_counts"), sort_by=["language"])
 
 
 def country_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts per country over 1-21 March 2020, stored keyed by country."""
     counts = audience.country_counts(march_posts(spark, tables_dir))
-    return tables.write_table(counts, fresh_location(spark, "country_counts"))
+    return tables.write_table(counts, fresh_location(spark, "country_counts"), sort_by=["country"])
 
 
 # ---------------------------------------------------------------- triplets
@@ -245,11 +245,12 @@ def store_triplets(posts: DataFrame, path: str, k: int = 1000, k_pairs: int = 10
     The triplet expansion runs once: the influencer table reads the author
     maps back from the stored triplets.
     """
-    top = tables.write_table(triplets.top_triplets(posts, k), f"{path}/triplets")
+    top = tables.write_table(triplets.top_triplets(posts, k), f"{path}/triplets", sort_by=["triplet"])
     pairs = top.select("triplet", F.explode("users").alias("screen_name", "times"))
     order = [F.col("times").desc(), F.col("triplet").asc(), F.col("screen_name").asc()]
     ranked = top_k(pairs, order, k_pairs).select("rank", "triplet", "screen_name", "times")
-    stored_influencers = tables.write_table(triplets.influencers(ranked), f"{path}/influencers")
+    stored_influencers = tables.write_table(triplets.influencers(ranked), f"{path}/influencers",
+                                            sort_by=["screen_name"])
     return top, stored_influencers
 
 
@@ -329,7 +330,7 @@ def upsert_user_counts(posts: DataFrame, result_cells: DataFrame, path: str) ->
     counts = users.user_counts(posts)
     updates = counts.select(F.col("handle").alias("row_key"),
                             F.regexp_replace("handle", "^@", "").alias("user"), "times")
-    return tables.write_table(merge.upsert_result(existing, updates, "row_key"), path)
+    return tables.write_table(merge.upsert_result(existing, updates, "row_key"), path, sort_by=["row_key"])
 
 
 def upsert_result(spark: SparkSession, tables_dir: str) -> DataFrame:

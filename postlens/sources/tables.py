@@ -25,21 +25,31 @@ def _run_id() -> int:
     return time.time_ns()
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
+def write_table(df: DataFrame, path: str, sort_by: list[str] | None = None) -> DataFrame:
     """Stores ``df`` as the new version of the table at ``path`` and returns
-    the stored table."""
-    df.withColumn("run", F.lit(_run_id())).write.mode("append").partitionBy("run").parquet(path)
+    the stored table.
+
+    ``sort_by`` sorts each file by a key (no shuffle), so Parquet row-group
+    statistics let key and prefix lookups skip most of a stored table.
+    """
+    versioned = df.withColumn("run", F.lit(_run_id()))
+    if sort_by:
+        versioned = versioned.sortWithinPartitions(*sort_by)
+    versioned.write.mode("append").partitionBy("run").parquet(path)
     return read_current(df.sparkSession, path, df.schema)
 
 
-def write_by_day(df: DataFrame, path: str) -> DataFrame:
+def write_by_day(df: DataFrame, path: str, sort_by: list[str] | None = None) -> DataFrame:
     """Stores ``df`` partitioned by ``day`` as the new version of each day it
     holds; other stored days stay.  Returns the whole current table.
 
-    An empty ``df`` replaces nothing.
+    An empty ``df`` replaces nothing.  ``sort_by`` orders rows within each
+    day's files (after the day itself, which the writer groups by anyway).
     """
-    (df.withColumn("run", F.lit(_run_id()))
-       .write.mode("append").partitionBy("day", "run").parquet(path))
+    versioned = df.withColumn("run", F.lit(_run_id()))
+    if sort_by:
+        versioned = versioned.sortWithinPartitions("day", *sort_by)
+    versioned.write.mode("append").partitionBy("day", "run").parquet(path)
     return read_current(df.sparkSession, path, df.schema, by_day=True)
 
 
