@@ -155,3 +155,8 @@ def test_search_user_counts_rejects_empty_pattern(posts):
 def test_reversed_day_range_is_an_error(spark):
     with pytest.raises(ValueError):
         archive.day_file_names(dt.date(2020, 3, 5), dt.date(2020, 3, 4))
+
+
+def test_search_without_hits_is_empty(posts):
+    assert search.search_user_counts(users.user_counts(posts), "no-such-handle").count() == 0
+    assert search.search_hashtags(hashtags.hashtag_profiles(posts), "qqq").count() == 0

@@ -150,3 +150,11 @@ def test_profiles_join_equals_one_pass(spark, data_dir):
     posts = archive_queries.posts(spark, f"{data_dir}/sf0.001")
     joined = hashtags.join_profiles(hashtags.hashtag_counts(posts), hashtags.hashtag_users(posts))
     assert sorted(joined.collect(), key=str) == sorted(hashtags.hashtag_profiles(posts).collect(), key=str)
+
+
+def test_command_line_stores_a_report(spark, data_dir):
+    from postlens.__main__ import main
+    out = fresh() + "/top"
+    main(["hashtag_queries.top_hashtags", f"{data_dir}/sf0.001", out])
+    stored = spark.read.parquet(out)
+    assert stored.columns == ["rank", "hashtag", "times"] and stored.count() > 0
