@@ -2,7 +2,12 @@
 
 Adaptive execution sizes shuffles at run time (coalescing small partitions,
 splitting skewed join partitions), so the operators set no partition counts.
-Values given in ``overrides`` win.
+Shuffles start from 8,192 partitions, enough for ~2 TB of shuffle data at
+the 256 MB advisory size, and small jobs are coalesced down from there.
+Streaming aggregations keep running totals per key forever (no watermark can
+drop a late file's rows without changing the answer), so their state lives
+in RocksDB rather than on the JVM heap.  Values given in ``overrides`` win;
+the state store provider must not change for an existing checkpoint.
 """
 
 from __future__ import annotations
@@ -14,6 +19,9 @@ DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.session.timeZone": "UTC",
