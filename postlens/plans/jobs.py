@@ -290,22 +290,29 @@ def raw_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------- incremental merge
 
-def fold_day_language_counts(tweets: DataFrame, result_cells: DataFrame, store: str, day: dt.date) -> DataFrame:
-    """Folds one day's language counts into the stored totals, idempotently.
+def fold_day(day_counts: DataFrame, baseline: DataFrame, store: str, day: dt.date, key: str) -> DataFrame:
+    """Folds one day's (key, times) counts into stored totals, idempotently.
 
     ``store/daily`` keeps each folded day's counts as a day partition, the
     record of which days are folded in; folding a day again stores a newer
-    version of that day, which replaces it.  The totals are the exported baseline plus every folded day,
-    written to a new folder under ``store/totals`` and returned.
+    version of that day, which replaces it.  The totals are ``baseline`` plus
+    every folded day, written to a new folder under ``store/totals`` and
+    returned.
     """
+    spark = day_counts.sparkSession
+    dated = day_counts.select(key, "times", F.lit(day).alias("day"))
+    tables.write_by_day(dated, f"{store}/daily")
+    folded = tables.read_current(spark, f"{store}/daily", f"{key} string, times bigint, day date", by_day=True)
+    totals = merge.merge_counts([baseline.select(key, "times"), folded.select(key, "times")], key)
+    return tables.write_table(totals, f"{store}/totals/{day:%Y-%m-%d}-{uuid.uuid4().hex}", sort_by=[key])
+
+
+def fold_day_language_counts(tweets: DataFrame, result_cells: DataFrame, store: str, day: dt.date) -> DataFrame:
+    """Folds the language counts of the file for ``day`` into the exported
+    language totals (see ``fold_day``)."""
     posts = archive.read_posts(tweets.where(F.col("source_file") == day_file_name(day)))
-    day_counts = audience.language_counts(posts).select(F.lit(day).alias("day"), "language", "times")
-    tables.write_by_day(day_counts.select("language", "times", "day"), f"{store}/daily")
-    spark = tweets.sparkSession
-    folded = tables.read_current(spark, f"{store}/daily", "language string, times bigint, day date", by_day=True)
     baseline = cells.stored_counts(result_cells, "language_counts", "langs:times", "language")
-    totals = merge.merge_counts([baseline, folded.select("language", "times")], "language")
-    return tables.write_table(totals, f"{store}/totals/{day:%Y-%m-%d}-{uuid.uuid4().hex}")
+    return fold_day(audience.language_counts(posts), baseline, store, day, "language")
 
 
 INCREMENT_DAY = dt.date(2020, 3, 21)

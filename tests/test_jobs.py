@@ -8,6 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from postlens.functions.columns import day_file_name
 from postlens.operators import audience, hashtags, users
 from postlens.plans import archive_queries, jobs
 from postlens.sources import archive, tables
@@ -158,3 +159,15 @@ def test_command_line_stores_a_report(spark, data_dir):
     main(["hashtag_queries.top_hashtags", f"{data_dir}/sf0.001", out])
     stored = spark.read.parquet(out)
     assert stored.columns == ["rank", "hashtag", "times"] and stored.count() > 0
+
+
+def test_folding_country_days_equals_one_pass(spark, data_dir):
+    tweets = archive_queries.tweets(spark, f"{data_dir}/sf0.001")
+    store = fresh()
+    empty = spark.createDataFrame([], "country string, times bigint")
+    days = [dt.date(2020, 3, d) for d in (1, 2, 3)]
+    for day in days + days[:1]:
+        posts = archive.read_posts(tweets.where(F.col("source_file") == day_file_name(day)))
+        totals = jobs.fold_day(audience.country_counts(posts), empty, store, day, "country")
+    posts = archive.read_day_range(tweets, days[0], days[-1])
+    assert sorted(totals.collect()) == sorted(audience.country_counts(posts).collect())
