@@ -2,12 +2,13 @@
 
 Adaptive execution sizes shuffles at run time (coalescing small partitions,
 splitting skewed join partitions), so the operators set no partition counts.
-Shuffles start from 8,192 partitions, enough for ~2 TB of shuffle data at
-the 256 MB advisory size, and small jobs are coalesced down from there.
+Set ``spark.sql.shuffle.partitions`` for the deployment (about the largest
+shuffle's bytes / 256 MB); adaptive execution coalesces smaller shuffles.
 Streaming aggregations keep running totals per key forever (no watermark can
 drop a late file's rows without changing the answer), so their state lives
 in RocksDB rather than on the JVM heap.  Values given in ``overrides`` win;
-the state store provider must not change for an existing checkpoint.
+the state store provider must not change for an existing checkpoint.  A
+session that is already running is returned as it is, its settings untouched.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
-    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.files.maxPartitionBytes": "256m",
@@ -29,7 +29,10 @@ DEFAULTS = {
 
 
 def build_session(app_name: str = "postlens", overrides: dict[str, str] | None = None) -> SparkSession:
-    """The active session, or a new one, with the defaults above applied."""
+    """The active session unchanged, or a new one with the defaults above."""
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        return active
     builder = SparkSession.builder.appName(app_name)
     for key, value in {**DEFAULTS, **(overrides or {})}.items():
         builder = builder.config(key, value)
