@@ -171,3 +171,18 @@ def test_folding_country_days_equals_one_pass(spark, data_dir):
         totals = jobs.fold_day(audience.country_counts(posts), empty, store, day, "country")
     posts = archive.read_day_range(tweets, days[0], days[-1])
     assert sorted(totals.collect()) == sorted(audience.country_counts(posts).collect())
+
+
+def test_compacted_changelog_reads_the_same(spark):
+    from postlens.streaming.changelog import compact, read_latest, write_changes
+    path = fresh() + "/changes"
+    schema = "k string, times bigint"
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 5), ("b", 3)]]
+    for batch_id, rows in enumerate(batches[:2]):
+        write_changes(spark.createDataFrame(rows, schema), batch_id, path)
+    assert compact(spark, path, schema, ["k"]) == 1
+    write_changes(spark.createDataFrame(batches[2], schema), 2, path)
+    write_changes(spark.createDataFrame(batches[2], schema), 2, path)  # a replayed batch
+    assert sorted(map(tuple, read_latest(spark, path, schema, ["k"]).collect())) == [("a", 2), ("b", 3), ("c", 5)]
+    assert compact(spark, path, schema, ["k"]) == 2
+    assert sorted(map(tuple, read_latest(spark, path, schema, ["k"]).collect())) == [("a", 2), ("b", 3), ("c", 5)]
