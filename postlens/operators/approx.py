@@ -29,18 +29,19 @@ def approx_top_hashtags(posts: DataFrame, share: float = 0.001, candidates: int
 
     Pass one merges per-task frequent-items sketches of ``tracked`` slots (a
     count error of at most about 3.5/tracked of all occurrences) and keeps the
-    ``candidates`` best estimates; with the defaults that set holds every tag
-    above half the threshold.  Pass two counts those candidates exactly
-    through a broadcast semi-join, a frame bounded by ``candidates`` rows, and
-    applies the threshold to the exact counts.
+    ``candidates`` best estimates, counting all occurrences on the way; with
+    the defaults that set holds every tag above half the threshold.  Pass two
+    counts those candidates exactly through a broadcast join with a frame
+    bounded by ``candidates`` rows, and applies the threshold to the exact
+    counts.
     """
     if not 0 < share <= 1:
         raise ValueError(f"share must lie in (0, 1], got {share}")
     tags = explode_hashtags(posts).select("hashtag")
-    sketch = tags.agg(F.expr(f"approx_top_k(hashtag, {int(candidates)}, {int(tracked)})").alias("top"))
-    heavy = sketch.select(F.explode("top").alias("e")).select(F.col("e.item").alias("hashtag"))
-    total = tags.agg(F.count(F.lit(1))).scalar()
-    counts = (tags.join(F.broadcast(heavy), "hashtag", "left_semi")
-              .groupBy("hashtag").agg(F.count(F.lit(1)).alias("times")))
-    return (counts.where(F.col("times") >= total * F.lit(share))
+    sketch = tags.agg(F.expr(f"approx_top_k(hashtag, {int(candidates)}, {int(tracked)})").alias("top"),
+                      F.count(F.lit(1)).alias("total"))
+    heavy = sketch.select(F.explode("top").alias("e"), "total").select(F.col("e.item").alias("hashtag"), "total")
+    counts = (tags.join(F.broadcast(heavy), "hashtag")
+              .groupBy("hashtag", "total").agg(F.count(F.lit(1)).alias("times")))
+    return (counts.where(F.col("times") >= F.col("total") * F.lit(share))
             .select("hashtag", F.col("times").cast("double").alias("times")))
