@@ -275,10 +275,11 @@ def ingest_daily_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_lines(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
-    """Writes the lines the parser drops to a quarantine table and returns it
-    with (source_file, dropped) counts per file."""
-    stored = tables.write_table(archive.raw_line_quarantine(lines), path)
-    report = stored.groupBy("source_file").agg(F.count(F.lit(1)).alias("dropped"))
+    """Stores the lines the parser drops in ``path/lines`` and the number of
+    dropped lines per file in ``path/report``; returns both tables."""
+    stored = tables.write_table(archive.raw_line_quarantine(lines), f"{path}/lines", sort_by=["source_file"])
+    counts = stored.groupBy("source_file").agg(F.count(F.lit(1)).alias("dropped"))
+    report = tables.write_table(counts, f"{path}/report", sort_by=["source_file"])
     return stored, report
 
 
