@@ -44,6 +44,7 @@ def test_folding_a_day_twice_counts_it_once(spark, data_dir):
 
 
 def test_upsert_replaces_updated_keys_and_keeps_others(spark):
+    # Made-up stored and new per-handle counts.
     existing = spark.createDataFrame([("@a", "a", 1), ("@b", "b", 2)], "row_key string, user string, times bigint")
     updates = spark.createDataFrame([("@b", "b", 5), ("@c", "c", 7)], "row_key string, user string, times bigint")
     from postlens.operators.merge import upsert_result
@@ -175,6 +176,7 @@ def test_folding_country_days_equals_one_pass(spark, data_dir):
 
 def test_compacted_changelog_reads_the_same(spark):
     from postlens.streaming.changelog import compact, read_latest, write_changes
+    # Made-up running counts of three micro-batches.
     path = fresh() + "/changes"
     schema = "k string, times bigint"
     batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 5), ("b", 3)]]
