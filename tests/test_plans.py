@@ -68,3 +68,13 @@ def test_rank_slice_prunes_stored_days(spark, data_dir):
 def test_top_triplet_maps_broadcast_only_the_top(spark, data_dir):
     posts = archive_queries.posts(spark, f"{data_dir}/sf0.001")
     assert "BroadcastExchange" in plan(triplets.top_triplets(posts, 10))
+
+
+def test_hot_keys_are_combined_before_the_shuffle(spark, data_dir):
+    posts = archive_queries.posts(spark, f"{data_dir}/sf0.001")
+    lines = archive.read_table(spark, f"{data_dir}/sf0.001", "tweet_lines")
+    for df in [users.daily_user_counts(posts), hashtags.hashtag_counts(posts), triplets.triplet_counts(posts),
+               users.daily_user_hashtags(posts), archive.day_from_path(lines)]:
+        text = plan(df)
+        first_exchange = text.rindex("Exchange hashpartitioning")
+        assert "partial_" in text[first_exchange:], text
