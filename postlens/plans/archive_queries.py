@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlens.plans.reference_sql import OBJECT_LINES, base, day_of
+from postlens.plans.duckdb_sql import OBJECT_LINES, base, day_of
 from postlens.sources import archive
 
 READ_POSTS_SQL = f"""WITH {base()}

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postlens.functions.ordering import number_bounded
 from postlens.operators import audience
 from postlens.plans.archive_queries import posts
-from postlens.plans.reference_sql import COUNTRY_POSTS, LANG_POSTS, base
+from postlens.plans.duckdb_sql import COUNTRY_POSTS, LANG_POSTS, base
 
 POST_LANGUAGES_SQL = f"WITH {base()}, {LANG_POSTS} SELECT day, language FROM lang_posts"
 

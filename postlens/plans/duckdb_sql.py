@@ -1,6 +1,6 @@
-"""Building blocks of the DuckDB reference SQL that tests compare queries with.
+"""Building blocks of the DuckDB SQL that tests compare queries with.
 
-The reference SQL restates each report's rules in another engine over the
+The DuckDB SQL restates each report's rules in another engine over the
 same Parquet tables (registered as views ``tweets``, ``tweet_lines`` and
 ``result_cells``), written independently of the Spark operators: tags are
 unnested by index and cut with a window, triplets come from a three-way

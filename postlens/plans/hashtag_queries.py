@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlens.operators import approx, hashtags, search
 from postlens.plans.archive_queries import posts
-from postlens.plans.reference_sql import TAGS, base
+from postlens.plans.duckdb_sql import TAGS, base
 
 _TAGS = f"WITH {base()}, {TAGS}"
 

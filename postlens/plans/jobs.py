@@ -18,7 +18,7 @@ from postlens.functions.columns import day_file_name, trimmed_count
 from postlens.functions.ordering import top_k
 from postlens.operators import audience, hashtags, merge, triplets, users
 from postlens.plans import hashtag_queries, triplet_queries
-from postlens.plans.reference_sql import (COUNTRY_POSTS, LANG_POSTS, OBJECT_LINES, TAG_DAILY, TAGS, USER_DAILY,
+from postlens.plans.duckdb_sql import (COUNTRY_POSTS, LANG_POSTS, OBJECT_LINES, TAG_DAILY, TAGS, USER_DAILY,
                                           base, day_of, id_of, latest_cells)
 from postlens.sources import archive, cells, sequence_file, tables
 from postlens.storage import fresh_location

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postlens.operators import audience, merge, payloads, users
 from postlens.plans.archive_queries import posts
-from postlens.plans.reference_sql import COUNTRY_POSTS, LANG_POSTS, TAG_DAILY, base, id_of, latest_cells
+from postlens.plans.duckdb_sql import COUNTRY_POSTS, LANG_POSTS, TAG_DAILY, base, id_of, latest_cells
 from postlens.sources import archive, cells
 
 READ_RESULT_SQL = f"""WITH {latest_cells('user_counts')}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlens.operators import payloads, search, triplets
 from postlens.plans.archive_queries import posts
-from postlens.plans.reference_sql import TOP_TRIPLETS, TRIPLETS, base
+from postlens.plans.duckdb_sql import TOP_TRIPLETS, TRIPLETS, base
 
 EXPLODE_TRIPLETS_SQL = f"WITH {base()}, {TRIPLETS} SELECT triplet, screen_name FROM trip"
 

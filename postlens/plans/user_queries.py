@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlens.operators import search, users
 from postlens.plans.archive_queries import posts
-from postlens.plans.reference_sql import CLEAN, TAG_DAILY, USER_DAILY, base
+from postlens.plans.duckdb_sql import CLEAN, TAG_DAILY, USER_DAILY, base
 
 POST_AUTHORS_SQL = f"""WITH {base()}
 SELECT day, source_file AS seq_file, line_no AS seq_line, user_id, screen_name

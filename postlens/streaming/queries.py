@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.plans import hashtag_queries, jobs as batch_jobs, user_queries
-from postlens.plans.reference_sql import LANG_POSTS, TAGS, base
+from postlens.plans.duckdb_sql import LANG_POSTS, TAGS, base
 from postlens.storage import fresh_location
 from postlens.streaming import jobs
 

@@ -1,4 +1,4 @@
-"""Each report equals its DuckDB reference SQL over the same tables."""
+"""Each report equals its DuckDB SQL over the same tables."""
 
 from __future__ import annotations
 
@@ -87,7 +87,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_dir, folder, name):
+def test_matches_duckdb_sql(spark, data_dir, folder, name):
     query, sql = CASES[name]
     tables_dir = f"{data_dir}/{folder}"
     assert_same(query(spark, tables_dir), tables_dir, sql)
