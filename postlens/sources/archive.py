@@ -100,7 +100,8 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     Columns: day, source_file, line_no, user_id, screen_name, lang, country,
     hashtags.  Parsing uses a fixed schema.  A non-string value in a string
     field gives its JSON text (so a numeric id still parses); a tag list that
-    is not an array of objects becomes null.
+    is not an array of objects (including one holding a JSON null) becomes
+    null.
     """
     post = F.from_json(F.col("value"), POST_FIELDS)
     parsed = parse_posts(lines).select("source_file", "line_no", post.alias("post"))
@@ -112,10 +113,16 @@ def decode_lines(lines: DataFrame) -> DataFrame:
         F.col("post.user.screen_name").alias("screen_name"),
         F.col("post.lang").alias("lang"),
         F.col("post.place.country").alias("country"),
-        F.col("post.entities.hashtags.text").alias("hashtags"),
+        tag_texts(F.col("post.entities.hashtags")).alias("hashtags"),
     )
 
 
+def tag_texts(entities: Column) -> Column:
+    """Texts of parsed hashtag entities; null when the list holds a JSON null
+    (a non-object), a null element where an object has no text."""
+    return F.when(~F.exists(entities, lambda h: h.isNull()), entities.getField("text"))
+
+
 def posts_from_lines(lines: DataFrame) -> DataFrame:
     """The canonical posts frame of raw lines (lines that are not JSON objects
     are dropped)."""

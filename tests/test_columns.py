@@ -49,3 +49,16 @@ def test_key_prefix_is_plain_text(spark):
     df = df.withColumn("version", F.current_timestamp())
     got = cells.read_result(df, "t", key_prefix="@a.", family="stats").collect()
     assert [(r.row_key, r.value) for r in got] == [("@a.b", "x")]
+
+
+def test_decoded_tag_lists(spark):
+    from postlens.sources import archive
+    # Made-up raw lines: a JSON null in the list, an entity without text, an empty list, no list.
+    rows = [("tweet_01_03_2020.nljson", 0, '{"entities":{"hashtags":[null,{"text":"a"}]}}'),
+            ("tweet_01_03_2020.nljson", 1, '{"entities":{"hashtags":[{},{"text":"a"}]}}'),
+            ("tweet_01_03_2020.nljson", 2, '{"entities":{"hashtags":[]}}'),
+            ("tweet_01_03_2020.nljson", 3, '{"entities":{}}'),
+            ("tweet_01_03_2020.nljson", 4, '{"entities":{"hashtags":[{"text":"a"},7]}}')]
+    df = spark.createDataFrame(rows, archive.LINE_SCHEMA)
+    got = [r.hashtags for r in archive.decode_lines(df).orderBy("line_no").collect()]
+    assert got == [None, [None, "a"], [], None, None]
