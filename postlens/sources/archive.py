@@ -74,11 +74,26 @@ def read_archive_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     )
 
 
+# Parser options that hold a line to standard JSON: no single-quoted strings,
+# no NaN or Infinity, no raw control characters inside strings.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+               "allowUnquotedControlChars": "false"}
+
+
 def is_json_object(value: Column) -> Column:
     """True when the text, ignoring surrounding white space, starts with one
     complete JSON object with quoted field names; text after the object's
-    closing brace is tolerated."""
-    return F.json_object_keys(value).isNotNull()
+    closing brace is tolerated.
+
+    A key scan settles most lines.  Spark's parser also takes single-quoted
+    strings and raw control characters, which standard JSON forbids, so lines
+    holding a quote mark or a control character are parsed again with
+    strict options; the second parse runs only for those lines.
+    """
+    keys = F.json_object_keys(value).isNotNull()
+    suspect = value.contains("'") | value.rlike(r"[\x00-\x1f]")
+    strict = F.from_json(value, "map<string,string>", STRICT_JSON).isNotNull()
+    return keys & (~suspect | strict)
 
 
 def parse_posts(lines: DataFrame) -> DataFrame:

@@ -62,3 +62,12 @@ def test_decoded_tag_lists(spark):
     df = spark.createDataFrame(rows, archive.LINE_SCHEMA)
     got = [r.hashtags for r in archive.decode_lines(df).orderBy("line_no").collect()]
     assert got == [None, [None, "a"], [], None, None]
+
+
+def test_json_object_rule_is_standard_json(spark):
+    from postlens.sources import archive
+    # Made-up raw lines: valid, single-quoted, raw tab inside a string, tab between tokens, an apostrophe in text.
+    rows = [("f", 0, '{"a": 1}'), ("f", 1, "{'a': 1}"), ("f", 2, '{"a": "x\ty"}'), ("f", 3, '{"a":\t1}'),
+            ("f", 4, '{"text": "don\'t"}'), ("f", 5, '{"a": NaN}')]
+    df = spark.createDataFrame(rows, archive.LINE_SCHEMA)
+    assert sorted(r.line_no for r in archive.parse_posts(df).collect()) == [0, 3, 4]

@@ -154,7 +154,7 @@ def raw_lines(draw):
     import json
     value = draw(JSON_VALUE)
     text = json.dumps(value, ensure_ascii=draw(st.booleans()))
-    fault = draw(st.sampled_from(["none", "truncate", "trailing", "unquoted", "pad"]))
+    fault = draw(st.sampled_from(["none", "truncate", "trailing", "unquoted", "pad", "single", "control"]))
     if fault == "truncate" and len(text) > 1:
         text = text[:draw(st.integers(1, len(text) - 1))]
     elif fault == "trailing":
@@ -165,6 +165,11 @@ def raw_lines(draw):
             text = text.replace(json.dumps(key, ensure_ascii=False) + ":", key + ":", 1)
     elif fault == "pad":
         text = "  \t" + text + " \t "
+    elif fault == "single" and '"' in text:
+        text = text.replace('"', "'", 2)
+    elif fault == "control" and '"' in text:
+        at = text.index('"') + 1
+        text = text[:at] + "\t" + text[at:]
     return text
 
 
