@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postlens.functions.ordering import rank_within
 from postlens.operators import audience, hashtags, users
 from postlens.sources import archive, tables
 from postlens.streaming.changelog import read_latest, write_changes
@@ -96,7 +95,7 @@ def top_hashtags_by_day_stream(spark: SparkSession, source: str, checkpoint: str
         latest = read_latest(batch.sparkSession, counts_path, "hashtag string, times bigint, day date",
                              ["day", "hashtag"])
         fresh = latest.join(changed, latest["day"].eqNullSafe(changed["day"]), "left_semi")
-        ranked = rank_within(fresh, ["day"], hashtags.by_count(), "rank", k)
+        ranked = hashtags.rank_days(fresh, k)
         tables.write_by_day(ranked.select("rank", "hashtag", "times", "day"), ranking_path)
 
     _run(counts, checkpoint, rerank)

@@ -234,3 +234,15 @@ def test_rankings_do_not_depend_on_partitioning(spark, data_dir):
         results.append((sorted(hashtags.top_hashtags_by_day(posts, 3).collect(), key=str),
                         sorted(search.search_user_counts(users.user_counts(posts), "a").collect(), key=str)))
     assert results[0] == results[1]
+
+
+def test_daily_ranking_beyond_the_group_limit_threshold(spark, data_dir):
+    from postlens.operators import hashtags
+    posts = archive_queries.posts(spark, f"{data_dir}/sf0.001")
+    windowed = sorted(hashtags.top_hashtags_by_day(posts, 7).collect(), key=str)
+    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", "5")
+    try:
+        distributed = sorted(hashtags.top_hashtags_by_day(posts, 7).collect(), key=str)
+    finally:
+        spark.conf.unset("spark.sql.optimizer.windowGroupLimitThreshold")
+    assert distributed == windowed
