@@ -246,3 +246,17 @@ def test_daily_ranking_beyond_the_group_limit_threshold(spark, data_dir):
     finally:
         spark.conf.unset("spark.sql.optimizer.windowGroupLimitThreshold")
     assert distributed == windowed
+
+
+def test_large_top_k_equals_the_single_task_cut(spark):
+    from postlens.functions import ordering
+    df = spark.range(0, 3000, numPartitions=5).select((F.col("id") * 7 % 1000).alias("v"), F.col("id"))
+    order = [F.col("v").desc(), F.col("id").asc()]
+    small = sorted(ordering.top_k(df, order, 1200).collect())
+    before = ordering.SINGLE_TASK_TOP_K
+    ordering.SINGLE_TASK_TOP_K = 100
+    try:
+        large = sorted(ordering.top_k(df, order, 1200).collect())
+    finally:
+        ordering.SINGLE_TASK_TOP_K = before
+    assert large == small and len(small) == 1200
