@@ -169,7 +169,8 @@ PROFILE_COLUMNS = {"hashtags:times": "times", "hashtags:users": "users"}
 
 
 def stored_profiles(result_cells: DataFrame) -> DataFrame:
-    """(hashtag, times, users) of the exported profile store; users stays JSON text."""
+    """(hashtag, times, users) of the exported profile store; users stays JSON
+    text, as the store keeps it."""
     wide = cells.from_cells(result_cells, "hashtag_profiles", PROFILE_COLUMNS)
     return wide.select(F.col("row_key").alias("hashtag"), trimmed_count(F.col("times")).alias("times"), "users")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.operators import audience, merge, payloads, users
+from postlens.operators import audience, merge, payloads, search, users
 from postlens.plans.archive_queries import posts
 from postlens.plans.duckdb_sql import COUNTRY_POSTS, LANG_POSTS, TAG_DAILY, base, id_of, latest_cells
 from postlens.sources import archive, cells
@@ -26,6 +26,17 @@ SELECT language AS row_key, 'langs:lang' AS column_name, language AS value FROM
 UNION ALL
 SELECT language, 'langs:times', CAST(times AS VARCHAR) FROM counts"""
 
+SEARCH_STORED_HASHTAGS_SQL = f"""WITH {latest_cells('hashtag_profiles')}, wide AS (
+  SELECT row_key AS hashtag, max(value) FILTER (WHERE column_name = 'hashtags:times') AS times_text,
+         max(value) FILTER (WHERE column_name = 'hashtags:users') AS users_text
+  FROM cells GROUP BY row_key
+)
+SELECT row_number() OVER (ORDER BY hashtag) AS position, hashtag, {id_of('times_text')} AS times,
+       CASE WHEN json_valid(users_text) AND json_type(users_text) = 'ARRAY'
+                 AND len(list_filter(json_type(users_text, '$[*]'), lambda t: t <> 'VARCHAR')) = 0
+            THEN json_transform(users_text, '["VARCHAR"]') END AS users
+FROM wide WHERE regexp_matches(hashtag, 'ven')"""
+
 DECODE_TRIPLET_PAYLOADS_SQL = f"""WITH {latest_cells('triplets')}, payloads AS (
   SELECT row_key, CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT'
     THEN json_transform(value, '{{"users": "MAP(VARCHAR, BIGINT)", "times": "BIGINT"}}') END AS p
@@ -100,6 +111,12 @@ def decode_influencer_payloads(spark: SparkSession, tables_dir: str) -> DataFram
     return payloads.decode_influencer_payloads(_payload_cells(spark, tables_dir, "influencers"))
 
 
+def search_stored_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored hashtag profiles whose tag matches 'VEN' (lower-cased to 'ven'),
+    read from the exported cells rather than recomputed from posts."""
+    return search.search_hashtags(cells.stored_profiles(result_cells(spark, tables_dir)), "VEN")
+
+
 def merge_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New country counts added to the stored ones.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.columns import trimmed_count
@@ -76,11 +76,26 @@ _JSON_STRING = r'"(?:[^"\\]|\\.)*"'
 STRING_ARRAY = rf"^\s*\[\s*(?:{_JSON_STRING}\s*(?:,\s*{_JSON_STRING}\s*)*)?\]\s*$"
 
 
+def string_array(text: Column | str) -> Column:
+    """A stored JSON array of strings as array<string>; null for any other text."""
+    col = F.col(text) if isinstance(text, str) else text
+    return F.when(col.rlike(STRING_ARRAY), F.from_json(col, "array<string>"))
+
+
+def stored_profiles(cells: DataFrame, table: str = "hashtag_profiles") -> DataFrame:
+    """(hashtag, times, users) of a stored profile table: counts read as
+    trimmed decimal integers and author lists as JSON string arrays, null
+    where a cell is absent or unreadable."""
+    wide = from_cells(cells, table, {"hashtags:times": "times", "hashtags:users": "users"})
+    return wide.select(F.col("row_key").alias("hashtag"), trimmed_count(F.col("times")).alias("times"),
+                       string_array("users").alias("users"))
+
+
 def stored_tag_lists(cells: DataFrame, table: str = "user_hashtags", column: str = "stats:hashtags") -> DataFrame:
     """(handle, hashtags) of stored per-handle tag lists; a value that is not a
     JSON array of strings is ignored."""
     latest = read_result(cells, table, columns=[column])
-    parsed = F.when(F.col("value").rlike(STRING_ARRAY), F.from_json("value", "array<string>"))
+    parsed = string_array("value")
     return (latest.select(F.col("row_key").alias("handle"), parsed.alias("hashtags"))
             .where(F.col("hashtags").isNotNull() & ~F.exists("hashtags", lambda t: t.isNull())))
 

@@ -58,6 +58,7 @@ CASES = {
     "decode_influencer_payloads": (store_queries.decode_influencer_payloads,
                                    store_queries.DECODE_INFLUENCER_PAYLOADS_SQL),
     "merge_counts": (store_queries.merge_counts, store_queries.MERGE_COUNTS_SQL),
+    "search_stored_hashtags": (store_queries.search_stored_hashtags, store_queries.SEARCH_STORED_HASHTAGS_SQL),
     "merge_tag_lists": (store_queries.merge_tag_lists, store_queries.MERGE_TAG_LISTS_SQL),
     "top_hashtags_job": (jobs.top_hashtags_job, jobs.TOP_HASHTAGS_JOB_SQL),
     "top_hashtags_by_day_job": (jobs.top_hashtags_by_day_job, jobs.TOP_HASHTAGS_BY_DAY_JOB_SQL),
