@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from postlens.operators import audience, hashtags, users
 from postlens.sources import archive, tables
-from postlens.streaming.changelog import read_latest, write_changes
+from postlens.streaming.changelog import compact, read_latest, write_changes
 
 
 def stream_table(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -38,30 +38,46 @@ def _run(stream: DataFrame, checkpoint: str, handle_batch, output_mode: str = "u
     query.awaitTermination()
 
 
-def running_counts(stream_rows: DataFrame, keys: list[str], checkpoint: str, out: str) -> None:
-    """Keeps count(*) per key of a stream in the changelog at ``out``."""
+def _store_changes(out: str, schema: str, keys: list[str], compact_every: int | None, partition_by=()):
+    """A foreachBatch handler appending each batch's changes to the changelog
+    at ``out`` and compacting it after every ``compact_every`` batches."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_changes(batch, batch_id, out, partition_by)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact(batch.sparkSession, out, schema, keys)
+    return handle
+
+
+def running_counts(stream_rows: DataFrame, keys: list[str], checkpoint: str, out: str, schema: str,
+                   compact_every: int | None = None) -> None:
+    """Keeps count(*) per key of a stream in the changelog at ``out``
+    (``schema`` is the DDL of the key columns and ``times bigint``)."""
     counts = stream_rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("times"))
-    _run(counts, checkpoint, lambda batch, batch_id: write_changes(batch, batch_id, out))
+    _run(counts, checkpoint, _store_changes(out, schema, keys, compact_every))
 
 
 def hashtag_counts_stream(spark: SparkSession, source: str, checkpoint: str, out: str,
-                          files_per_batch: int | None = None) -> DataFrame:
+                          files_per_batch: int | None = None, compact_every: int | None = None) -> DataFrame:
     """Running occurrences per tag of decoded archive files arriving at ``source``."""
     tweets = stream_table(spark, source, TWEETS_SCHEMA, files_per_batch)
-    running_counts(hashtags.explode_hashtags(archive.read_posts(tweets)), ["hashtag"], checkpoint, out)
-    return read_latest(spark, out, "hashtag string, times bigint", ["hashtag"])
+    schema = "hashtag string, times bigint"
+    running_counts(hashtags.explode_hashtags(archive.read_posts(tweets)), ["hashtag"], checkpoint, out, schema,
+                   compact_every)
+    return read_latest(spark, out, schema, ["hashtag"])
 
 
 def language_counts_stream(spark: SparkSession, source: str, checkpoint: str, out: str,
-                           files_per_batch: int | None = None) -> DataFrame:
+                           files_per_batch: int | None = None, compact_every: int | None = None) -> DataFrame:
     """Running posts per recognised language of decoded archive files."""
     tweets = stream_table(spark, source, TWEETS_SCHEMA, files_per_batch)
-    running_counts(audience.post_languages(archive.read_posts(tweets)), ["language"], checkpoint, out)
-    return read_latest(spark, out, "language string, times bigint", ["language"])
+    schema = "language string, times bigint"
+    running_counts(audience.post_languages(archive.read_posts(tweets)), ["language"], checkpoint, out, schema,
+                   compact_every)
+    return read_latest(spark, out, schema, ["language"])
 
 
 def user_counts_stream(spark: SparkSession, source: str, checkpoint: str, out: str,
-                       files_per_batch: int | None = None) -> DataFrame:
+                       files_per_batch: int | None = None, compact_every: int | None = None) -> DataFrame:
     """Posts per handle of decoded archive files.
 
     The stream keeps (day, user_id) counts with the latest screen name; the
@@ -70,13 +86,14 @@ def user_counts_stream(spark: SparkSession, source: str, checkpoint: str, out: s
     """
     tweets = stream_table(spark, source, TWEETS_SCHEMA, files_per_batch)
     daily = users.daily_user_counts(archive.read_posts(tweets))
-    _run(daily, checkpoint, lambda batch, batch_id: write_changes(batch, batch_id, out))
-    groups = read_latest(spark, out, "day date, user_id bigint, handle string, times bigint", ["day", "user_id"])
+    schema = "day date, user_id bigint, handle string, times bigint"
+    _run(daily, checkpoint, _store_changes(out, schema, ["day", "user_id"], compact_every))
+    groups = read_latest(spark, out, schema, ["day", "user_id"])
     return users.sum_by_handle(groups)
 
 
 def top_hashtags_by_day_stream(spark: SparkSession, source: str, checkpoint: str, out: str, k: int = 1000,
-                               files_per_batch: int | None = None) -> DataFrame:
+                               files_per_batch: int | None = None, compact_every: int | None = None) -> DataFrame:
     """Per-day top k tags kept current as files arrive.
 
     Counts per (day, tag) go to ``out/counts`` partitioned by day; after each
@@ -88,12 +105,13 @@ def top_hashtags_by_day_stream(spark: SparkSession, source: str, checkpoint: str
     counts = hashtags.explode_hashtags(archive.read_posts(tweets)).groupBy("day", "hashtag").agg(
         F.count(F.lit(1)).alias("times"))
     counts_path, ranking_path = f"{out}/counts", f"{out}/ranking"
+    schema = "hashtag string, times bigint, day date"
+    store = _store_changes(counts_path, schema, ["day", "hashtag"], compact_every, partition_by=["day"])
 
     def rerank(batch: DataFrame, batch_id: int) -> None:
-        write_changes(batch, batch_id, counts_path, partition_by=["day"])
+        store(batch, batch_id)
         changed = batch.select("day").distinct()
-        latest = read_latest(batch.sparkSession, counts_path, "hashtag string, times bigint, day date",
-                             ["day", "hashtag"])
+        latest = read_latest(batch.sparkSession, counts_path, schema, ["day", "hashtag"])
         fresh = latest.join(changed, latest["day"].eqNullSafe(changed["day"]), "left_semi")
         ranked = hashtags.rank_days(fresh, k)
         tables.write_by_day(ranked.select("rank", "hashtag", "times", "day"), ranking_path)

@@ -71,14 +71,18 @@ def test_streams_resume_without_loss_or_repeats(spark, data_dir):
     landing, work = fresh(), fresh()
     source = f"{landing}/*"
     _stage(spark, tweets, landing, names[:8])
-    streaming.user_counts_stream(spark, source, f"{work}/users_ck", f"{work}/users", files_per_batch=3)
+    streaming.user_counts_stream(spark, source, f"{work}/users_ck", f"{work}/users", files_per_batch=3,
+                                 compact_every=2)
     streaming.hashtag_counts_stream(spark, source, f"{work}/tags_ck", f"{work}/tags", files_per_batch=3)
-    streaming.top_hashtags_by_day_stream(spark, source, f"{work}/top_ck", f"{work}/top", k=5, files_per_batch=3)
+    streaming.top_hashtags_by_day_stream(spark, source, f"{work}/top_ck", f"{work}/top", k=5, files_per_batch=3,
+                                         compact_every=2)
     _stage(spark, tweets, landing, names[8:])
-    got_users = streaming.user_counts_stream(spark, source, f"{work}/users_ck", f"{work}/users", files_per_batch=3)
-    got_tags = streaming.hashtag_counts_stream(spark, source, f"{work}/tags_ck", f"{work}/tags", files_per_batch=3)
+    got_users = streaming.user_counts_stream(spark, source, f"{work}/users_ck", f"{work}/users", files_per_batch=3,
+                                             compact_every=2)
+    got_tags = streaming.hashtag_counts_stream(spark, source, f"{work}/tags_ck", f"{work}/tags", files_per_batch=3,
+                                               compact_every=3)
     got_top = streaming.top_hashtags_by_day_stream(spark, source, f"{work}/top_ck", f"{work}/top", k=5,
-                                                   files_per_batch=3)
+                                                   files_per_batch=3, compact_every=2)
     # A run with nothing new changes nothing.
     again = streaming.hashtag_counts_stream(spark, source, f"{work}/tags_ck", f"{work}/tags")
     posts = archive.read_posts(tweets)
@@ -86,7 +90,7 @@ def test_streams_resume_without_loss_or_repeats(spark, data_dir):
     want_tags = hashtags.explode_hashtags(posts).groupBy("hashtag").agg(F.count(F.lit(1)).alias("times"))
     assert sorted(got_tags.collect()) == sorted(want_tags.collect()) == sorted(again.collect())
     assert sorted(got_top.collect(), key=str) == sorted(hashtags.top_hashtags_by_day(posts, 5).collect(), key=str)
-    assert os.path.isdir(f"{work}/tags_ck/offsets")
+    assert os.path.isdir(f"{work}/tags_ck/offsets") and os.path.isdir(f"{work}/users_compacted")
 
 
 def test_ingest_stream_resumes_exactly_once(spark, data_dir):
