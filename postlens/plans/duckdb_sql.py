@@ -32,7 +32,8 @@ def id_of(text: str) -> str:
     return rf"TRY_CAST(regexp_extract({text}, '^\s*([+-]?[0-9]+)\s*$', 1) AS BIGINT)"
 
 
-LANGUAGES_VALUES = "(VALUES " + ", ".join(f"('{c}', '{n}')" for c, n in LANGUAGE_NAMES.items()) + ") AS l(code, language)"
+LANGUAGES_VALUES = ("(VALUES " + ", ".join(f"('{c}', '{n}')" for c, n in LANGUAGE_NAMES.items())
+                    + ") AS l(code, language)")
 
 
 def base(where: str = "TRUE") -> str:

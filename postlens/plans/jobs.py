@@ -49,7 +49,7 @@ INGEST_DAILY_ARCHIVE_JOB_SQL = f"""WITH {OBJECT_LINES}, fields AS (
   FROM object_lines
 )
 SELECT {day_of('source_file')} AS day, source_file, line_no,
-       TRY_CAST(regexp_extract(json_extract_string(js, '$.user.id_str'), '^\\s*([+-]?[0-9]+)\\s*$', 1) AS BIGINT) AS user_id,
+       {id_of("json_extract_string(js, '$.user.id_str')")} AS user_id,
        json_extract_string(js, '$.user.screen_name') AS screen_name,
        json_extract_string(js, '$.lang') AS lang,
        json_extract_string(js, '$.place.country') AS country,

@@ -21,7 +21,8 @@ from postlens.sources import archive, tables
 from postlens.streaming.changelog import compact, read_latest, write_changes
 
 
-def stream_table(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, source: str, schema: T.StructType,
+                 files_per_batch: int | None = None) -> DataFrame:
     """A stream of the rows of Parquet files arriving under ``source``."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
