@@ -58,9 +58,10 @@ def hashtag_users(posts: DataFrame) -> DataFrame:
 def hashtag_profiles(posts: DataFrame) -> DataFrame:
     """(hashtag, times, users): counts and distinct authors joined by tag.
 
-    Both sides come from the same rows, so one aggregation computes both:
-    counts per (hashtag, author) are summed per tag while the authors are
-    gathered, in a single shuffle on hashtag.
+    Both sides come from the same rows, so they are computed together rather
+    than joined: occurrences are counted per (hashtag, author), which spreads
+    a popular tag over many tasks, then summed per tag while its distinct
+    authors are gathered.
     """
     per_author = hashtag_authors(posts).groupBy("hashtag", "screen_name").agg(F.count(F.lit(1)).alias("n"))
     return per_author.groupBy("hashtag").agg(
