@@ -1,7 +1,7 @@
 """Approximate answers in bounded memory.
 
-* ``approx_hashtag_reach``: distinct authors per tag from HyperLogLog++
-  sketches, which merge across tasks in fixed memory instead of gathering
+* ``approx_hashtag_reach``: distinct authors per tag from HyperLogLog
+  sketches, which merge across tasks in bounded memory instead of gathering
   author lists of popular tags.
 * ``approx_top_hashtags``: heavy hitters found with a frequent-items sketch
   (``approx_top_k``) and then counted exactly for those candidates only.
@@ -15,11 +15,17 @@ from pyspark.sql import functions as F
 from postlens.operators.hashtags import explode_hashtags, hashtag_authors
 
 
-def approx_hashtag_reach(posts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """(hashtag, reach): estimated distinct screen names per tag (relative
-    standard deviation ``rsd``)."""
+def approx_hashtag_reach(posts: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """(hashtag, reach): estimated distinct screen names per tag.
+
+    Each tag keeps a HyperLogLog sketch of 2^lg_config_k slots (relative
+    error about 1.04 / 2^(lg_config_k / 2), 0.8% at the default), but a
+    sketch stays a short list while its tag has few authors, so the long tail
+    of rare tags costs little memory; sketches merge across tasks.
+    """
+    sketch = F.hll_sketch_agg("screen_name", lg_config_k)
     return (hashtag_authors(posts).groupBy("hashtag")
-            .agg(F.approx_count_distinct("screen_name", rsd).cast("double").alias("reach")))
+            .agg(F.hll_sketch_estimate(sketch).cast("double").alias("reach")))
 
 
 def approx_top_hashtags(posts: DataFrame, share: float = 0.001, candidates: int = 4000,
