@@ -16,13 +16,20 @@ from __future__ import annotations
 
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _run_id() -> int:
-    return time.time_ns()
+def _run_id(spark: SparkSession, path: str) -> int:
+    """The write's start time in nanoseconds, but always past the newest
+    stored run, so a clock set back cannot make a new version look older."""
+    try:
+        newest = spark.read.parquet(path).agg(F.max("run")).first()[0]
+    except AnalysisException:
+        newest = None
+    return max(time.time_ns(), (newest or 0) + 1)
 
 
 def write_table(df: DataFrame, path: str, sort_by: list[str] | None = None) -> DataFrame:
@@ -32,7 +39,7 @@ def write_table(df: DataFrame, path: str, sort_by: list[str] | None = None) -> D
     ``sort_by`` sorts each file by a key (no shuffle), so Parquet row-group
     statistics let key and prefix lookups skip most of a stored table.
     """
-    versioned = df.withColumn("run", F.lit(_run_id()))
+    versioned = df.withColumn("run", F.lit(_run_id(df.sparkSession, path)))
     if sort_by:
         versioned = versioned.sortWithinPartitions(*sort_by)
     versioned.write.mode("append").partitionBy("run").parquet(path)
@@ -46,7 +53,7 @@ def write_by_day(df: DataFrame, path: str, sort_by: list[str] | None = None) ->
     An empty ``df`` replaces nothing.  ``sort_by`` orders rows within each
     day's files (after the day itself, which the writer groups by anyway).
     """
-    versioned = df.withColumn("run", F.lit(_run_id()))
+    versioned = df.withColumn("run", F.lit(_run_id(df.sparkSession, path)))
     if sort_by:
         versioned = versioned.sortWithinPartitions("day", *sort_by)
     versioned.write.mode("append").partitionBy("day", "run").parquet(path)

@@ -192,3 +192,14 @@ def test_compacted_changelog_reads_the_same(spark):
     assert sorted(map(tuple, read_latest(spark, path, schema, ["k"]).collect())) == [("a", 2), ("b", 3), ("c", 5)]
     assert compact(spark, path, schema, ["k"]) == 2
     assert sorted(map(tuple, read_latest(spark, path, schema, ["k"]).collect())) == [("a", 2), ("b", 3), ("c", 5)]
+
+
+def test_new_version_wins_even_if_the_clock_went_back(spark, monkeypatch):
+    import time as clock
+    path = fresh() + "/t"
+    first = spark.createDataFrame([("a", 1)], "k string, times bigint")
+    second = spark.createDataFrame([("a", 2)], "k string, times bigint")
+    tables.write_table(first, path)
+    monkeypatch.setattr(clock, "time_ns", lambda: 1)
+    got = tables.write_table(second, path).collect()
+    assert [tuple(r) for r in got] == [("a", 2)]
