@@ -47,7 +47,8 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80,
     roots = components.connected(_links(texts.where("doc is not null"), sets, words, percent))
     rooted = (sets.join(roots, sets.item == roots.node, "left")
               .select("doc", "n_shingles", F.coalesce("component", "item").alias("root")))
-    lowest = rooted.where("root is not null").groupBy("root").agg(F.min("doc").alias("lowest"))
+    lowest = (rooted.where("root is not null").groupBy("root").agg(F.min("doc").alias("lowest"), F.count("*").alias("n"))
+              .where("n > 1").drop("n").checkpoint())  # as a table of its own, so that the join can split a large group
     return rooted.join(lowest, "root", "left").select(
         F.col("doc").alias(id_column), "n_shingles",
         F.when(F.col("doc").isNotNull(), F.coalesce("lowest", "doc")).alias("component_id"))
