@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postlens.llm import components, groups
-from postlens.llm.rows import append_columns, lists, slices
+from postlens.llm.rows import append_columns, slices
 from postlens.llm.words import NOT_SPACE, cut_words, distinct, mix, shingles
 
 ROUNDS = 6
+SLOTS = 1 << 22
 
 
 def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80,
@@ -44,7 +45,7 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80,
     texts = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
     sets = append_columns(texts, "text", [("n_shingles", T.LongType()), ("item", T.LongType())],
                           lambda t: _set_columns(t, words), keep=["doc"]).checkpoint()
-    roots = components.connected(_links(texts.where("doc is not null"), sets, words, percent))
+    roots = components.connected(_links(texts.where("doc is not null and text is not null"), sets, words, percent))
     rooted = (sets.join(roots, sets.item == roots.node, "left")
               .select("doc", "n_shingles", F.coalesce("component", "item").alias("root")))
     lowest = (rooted.where("root is not null").groupBy("root").agg(F.min("doc").alias("lowest"), F.count("*").alias("n"))
@@ -57,35 +58,45 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80,
 def _links(texts: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """Enough links between sets to tell which of them hang together."""
     keys = texts.select("text").mapInArrow(lambda batches: _key_rows(batches, words, percent), "key long, item long")
-    members = groups.with_blocks(groups.led_groups(keys)).checkpoint()
-    chosen = (sets.where("item is not null and doc is not null").groupBy("item").agg(F.min("doc").alias("doc"))
-              .join(members.select("item").distinct(), "item", "left_semi"))
-    tokens = (texts.join(chosen.select("doc").distinct(), "doc", "left_semi").select("text")
-              .mapInArrow(lambda batches: _token_rows(batches, words), "item long, tokens array<long>"))
-    members = members.join(tokens, "item").checkpoint()
+    kept = (sets.where("item is not null and doc is not null").groupBy("item").agg(F.min("doc").alias("doc")))
+    members = groups.with_blocks(groups.led_groups(keys)).join(kept, "item").checkpoint()
+    texts = _likely(texts, members.select("doc"))
+
+    def compare(rows: DataFrame, *task: str) -> DataFrame:
+        return rows.join(texts, "doc").groupBy("leader", *task).applyInArrow(
+            lambda table: _compare(table, words, percent), "a long, b long, leader long, tied boolean")
 
     # First each block by itself, with its group's leader: a set that the leader reaches needs no other block.
     with_leader = members.withColumn("block", F.explode(F.expr(
-        "if(item = leader, sequence(0, blocks - 1), array(block))")))
-    first = with_leader.groupBy("leader", "block").applyInArrow(
-        lambda table: _compare(table, percent), "a long, b long, leader long, tied boolean").checkpoint()
+        "if(item = leader, sequence(0, blocks - 1), array(block))"))).withColumn("asks", F.lit(None).cast("boolean"))
+    first = compare(with_leader, "block").checkpoint()
     tied = first.where("tied").select("leader", F.col("a").alias("item")).distinct()
 
     # Then the other sets of a large group against each of its further blocks.
     large = members.where("blocks > 1")
     loose = large.where("item != leader").join(tied, ["leader", "item"], "left_anti")
     queries = (loose.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).where("other != block")
-               .select("leader", "item", "tokens", "other", F.col("block").alias("query_block"),
-                       F.lit(True).alias("asks")))
+               .select("leader", "doc", "other", F.col("block").alias("query_block"), F.lit(True).alias("asks")))
     asking = loose.select("leader", F.col("block").alias("query_block")).distinct()
     residents = (large.join(asking, "leader").where("block != query_block")
-                 .select("leader", "item", "tokens", F.col("block").alias("other"), "query_block",
-                         F.lit(False).alias("asks")))
-    second = queries.unionByName(residents).groupBy("leader", "other", "query_block").applyInArrow(
-        lambda table: _compare(table, percent), "a long, b long, leader long, tied boolean")
+                 .select("leader", "doc", F.col("block").alias("other"), "query_block", F.lit(False).alias("asks")))
+    second = compare(queries.unionByName(residents), "other", "query_block")
     return first.select("a", "b").unionByName(second.select("a", "b"))
 
 
+def _likely(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``texts`` without most rows whose doc is not wanted, so that a join moves fewer texts.
+
+    The wanted ids are marked in a bit table of fixed size, SLOTS bits, which every task gets.
+    """
+    slot = F.pmod(F.xxhash64("doc"), F.lit(SLOTS))
+    marks = (wanted.select(F.expr(f"pmod(xxhash64(doc), {SLOTS})").alias("slot"))
+             .select(F.floor(F.col("slot") / 64).alias("row"), F.expr("shiftleft(1L, int(slot % 64))").alias("bits"))
+             .groupBy("row").agg(F.bit_or("bits").alias("bits")))
+    return (texts.withColumn("slot", slot).withColumn("row", F.floor(F.col("slot") / 64))
+            .join(F.broadcast(marks), "row").where("shiftright(bits, int(slot % 64)) & 1 = 1").select("doc", "text"))
+
+
 def _token_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text's tokens, their offsets, and a hash of each set."""
     found = cut_words(texts, NOT_SPACE)
@@ -121,12 +132,6 @@ def _key_rows(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> It
                 [pa.array(keys.view(np.int64)), pa.array(ids[owners].view(np.int64))], ["key", "item"])
 
 
-def _token_rows(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    for tokens, offsets, ids in _new_sets(batches, words):
-        yield pa.RecordBatch.from_arrays([pa.array(ids.view(np.int64)), lists(tokens.view(np.int64), offsets)],
-                                         ["item", "tokens"])
-
-
 def size_levels(percent: int, top: int = 1 << 40) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Ranges of set sizes: where each begins, into how many parts its sets are dealt, how many of them are spare."""
     begins, parts, spares = [1], [], []
@@ -180,19 +185,17 @@ def part_keys(tokens: np.ndarray, offsets: np.ndarray, percent: int) -> Iterator
             owners = owners[again]
 
 
-def _compare(table: pa.Table, percent: int) -> pa.Table:
+def _compare(table: pa.Table, words: int, percent: int) -> pa.Table:
     """Links within one task: each set with the smallest one it hangs together with here.
 
-    With a column ``asks``, only sets that ask are compared, with those that
+    If ``asks`` is not null, only texts that ask are compared, with those that
     don't.  ``tied`` tells whether the set hangs together with the leader.
     """
-    ids = table.column("item").to_numpy()
-    column = table.column("tokens").combine_chunks()
-    column = column.chunk(0) if isinstance(column, pa.ChunkedArray) else column
-    tokens = column.flatten().to_numpy(zero_copy_only=False)
-    offsets = np.concatenate([[0], np.cumsum(column.value_lengths().to_numpy(zero_copy_only=False))])
-    sizes = np.diff(offsets)
-    asks = table.column("asks").to_numpy() if "asks" in table.column_names else None
+    texts = table.column("text").combine_chunks()
+    texts = texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts
+    tokens, offsets, ids = _token_sets(texts, words)
+    ids, sizes = ids.view(np.int64), np.diff(offsets)
+    asks = None if table.column("asks").null_count else table.column("asks").to_numpy()
     lives = np.ones(len(ids), bool) if asks is None else ~asks
     owner = np.repeat(np.arange(len(ids)), sizes)
     held = lives[owner]
