@@ -11,12 +11,18 @@ more than d parts leaves a part on which both agree, so the sets share that
 part's hash as a key.  Parts that are empty in both could be the only such
 ones; enough spare parts make up for them, and a set with more empty parts
 than that is dealt again by other hashes, at last with its empty parts as keys.
+
+In larger sets, parts of very few tokens don't serve as keys, since texts that
+merely have a common passage would share them.  So many parts remain that a
+pair just as similar as wanted has none in common with a chance below MISSED.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +36,7 @@ from postlens.llm.words import NOT_SPACE, cut_words, distinct, mix, shingles
 
 ROUNDS = 6
 SLOTS = 1 << 22
+MISSED = 1e-9
 
 
 def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80,
@@ -132,17 +139,40 @@ def _key_rows(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> It
                 [pa.array(keys.view(np.int64)), pa.array(ids[owners].view(np.int64))], ["key", "item"])
 
 
-def size_levels(percent: int, top: int = 1 << 40) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ranges of set sizes: where each begins, into how many parts its sets are dealt, how many of them are spare."""
-    begins, parts, spares = [1], [], []
+class Level(NamedTuple):
+    """For each range of set sizes: its parts, how many of them are spare, and the least tokens of a part with a key."""
+
+    begins: np.ndarray
+    parts: np.ndarray
+    spares: np.ndarray
+    least: np.ndarray
+
+
+@cache
+def size_levels(percent: int, top: int = 1 << 40) -> Level:
+    begins, parts, spares, least = [1], [], [], []
     while begins[-1] < top:
         low = begins[-1]
         begins.append(max(low + 1, low * 3 // 2))
         differ = 2 * (begins[-1] - 1) * (100 - percent) // (100 + percent)
-        empty = (differ + 1) * math.exp(-low * percent / 100 / (differ + 1))
-        spares.append(math.ceil(1.2 * empty + 3 * math.sqrt(empty)) if differ else 0)
+        fewest = low * percent / 100
+        least.append(_least_tokens(differ + 1, differ, fewest * percent / 100))
+        empty = (differ + 1) * math.exp(-fewest / (differ + 1)) if least[-1] == 1 and differ else 0
+        spares.append(math.ceil(1.2 * empty + 3 * math.sqrt(empty)))
         parts.append(differ + 1 + spares[-1])
-    return np.array(begins), np.array(parts, np.uint64), np.array(spares)
+    return Level(np.array(begins), np.array(parts, np.uint64), np.array(spares), np.array(least))
+
+
+def _least_tokens(parts: int, differ: int, shared: float) -> int:
+    """How many tokens a part with a key may be asked to have, for parts that share ``shared`` tokens at random."""
+    smaller, term, least = 0.0, math.exp(-shared / parts), 1
+    for tokens in range(1, 6):
+        smaller += term
+        term *= shared / parts / tokens
+        agree = (1 - 1 / parts) ** differ * (1 - smaller)
+        if parts * math.log1p(-min(agree, 1 - 1e-12)) < math.log(MISSED):
+            least = tokens
+    return least
 
 
 def part_keys(tokens: np.ndarray, offsets: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -151,7 +181,7 @@ def part_keys(tokens: np.ndarray, offsets: np.ndarray, percent: int) -> Iterator
     A set has the keys of its own size range, and of those that hold larger
     sets it can be similar to.
     """
-    begins, parts, spares = size_levels(percent)
+    begins, parts, spares, least = size_levels(percent)
     sizes = np.diff(offsets)
     own = np.searchsorted(begins, sizes, side="right") - 1
     far = np.searchsorted(begins, sizes * 100 // percent, side="right") - 1
@@ -175,9 +205,10 @@ def part_keys(tokens: np.ndarray, offsets: np.ndarray, percent: int) -> Iterator
             cut[1:] = (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])
             at = np.flatnonzero(cut)
             salt = mix((level * ROUNDS + turn + 1).astype(np.uint64))
-            yield mix(np.add.reduceat(mix(values), at) + salt[owner[at]]), owners[owner[at]]
+            full = np.diff(np.append(at, len(values))) >= least[level][owner[at]]
+            yield mix(np.add.reduceat(mix(values), at) + salt[owner[at]])[full], owners[owner[at]][full]
             filled = np.bincount(owner[at], minlength=len(owners))
-            again = parts[level].astype(np.int64) - filled > spares[level]
+            again = (parts[level].astype(np.int64) - filled > spares[level]) & (least[level] == 1)
             if turn == ROUNDS - 1:
                 for i in np.flatnonzero(again).tolist():
                     empty = np.setdiff1d(np.arange(int(parts[level[i]]), dtype=np.uint64), part[at][owner[at] == i])

@@ -19,7 +19,7 @@ from postlens.llm.rows import append_columns, lists
 from postlens.llm.samples import labelled_sample
 from postlens.llm.words import ALPHANUMERIC, HashIndex, cut_words, distinct
 
-SAMPLE = 24_000
+SAMPLE = 10_000
 LEAST_TEXTS = 4
 LEAST_Z = 3.0
 #: From this chance on a text counts as toxic.  Weights are held small, so few insults give a low chance; clean texts stay below.

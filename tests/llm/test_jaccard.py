@@ -65,8 +65,8 @@ def test_same_components_as_comparing_all_pairs(spark, monkeypatch, seed, words,
 @pytest.mark.parametrize("percent", [80, 90])
 def test_sets_as_similar_as_wanted_always_share_a_key(percent):
     rng = np.random.default_rng(5)
-    for _ in range(400):
-        size = int(rng.integers(1, 120))
+    for _ in range(2000):
+        size = int(rng.choice([rng.integers(1, 120), rng.integers(100, 900)]))
         union = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
         differ = (100 - percent) * len(union) // 100
         cut = int(rng.integers(0, differ + 1))
