@@ -2,7 +2,7 @@
 
 ``top_k`` is for results bounded by a parameter: Spark plans
 ``orderBy().limit(k)`` as a per-partition top-k merged on one task
-(``TakeOrderedAndProject``), so at most k rows ever meet in one place.
+(``TakeOrderedAndProject``), which reads at most k rows of each partition.
 
 ``number_rows`` numbers a result of any size without moving it to one task:
 a range-partitioned sort, a per-partition row counter taken from
@@ -20,22 +20,14 @@ from pyspark.sql import functions as F
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the record number in its low 33 bits
 
 
-# Above this many rows a top-k is numbered by a distributed sort instead of
-# being gathered on one task.
-SINGLE_TASK_TOP_K = 100_000
-
-
 def top_k(df: DataFrame, order: Sequence[Column], k: int, name: str = "rank") -> DataFrame:
     """The first k rows of ``df`` in ``order`` with ``name`` = 1..k.
 
     ``order`` must be a total order on the rows so the cut is deterministic.
-    Up to ``SINGLE_TASK_TOP_K`` rows, each task keeps its own k best and one
-    task merges them; a larger k is cut from a distributed numbering.
+    Each task keeps its own k best rows and one task merges them.
     """
     if k < 0:
         raise ValueError(f"k must be non-negative, got {k}")
-    if k > SINGLE_TASK_TOP_K:
-        return number_rows(df, order, name).where(F.col(name) <= k)
     limited = df.orderBy(*order).limit(k)
     return limited.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
 

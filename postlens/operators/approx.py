@@ -9,11 +9,16 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.operators.hashtags import explode_hashtags, hashtag_authors
 
+#: Most items that approx_top_k tracks.
+LARGEST_SKETCH = 1_000_000
+
 
 def approx_hashtag_reach(posts: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """(hashtag, reach): estimated distinct screen names per tag.
@@ -28,26 +33,24 @@ def approx_hashtag_reach(posts: DataFrame, lg_config_k: int = 14) -> DataFrame:
             .agg(F.hll_sketch_estimate(sketch).cast("double").alias("reach")))
 
 
-def approx_top_hashtags(posts: DataFrame, share: float = 0.001, candidates: int = 4000,
-                        tracked: int = 32768) -> DataFrame:
+def approx_top_hashtags(posts: DataFrame, share: float = 0.001) -> DataFrame:
     """(hashtag, times): every tag holding at least ``share`` of all tag
     occurrences, with its count.
 
-    Pass one merges per-task frequent-items sketches of ``tracked`` slots (a
-    count error of at most about 3.5/tracked of all occurrences) and keeps the
-    ``candidates`` best estimates, counting all occurrences on the way; with
-    the defaults that set holds every tag above half the threshold.  Pass two
-    counts those candidates exactly through a broadcast join with a frame
-    bounded by ``candidates`` rows, and applies the threshold to the exact
-    counts.
+    Pass one merges per-task frequent-items sketches and keeps the best
+    estimates, counting all occurrences on the way.  The sketch has 32 / share
+    slots, which keeps its error under a quarter of the threshold, and so few
+    tags reach half the threshold that 4 / share candidates hold them all.
+    Pass two counts the candidates exactly and applies the threshold to the
+    exact counts.  A share too small for Spark's largest sketch is an error.
     """
-    if not 0 < share <= 1:
-        raise ValueError(f"share must lie in (0, 1], got {share}")
+    if not 32 / LARGEST_SKETCH <= share <= 1:
+        raise ValueError(f"share must lie in [{32 / LARGEST_SKETCH}, 1], got {share}")
+    candidates, tracked = math.ceil(4 / share), math.ceil(32 / share)
     tags = explode_hashtags(posts).select("hashtag")
-    sketch = tags.agg(F.expr(f"approx_top_k(hashtag, {int(candidates)}, {int(tracked)})").alias("top"),
+    sketch = tags.agg(F.expr(f"approx_top_k(hashtag, {candidates}, {tracked})").alias("top"),
                       F.count(F.lit(1)).alias("total"))
     heavy = sketch.select(F.explode("top").alias("e"), "total").select(F.col("e.item").alias("hashtag"), "total")
-    counts = (tags.join(F.broadcast(heavy), "hashtag")
-              .groupBy("hashtag", "total").agg(F.count(F.lit(1)).alias("times")))
+    counts = tags.join(heavy, "hashtag").groupBy("hashtag", "total").agg(F.count(F.lit(1)).alias("times"))
     return (counts.where(F.col("times") >= F.col("total") * F.lit(share))
             .select("hashtag", F.col("times").cast("double").alias("times")))

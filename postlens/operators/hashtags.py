@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.columns import first_null_cut
-from postlens.functions.ordering import rank_in_groups, rank_within, top_k
+from postlens.functions.ordering import rank_within, top_k
 
 def by_count() -> list:
     """Most occurrences first, ties by hashtag ascending (code point order)."""
@@ -95,10 +95,8 @@ def top_hashtags_by_day(posts: DataFrame, k: int = 1000) -> DataFrame:
 
     Posts of files without a day form one group with a null day.  Spark
     limits each day's candidates to k before the shuffle on day
-    (WindowGroupLimit), so a day's final ranking sees at most k rows per task.
-    Spark does that only up to ``spark.sql.optimizer.windowGroupLimitThreshold``;
-    a larger k ranks with a distributed sort instead, so no day's counts are
-    gathered on one task.
+    (WindowGroupLimit), up to the k that Spark's setting for it allows, so a
+    day's final ranking sees at most k rows per task.
     """
     counts = explode_hashtags(posts).groupBy("day", "hashtag").agg(F.count(F.lit(1)).alias("times"))
     return rank_days(counts, k)
@@ -106,12 +104,7 @@ def top_hashtags_by_day(posts: DataFrame, k: int = 1000) -> DataFrame:
 
 def rank_days(counts: DataFrame, k: int) -> DataFrame:
     """(day, rank, hashtag, times): the first k of each day of (day, hashtag, times)."""
-    limit = int(counts.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
-    if k <= limit:
-        ranked = rank_within(counts, ["day"], by_count(), "rank", k)
-    else:
-        ranked = rank_in_groups(counts, ["day"], by_count(), "rank").where(F.col("rank") <= k)
-    return ranked.select("day", "rank", "hashtag", "times")
+    return rank_within(counts, ["day"], by_count(), "rank", k).select("day", "rank", "hashtag", "times")
 
 
 def rank_slice(ranked: DataFrame, start: int = 1, end: int = 10, day: dt.date | None = None) -> DataFrame:

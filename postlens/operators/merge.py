@@ -31,14 +31,15 @@ def merge_tag_lists(frames: Sequence[DataFrame], distinct: bool = False) -> Data
 
 
 def upsert_result(existing: DataFrame, updates: DataFrame, key: str) -> DataFrame:
-    """Keyed upsert: a key in ``updates`` takes its new values; other keys, and
-    columns only ``existing`` has, keep their stored values."""
+    """Keyed upsert: a key in ``updates`` takes its new values; other keys,
+    columns only ``existing`` has, and values that are null in ``updates``
+    keep what is stored."""
     shared = [c for c in updates.columns if c != key and c in existing.columns]
     only_old = [c for c in existing.columns if c != key and c not in updates.columns]
     only_new = [c for c in updates.columns if c != key and c not in existing.columns]
     old = existing.select(key, *[F.col(c).alias(f"_old_{c}") for c in shared + only_old])
-    new = updates.select(key, F.lit(True).alias("_updated"), *[F.col(c).alias(f"_new_{c}") for c in shared + only_new])
+    new = updates.select(key, *[F.col(c).alias(f"_new_{c}") for c in shared + only_new])
     joined = old.join(new, key, "full")
-    picked = [F.when(F.col("_updated"), F.col(f"_new_{c}")).otherwise(F.col(f"_old_{c}")).alias(c) for c in shared]
+    picked = [F.coalesce(f"_new_{c}", f"_old_{c}").alias(c) for c in shared]
     return joined.select(key, *picked, *[F.col(f"_old_{c}").alias(c) for c in only_old],
                          *[F.col(f"_new_{c}").alias(c) for c in only_new])

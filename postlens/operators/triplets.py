@@ -56,14 +56,13 @@ def top_triplet_pairs(posts: DataFrame, k: int = 1000) -> tuple[DataFrame, DataF
     (triplet, screen_name, times) pairs.
 
     Totals are aggregated per triplet only, which is far smaller than per
-    (triplet, author).  The k winners, a frame bounded by k rows, are then
-    broadcast into a semi-join that drops every other triplet's rows before
-    the per-author shuffle, so author counts are built for the top alone.
+    (triplet, author).  A semi-join with the k winners then drops every other
+    triplet's rows, so author counts are built for the top alone.
     """
     rows = explode_triplets(posts)
     totals = rows.groupBy("triplet").agg(F.count(F.lit(1)).alias("times"))
     top = top_k(totals, by_count(), k).select("rank", "triplet", "times")
-    kept = rows.join(F.broadcast(top.select("triplet")), "triplet", "left_semi")
+    kept = rows.join(top.select("triplet"), "triplet", "left_semi")
     top_pairs = kept.groupBy("triplet", "screen_name").agg(F.count(F.lit(1)).alias("times"))
     return top, top_pairs
 
@@ -71,7 +70,11 @@ def top_triplet_pairs(posts: DataFrame, k: int = 1000) -> tuple[DataFrame, DataF
 def top_triplets(posts: DataFrame, k: int = 1000) -> DataFrame:
     """(rank, triplet, times, users): the k most frequent triplets, each with
     its author -> occurrences map (values sum to times)."""
-    top, top_pairs = top_triplet_pairs(posts, k)
+    return with_author_maps(*top_triplet_pairs(posts, k))
+
+
+def with_author_maps(top: DataFrame, top_pairs: DataFrame) -> DataFrame:
+    """The ranked triplets of ``top_triplet_pairs`` with their pairs gathered into a map each."""
     maps = top_pairs.groupBy("triplet").agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("screen_name", "times")))).alias("users"))
     return top.join(maps, "triplet").select("rank", "triplet", "times", "users")
@@ -98,13 +101,13 @@ def influencers(pairs: DataFrame) -> DataFrame:
     return number_bounded(best, order, "position").select("position", "screen_name", "triplet", "times")
 
 
-def triplet_contributors(top: DataFrame) -> DataFrame:
-    """(triplet, rank, screen_name, times): each top triplet's authors by count.
+def triplet_contributors(pairs: DataFrame) -> DataFrame:
+    """(triplet, rank, screen_name, times): each triplet's authors by count,
+    from (triplet, screen_name, times) pairs.
 
     A popular triplet can have very many authors, so the ranking within a
     triplet is computed with a distributed sort rather than a window that
     would sort one triplet's authors on a single task.
     """
-    entries = top.select("triplet", F.explode("users").alias("screen_name", "times"))
     order = [F.col("times").desc(), F.col("screen_name").asc()]
-    return rank_in_groups(entries, ["triplet"], order, "rank").select("triplet", "rank", "screen_name", "times")
+    return rank_in_groups(pairs, ["triplet"], order, "rank").select("triplet", "rank", "screen_name", "times")

@@ -37,9 +37,19 @@ def post_tag_sets(posts: DataFrame) -> DataFrame:
 def daily_user_counts(posts: DataFrame) -> DataFrame:
     """(day, user_id, handle, times): posts per id and day with the latest handle.
 
-    ``count`` and ``max_by`` both aggregate partially before the shuffle, so a
-    prolific account costs one row per task, not one per post.
+    Posts are first counted per name and file, with numbers as the only
+    values, so that they combine without a sort; the latest name is then
+    picked from those few rows.
     """
+    named = (post_authors(posts).groupBy("day", "user_id", "screen_name", "seq_file")
+             .agg(F.count(F.lit(1)).alias("times"), F.max("seq_line").alias("seq_line")))
+    return (named.groupBy("day", "user_id")
+            .agg(F.sum("times").alias("times"), F.max_by("screen_name", latest()).alias("_name"))
+            .select("day", "user_id", F.concat(F.lit("@"), "_name").alias("handle"), "times"))
+
+
+def running_user_counts(posts: DataFrame) -> DataFrame:
+    """As ``daily_user_counts``, in the single aggregation that an update-mode stream allows."""
     return (post_authors(posts)
             .groupBy("day", "user_id")
             .agg(F.count(F.lit(1)).alias("times"), F.max_by("screen_name", latest()).alias("_name"))

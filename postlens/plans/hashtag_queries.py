@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postlens.operators import approx, hashtags, search
 from postlens.plans.archive_queries import posts
 from postlens.plans.duckdb_sql import TAGS, base
+from postlens.sources import archive
 
 _TAGS = f"WITH {base()}, {TAGS}"
 
@@ -107,7 +108,8 @@ RANK_SLICE_DAY = dt.date(2020, 3, 3)
 
 def rank_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranks 5..9 of the 3 March 2020 ranking."""
-    ranked = hashtags.top_hashtags_by_day(posts(spark, tables_dir), k=1000)
+    tweets = archive.read_table(spark, tables_dir, "tweets")
+    ranked = hashtags.top_hashtags_by_day(archive.read_day_range(tweets, RANK_SLICE_DAY, RANK_SLICE_DAY), k=1000)
     return hashtags.rank_slice(ranked, 5, 9, RANK_SLICE_DAY)
 
 

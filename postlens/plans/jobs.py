@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -165,22 +166,28 @@ def write_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------- hashtag profiles
 
-PROFILE_COLUMNS = {"hashtags:times": "times", "hashtags:users": "users"}
+def upsert_profiles(updates: DataFrame, result_cells: DataFrame, path: str) -> DataFrame:
+    """Upserts text columns into the profile store at ``path`` and returns the stored table.
 
-
-def stored_profiles(result_cells: DataFrame) -> DataFrame:
-    """(hashtag, times, users) of the exported profile store; users stays JSON
-    text, as the store keeps it."""
-    wide = cells.from_cells(result_cells, "hashtag_profiles", PROFILE_COLUMNS)
-    return wide.select(F.col("row_key").alias("hashtag"), trimmed_count(F.col("times")).alias("times"), "users")
+    A store that does not exist yet starts from the exported cells.  All its
+    columns, known or not, are kept as the text they hold.
+    """
+    try:
+        spark = result_cells.sparkSession
+        stored = tables.read_current(spark, path, spark.read.parquet(path).drop("run").schema)
+    except AnalysisException:
+        names = [row[0] for row in result_cells.where("table_name = 'hashtag_profiles'")
+                 .select("column_name").distinct().orderBy("column_name").collect()]
+        columns = {name: name.partition(":")[2] for name in [*names, "hashtags:times", "hashtags:users"]}
+        stored = cells.from_cells(result_cells, "hashtag_profiles", columns).withColumnRenamed("row_key", "hashtag")
+    return tables.write_table(merge.upsert_result(stored, updates, "hashtag"), path, sort_by=["hashtag"])
 
 
 def store_hashtag_counts(posts: DataFrame, result_cells: DataFrame, path: str) -> DataFrame:
-    """Upserts tag counts into the profile store, keeping other tags and the
-    users column; returns the new counts."""
+    """Upserts tag counts into the profile store, keeping other tags and
+    columns; returns the new counts."""
     counts = hashtags.hashtag_counts(posts)
-    merged = merge.upsert_result(stored_profiles(result_cells), counts, "hashtag")
-    tables.write_table(merged, path, sort_by=["hashtag"])
+    upsert_profiles(counts.select("hashtag", F.col("times").cast("string").alias("times")), result_cells, path)
     return counts
 
 
@@ -192,11 +199,9 @@ def hashtag_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def store_hashtag_users(posts: DataFrame, result_cells: DataFrame, path: str) -> DataFrame:
     """Upserts each tag's authors, as JSON array text, into the profile store,
-    keeping other tags and the times column; returns (hashtag, users)."""
+    keeping other tags and columns; returns (hashtag, users)."""
     authors = hashtags.hashtag_users(posts)
-    updates = authors.select("hashtag", F.to_json("users").alias("users"))
-    merged = merge.upsert_result(stored_profiles(result_cells), updates, "hashtag")
-    tables.write_table(merged, path, sort_by=["hashtag"])
+    upsert_profiles(authors.select("hashtag", F.to_json("users").alias("users")), result_cells, path)
     return authors
 
 
@@ -240,14 +245,14 @@ def country_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- triplets
 
 def store_triplets(posts: DataFrame, path: str, k: int = 1000, k_pairs: int = 1000) -> tuple[DataFrame, DataFrame]:
-    """Stores the top k triplets and, derived from the stored table, one
-    influencer row per author of the top k_pairs (triplet, author) pairs.
+    """Stores the top k triplets and one influencer row per author of the top
+    k_pairs of their (triplet, author) pairs.
 
-    The triplet expansion runs once: the influencer table reads the author
-    maps back from the stored triplets.
+    The pairs are checkpointed, so the triplet expansion for them runs once.
     """
-    top = tables.write_table(triplets.top_triplets(posts, k), f"{path}/triplets", sort_by=["triplet"])
-    pairs = top.select("triplet", F.explode("users").alias("screen_name", "times"))
+    ranking, pairs = triplets.top_triplet_pairs(posts, k)
+    pairs = pairs.checkpoint()
+    top = tables.write_table(triplets.with_author_maps(ranking, pairs), f"{path}/triplets", sort_by=["triplet"])
     order = [F.col("times").desc(), F.col("triplet").asc(), F.col("screen_name").asc()]
     ranked = top_k(pairs, order, k_pairs).select("rank", "triplet", "screen_name", "times")
     stored_influencers = tables.write_table(triplets.influencers(ranked), f"{path}/influencers",

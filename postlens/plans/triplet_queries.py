@@ -81,7 +81,8 @@ def influencers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def triplet_contributors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each top triplet's authors by count."""
-    return triplets.triplet_contributors(triplets.top_triplets(posts(spark, tables_dir), TOP_TRIPLETS_K))
+    _, pairs = triplets.top_triplet_pairs(posts(spark, tables_dir), TOP_TRIPLETS_K)
+    return triplets.triplet_contributors(pairs)
 
 
 def search_triplets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from postlens.functions.columns import trimmed_count
 
+_END = "end of the stored array"
+
 
 def latest_cells(cells: DataFrame) -> DataFrame:
     """(table_name, row_key, column_name, value): the latest version of each cell.
@@ -71,15 +73,18 @@ def stored_counts(cells: DataFrame, table: str, column: str, key: str) -> DataFr
             .where(F.col("times").isNotNull()))
 
 
-# A JSON array whose elements are all strings.
-_JSON_STRING = r'"(?:[^"\\]|\\.)*"'
-STRING_ARRAY = rf"^\s*\[\s*(?:{_JSON_STRING}\s*(?:,\s*{_JSON_STRING}\s*)*)?\]\s*$"
-
-
 def string_array(text: Column | str) -> Column:
-    """A stored JSON array of strings as array<string>; null for any other text."""
+    """A stored JSON array of strings as array<string>, of any length; null for
+    any other text, for one with a null element and for one with text after
+    the array."""
     col = F.col(text) if isinstance(text, str) else text
-    return F.when(col.rlike(STRING_ARRAY), F.from_json(col, "array<string>"))
+    # The parser ignores text after a value, so the array is read with a known element behind it.
+    both = F.try_parse_json(F.concat(F.lit("["), col, F.lit(f', "{_END}"]')))
+    values = F.try_variant_get(both, "$[0]", "variant")
+    strings = F.try_variant_get(both, "$[0]", "array<string>")
+    whole = F.try_variant_get(both, "$[1]", "string") == _END
+    return F.when(whole & F.schema_of_variant(values).isin("ARRAY<STRING>", "ARRAY<VOID>")
+                  & ~F.exists(strings, lambda s: s.isNull()), strings)
 
 
 def stored_profiles(cells: DataFrame, table: str = "hashtag_profiles") -> DataFrame:

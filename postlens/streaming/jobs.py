@@ -86,7 +86,7 @@ def user_counts_stream(spark: SparkSession, source: str, checkpoint: str, out: s
     batch relabels its group.
     """
     tweets = stream_table(spark, source, TWEETS_SCHEMA, files_per_batch)
-    daily = users.daily_user_counts(archive.read_posts(tweets))
+    daily = users.running_user_counts(archive.read_posts(tweets))
     schema = "day date, user_id bigint, handle string, times bigint"
     _run(daily, checkpoint, _store_changes(out, schema, ["day", "user_id"], compact_every))
     groups = read_latest(spark, out, schema, ["day", "user_id"])
@@ -129,12 +129,13 @@ def ingest_stream(spark: SparkSession, source: str, checkpoint: str, out: str,
     value), decoded and appended to a post table partitioned by day.
 
     The file sink commits each batch's files in its own log, so every line
-    lands exactly once across stops and restarts.
+    lands exactly once across stops and restarts.  All batches are one
+    version of the table, which ``archive.read_ingested_posts`` reads.
     """
     lines = stream_table(spark, source, LINES_SCHEMA, files_per_batch)
-    query = (archive.decode_lines(lines).writeStream.format("parquet")
+    query = (archive.decode_lines(lines).withColumn("run", F.lit(1).cast("bigint")).writeStream.format("parquet")
              .option("checkpointLocation", checkpoint)
-             .partitionBy("day")
+             .partitionBy("day", "run")
              .trigger(availableNow=True)
              .start(out))
     query.awaitTermination()

@@ -33,6 +33,13 @@ def test_heavy_hitters_with_a_small_sketch_still_find_a_dominant_tag(spark):
     rows = [(None, "f", i, 1, "u", "en", None, ["hot", f"tail{i}"]) for i in range(3000)]
     frame = spark.createDataFrame(rows, "day date, seq_file string, seq_line bigint, user_id bigint, "
                                         "screen_name string, lang string, country string, hashtags array<string>")
-    got = approx.approx_top_hashtags(frame, share=0.1, candidates=10, tracked=64)
+    got = approx.approx_top_hashtags(frame, share=0.1)
     assert [(r.hashtag, r.times) for r in got.collect()] == [("hot", 3000.0)]
     assert frame.where(F.size("hashtags") == 2).count() == 3000
+
+
+def test_every_tag_at_a_small_threshold_returns(spark):
+    # Made-up posts: 10,000 tags, each used once.
+    tags = spark.range(10_000).selectExpr("date'2020-03-01' day", "'f' seq_file", "id seq_line", "1L user_id", "'u' screen_name",
+                                          "'en' lang", "'x' country", "array(concat('tag', id)) hashtags")
+    assert approx.approx_top_hashtags(tags, share=0.0001).count() == 10_000

@@ -248,15 +248,10 @@ def test_daily_ranking_beyond_the_group_limit_threshold(spark, data_dir):
     assert distributed == windowed
 
 
-def test_large_top_k_equals_the_single_task_cut(spark):
+def test_top_k_numbers_rows_in_order(spark):
     from postlens.functions import ordering
     df = spark.range(0, 3000, numPartitions=5).select((F.col("id") * 7 % 1000).alias("v"), F.col("id"))
-    order = [F.col("v").desc(), F.col("id").asc()]
-    small = sorted(ordering.top_k(df, order, 1200).collect())
-    before = ordering.SINGLE_TASK_TOP_K
-    ordering.SINGLE_TASK_TOP_K = 100
-    try:
-        large = sorted(ordering.top_k(df, order, 1200).collect())
-    finally:
-        ordering.SINGLE_TASK_TOP_K = before
-    assert large == small and len(small) == 1200
+    want = sorted(((i * 7 % 1000, i) for i in range(3000)), key=lambda r: (-r[0], r[1]))
+    for k in (0, 1, 1200, 5000):
+        got = sorted(ordering.top_k(df, [F.col("v").desc(), F.col("id").asc()], k).collect(), key=lambda r: r["rank"])
+        assert [tuple(r) for r in got] == [(*row, i + 1) for i, row in enumerate(want[:k])]
