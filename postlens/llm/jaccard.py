@@ -75,22 +75,26 @@ def _links(texts: DataFrame, sets: DataFrame, words: int, percent: int) -> DataF
 
     # First each block by itself, with its group's leader: a set that the leader reaches needs no other block.
     with_leader = members.withColumn("block", F.explode(F.expr(
-        "if(item = leader, sequence(0, blocks - 1), array(block))"))).withColumn("asks", F.lit(None).cast("boolean"))
+        "if(item = leader, sequence(0, blocks - 1), array(block))")))
     first = compare(with_leader, "block").checkpoint()
     tied = first.where("tied").select("leader", F.col("a").alias("item")).distinct()
 
-    # Then the other sets of a large group against each of its further blocks.
+    # Then each two blocks of a large group of which one has a set that the leader doesn't reach.
     large = members.where("blocks > 1")
-    loose = large.where("item != leader").join(tied, ["leader", "item"], "left_anti")
-    queries = (loose.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).where("other != block")
-               .select("leader", "doc", "other", F.col("block").alias("query_block"), F.lit(True).alias("asks")))
-    asking = loose.select("leader", F.col("block").alias("query_block")).distinct()
-    residents = (large.join(asking, "leader").where("block != query_block")
-                 .select("leader", "doc", F.col("block").alias("other"), "query_block", F.lit(False).alias("asks")))
-    second = compare(queries.unionByName(residents), "other", "query_block")
+    loose = (large.where("item != leader").join(tied, ["leader", "item"], "left_anti")
+             .select("leader", "block", "blocks").distinct())
+    wanted = _block_pairs(loose).select("leader", "low", "high").distinct()
+    second = compare(_block_pairs(large.join(loose.select("leader").distinct(), "leader", "left_semi"))
+                     .join(wanted, ["leader", "low", "high"], "left_semi"), "low", "high")
     return first.select("a", "b").unionByName(second.select("a", "b"))
 
 
+def _block_pairs(rows: DataFrame) -> DataFrame:
+    """Each row once for every other block of its group, with the two blocks' numbers as ``low`` and ``high``."""
+    return (rows.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).where("other != block")
+            .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
+
+
 def _likely(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """``texts`` without most rows whose doc is not wanted, so that a join moves fewer texts.
 
@@ -219,19 +223,15 @@ def part_keys(tokens: np.ndarray, offsets: np.ndarray, percent: int) -> Iterator
 def _compare(table: pa.Table, words: int, percent: int) -> pa.Table:
     """Links within one task: each set with the smallest one it hangs together with here.
 
-    If ``asks`` is not null, only texts that ask are compared, with those that
-    don't.  ``tied`` tells whether the set hangs together with the leader.
+    ``tied`` tells whether the set hangs together with the leader.
     """
     texts = table.column("text").combine_chunks()
     texts = texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts
     tokens, offsets, ids = _token_sets(texts, words)
     ids, sizes = ids.view(np.int64), np.diff(offsets)
-    asks = None if table.column("asks").null_count else table.column("asks").to_numpy()
-    lives = np.ones(len(ids), bool) if asks is None else ~asks
     owner = np.repeat(np.arange(len(ids)), sizes)
-    held = lives[owner]
-    order = np.argsort(tokens[held], kind="stable")
-    postings, sorted_tokens = owner[held][order], tokens[held][order]
+    order = np.argsort(tokens, kind="stable")
+    postings, sorted_tokens = owner[order], tokens[order]
     parent = list(range(len(ids)))
 
     def root(i: int) -> int:
@@ -239,7 +239,7 @@ def _compare(table: pa.Table, words: int, percent: int) -> pa.Table:
             parent[i] = i = parent[parent[i]]
         return i
 
-    for q in range(len(ids)) if asks is None else np.flatnonzero(asks).tolist():
+    for q in range(len(ids)):
         own = tokens[offsets[q]:offsets[q + 1]]
         low, high = np.searchsorted(sorted_tokens, own, "left"), np.searchsorted(sorted_tokens, own, "right")
         if 100 * np.count_nonzero(high > low) < percent * len(own):
