@@ -26,3 +26,40 @@ def with_blocks(members: DataFrame) -> DataFrame:
     """Adds ``blocks``, how many blocks the group has, and ``block``, the item's own."""
     sizes = members.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     return members.join(sizes, "leader").withColumn("block", F.expr("pmod(xxhash64(item), blocks)").cast("int"))
+
+
+def with_homes(members: DataFrame) -> DataFrame:
+    """Adds ``home``, the smallest leader among the groups that hold the item."""
+    return members.withColumn("home", F.min("leader").over(Window.partitionBy("item")))
+
+
+def home_blocks(members: DataFrame) -> DataFrame:
+    """Each item once, in a ``block`` of its home group; the group's leader is in every block."""
+    near = members.where("leader = home or leader = item")
+    sizes = near.groupBy("leader").agg(F.count("*").alias("n")).where("n > 1")
+    return near.join(sizes, "leader").withColumn("blocks", F.expr(f"int(ceil(n / {BLOCK}))")).withColumn(
+        "block", F.explode(F.expr("if(item = leader, sequence(0, blocks - 1), array(int(pmod(xxhash64(item), blocks))))")))
+
+
+def open_blocks(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Items of the groups that ``found`` doesn't hold together yet, for every two blocks that may have new links.
+
+    ``found`` has a ``component`` for each ``node``.  Items that hang together
+    with their leader have blocks of their own, which needn't meet each other.
+    ``low`` and ``high`` are the numbers of the two blocks.
+    """
+    rooted = members.join(found, F.col("item") == F.col("node"), "left").select(
+        *members.columns, F.coalesce("component", "item").alias("root"))
+    leaders = rooted.where("leader = item").select("leader", F.col("root").alias("leader_root"))
+    parted = rooted.join(leaders, "leader").withColumn("loose", F.expr("root != leader_root"))
+    sizes = (parted.groupBy("leader")
+             .agg(F.expr(f"int(ceil(count_if(not loose) / {BLOCK}))").alias("tied_blocks"),
+                  F.expr(f"int(ceil(count_if(loose) / {BLOCK}))").alias("loose_blocks"),
+                  F.expr(f"count(*) <= {BLOCK} and every(leader = home or leader = item)").alias("compared"))
+             .where("loose_blocks > 0 and not compared").drop("compared"))
+    return (parted.join(sizes, "leader")
+            .withColumn("block", F.expr("int(if(loose, tied_blocks + pmod(xxhash64(item), loose_blocks), "
+                                        "pmod(xxhash64(item), tied_blocks)))"))
+            .withColumn("other", F.explode(F.expr(
+                "sequence(if(loose, 0, tied_blocks), tied_blocks + loose_blocks - 1)"))).where("other != block")
+            .select("leader", "doc", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))

@@ -5,16 +5,14 @@ put in groups, each block of a group keeps the union of its members' tokens,
 and a set is compared with a block's members only if it shares enough tokens
 with that union to reach the wanted similarity with any of them.
 
-Grouping loses no pair.  Two sets as similar as wanted differ in at most d
-tokens, where d follows from their sizes.  Dealing the tokens by hash into
-more than d parts leaves a part on which both agree, so the sets share that
-part's hash as a key.  Parts that are empty in both could be the only such
-ones; enough spare parts make up for them, and a set with more empty parts
-than that is dealt again by other hashes, at last with its empty parts as keys.
-
-In larger sets, parts of very few tokens don't serve as keys, since texts that
-merely have a common passage would share them.  So many parts remain that a
-pair just as similar as wanted has none in common with a chance below MISSED.
+Sets share a key where several random orders of all tokens put the same tokens
+of theirs first.  So many keys are made that two sets just as similar as wanted
+have none in common with a chance below MISSED; texts that merely have a common
+passage seldom share one.
+
+Each text is first compared within one group only, its home.  Its other groups
+are opened only where they hold texts that don't hang together yet, so a large
+family of near copies is compared about once.
 """
 
 from __future__ import annotations
@@ -22,7 +20,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import cache
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +31,6 @@ from postlens.llm import components, groups
 from postlens.llm.rows import append_columns, slices
 from postlens.llm.words import NOT_SPACE, cut_words, distinct, mix, shingles
 
-ROUNDS = 6
 SLOTS = 1 << 22
 MISSED = 1e-9
 
@@ -66,33 +62,16 @@ def _links(texts: DataFrame, sets: DataFrame, words: int, percent: int) -> DataF
     """Enough links between sets to tell which of them hang together."""
     keys = texts.select("text").mapInArrow(lambda batches: _key_rows(batches, words, percent), "key long, item long")
     kept = (sets.where("item is not null and doc is not null").groupBy("item").agg(F.min("doc").alias("doc")))
-    members = groups.with_blocks(groups.led_groups(keys)).join(kept, "item").checkpoint()
+    members = groups.with_homes(groups.led_groups(keys)).join(kept, "item").checkpoint()
     texts = _likely(texts, members.select("doc"))
 
     def compare(rows: DataFrame, *task: str) -> DataFrame:
         return rows.join(texts, "doc").groupBy("leader", *task).applyInArrow(
-            lambda table: _compare(table, words, percent), "a long, b long, leader long, tied boolean")
+            lambda table: _compare(table, words, percent), "a long, b long")
 
-    # First each block by itself, with its group's leader: a set that the leader reaches needs no other block.
-    with_leader = members.withColumn("block", F.explode(F.expr(
-        "if(item = leader, sequence(0, blocks - 1), array(block))")))
-    first = compare(with_leader, "block").checkpoint()
-    tied = first.where("tied").select("leader", F.col("a").alias("item")).distinct()
-
-    # Then each two blocks of a large group of which one has a set that the leader doesn't reach.
-    large = members.where("blocks > 1")
-    loose = (large.where("item != leader").join(tied, ["leader", "item"], "left_anti")
-             .select("leader", "block", "blocks").distinct())
-    wanted = _block_pairs(loose).select("leader", "low", "high").distinct()
-    second = compare(_block_pairs(large.join(loose.select("leader").distinct(), "leader", "left_semi"))
-                     .join(wanted, ["leader", "low", "high"], "left_semi"), "low", "high")
-    return first.select("a", "b").unionByName(second.select("a", "b"))
-
-
-def _block_pairs(rows: DataFrame) -> DataFrame:
-    """Each row once for every other block of its group, with the two blocks' numbers as ``low`` and ``high``."""
-    return (rows.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).where("other != block")
-            .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
+    first = components.connected(compare(groups.home_blocks(members), "block"))
+    second = compare(groups.open_blocks(members, first), "low", "high")
+    return first.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(second)
 
 
 def _likely(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -138,93 +117,35 @@ def _new_sets(batches: Iterator[pa.RecordBatch], words: int):
 
 def _key_rows(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
     for tokens, offsets, ids in _new_sets(batches, words):
-        for keys, owners in part_keys(tokens, offsets, percent):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.view(np.int64)), pa.array(ids[owners].view(np.int64))], ["key", "item"])
-
-
-class Level(NamedTuple):
-    """For each range of set sizes: its parts, how many of them are spare, and the least tokens of a part with a key."""
-
-    begins: np.ndarray
-    parts: np.ndarray
-    spares: np.ndarray
-    least: np.ndarray
+        items = pa.array(ids.view(np.int64))
+        for keys in set_keys(tokens, offsets, percent):
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), items], ["key", "item"])
 
 
 @cache
-def size_levels(percent: int, top: int = 1 << 40) -> Level:
-    begins, parts, spares, least = [1], [], [], []
-    while begins[-1] < top:
-        low = begins[-1]
-        begins.append(max(low + 1, low * 3 // 2))
-        differ = 2 * (begins[-1] - 1) * (100 - percent) // (100 + percent)
-        fewest = low * percent / 100
-        least.append(_least_tokens(differ + 1, differ, fewest * percent / 100))
-        empty = (differ + 1) * math.exp(-fewest / (differ + 1)) if least[-1] == 1 and differ else 0
-        spares.append(math.ceil(1.2 * empty + 3 * math.sqrt(empty)))
-        parts.append(differ + 1 + spares[-1])
-    return Level(np.array(begins), np.array(parts, np.uint64), np.array(spares), np.array(least))
-
-
-def _least_tokens(parts: int, differ: int, shared: float) -> int:
-    """How many tokens a part with a key may be asked to have, for parts that share ``shared`` tokens at random."""
-    smaller, term, least = 0.0, math.exp(-shared / parts), 1
-    for tokens in range(1, 6):
-        smaller += term
-        term *= shared / parts / tokens
-        agree = (1 - 1 / parts) ** differ * (1 - smaller)
-        if parts * math.log1p(-min(agree, 1 - 1e-12)) < math.log(MISSED):
-            least = tokens
-    return least
-
-
-def part_keys(tokens: np.ndarray, offsets: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Keys, and the position of the set that each belongs to; sets as similar as wanted share a key.
-
-    A set has the keys of its own size range, and of those that hold larger
-    sets it can be similar to.
-    """
-    begins, parts, spares, least = size_levels(percent)
-    sizes = np.diff(offsets)
-    own = np.searchsorted(begins, sizes, side="right") - 1
-    far = np.searchsorted(begins, sizes * 100 // percent, side="right") - 1
-    for step in range(int((far - own).max(initial=-1)) + 1):
-        owners = np.flatnonzero((sizes > 0) & (own + step <= far))
-        for turn in range(ROUNDS):
-            if not len(owners):
-                break
-            level = own[owners] + step
-            picked = np.zeros(len(sizes), bool)
-            picked[owners] = True
-            values = tokens[np.repeat(picked, sizes)]
-            owner = np.repeat(np.arange(len(owners)), sizes[owners])
-            if turn:
-                values = mix(values + np.uint64(turn))
-            part = ((values >> np.uint64(32)) * parts[level][owner]) >> np.uint64(32)
-            if turn:
-                order = np.lexsort((part, owner))
-                values, owner, part = values[order], owner[order], part[order]
-            cut = np.ones(len(values), bool)
-            cut[1:] = (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])
-            at = np.flatnonzero(cut)
-            salt = mix((level * ROUNDS + turn + 1).astype(np.uint64))
-            full = np.diff(np.append(at, len(values))) >= least[level][owner[at]]
-            yield mix(np.add.reduceat(mix(values), at) + salt[owner[at]])[full], owners[owner[at]][full]
-            filled = np.bincount(owner[at], minlength=len(owners))
-            again = (parts[level].astype(np.int64) - filled > spares[level]) & (least[level] == 1)
-            if turn == ROUNDS - 1:
-                for i in np.flatnonzero(again).tolist():
-                    empty = np.setdiff1d(np.arange(int(parts[level[i]]), dtype=np.uint64), part[at][owner[at] == i])
-                    yield mix(mix(empty + np.uint64(1)) ^ salt[i]), np.full(len(empty), owners[i])
-            owners = owners[again]
+def key_shape(percent: int) -> tuple[int, int]:
+    """How many keys a set has, and how many token orders each is made from."""
+    orders = max(1, int(math.log(0.4) / math.log(percent / 100))) if percent < 100 else 8
+    agree = min((percent / 100) ** orders, 1 - MISSED)
+    return math.ceil(math.log(MISSED) / math.log1p(-agree)), orders
+
+
+def set_keys(tokens: np.ndarray, offsets: np.ndarray, percent: int) -> Iterator[np.ndarray]:
+    """One key for each set at a time; sets as similar as wanted have at least one in common.  No set may be empty."""
+    if len(offsets) < 2:
+        return
+    count, orders = key_shape(percent)
+    numbers = np.random.default_rng(11).integers(0, 1 << 32, (count, orders, 2), dtype=np.uint32)
+    values = (tokens >> np.uint64(32)).astype(np.uint32)
+    for turn, order in enumerate(numbers):
+        keys = np.full(len(offsets) - 1, turn + 1, np.uint64)
+        for factor, shift in order:
+            keys = mix(keys + np.minimum.reduceat(values * (factor | np.uint32(1)) + shift, offsets[:-1]))
+        yield keys
 
 
 def _compare(table: pa.Table, words: int, percent: int) -> pa.Table:
-    """Links within one task: each set with the smallest one it hangs together with here.
-
-    ``tied`` tells whether the set hangs together with the leader.
-    """
+    """Links within one task: each set with the smallest one it hangs together with here."""
     texts = table.column("text").combine_chunks()
     texts = texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts
     tokens, offsets, ids = _token_sets(texts, words)
@@ -251,9 +172,5 @@ def _compare(table: pa.Table, words: int, percent: int) -> pa.Table:
             if other != q and (a := root(q)) != (b := root(other)):
                 parent[b if ids[a] < ids[b] else a] = a if ids[a] < ids[b] else b
     roots = np.array([root(i) for i in range(len(ids))], np.int64)
-    leader = table.column("leader")[0].as_py()
-    lead = np.flatnonzero(ids == leader)
-    tied = np.isin(roots, roots[lead])
-    moved = tied | (roots != np.arange(len(ids)))
-    return pa.table({"a": ids[moved], "b": ids[roots[moved]], "leader": np.full(moved.sum(), leader),
-                     "tied": tied[moved]})
+    moved = roots != np.arange(len(ids))
+    return pa.table({"a": ids[moved], "b": ids[roots[moved]]})

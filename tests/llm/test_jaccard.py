@@ -75,9 +75,9 @@ def test_sets_as_similar_as_wanted_always_share_a_key(percent):
             continue
         tokens, offsets = np.concatenate([a, b]), np.array([0, len(a), len(a) + len(b)])
         keys = [set(), set()]
-        for found, owners in jaccard.part_keys(tokens, offsets, percent):
-            for key, owner in zip(found.tolist(), owners.tolist(), strict=True):
-                keys[owner].add(key)
+        for found in jaccard.set_keys(tokens, offsets, percent):
+            for key, own in zip(found.tolist(), keys, strict=True):
+                own.add(key)
         assert keys[0] & keys[1]
 
 
