@@ -44,19 +44,21 @@ def home_blocks(members: DataFrame) -> DataFrame:
 def open_blocks(members: DataFrame, found: DataFrame) -> DataFrame:
     """Items of the groups that ``found`` doesn't hold together yet, for every two blocks that may have new links.
 
-    ``found`` has a ``component`` for each ``node``.  Items that hang together
-    with their leader have blocks of their own, which needn't meet each other.
+    ``found`` has a ``component`` for each ``node``.  Items of the smallest
+    component in a group, mostly the largest by number, have blocks of their
+    own, which needn't meet each other.
     ``low`` and ``high`` are the numbers of the two blocks.
     """
     rooted = members.join(found, F.col("item") == F.col("node"), "left").select(
         *members.columns, F.coalesce("component", "item").alias("root"))
-    leaders = rooted.where("leader = item").select("leader", F.col("root").alias("leader_root"))
-    parted = rooted.join(leaders, "leader").withColumn("loose", F.expr("root != leader_root"))
+    lowest = rooted.groupBy("leader").agg(F.min("root").alias("lowest"), F.max("root").alias("highest"))
+    parted = (rooted.join(lowest.where("lowest < highest"), "leader")
+              .withColumn("loose", F.expr("root != lowest")))
     sizes = (parted.groupBy("leader")
              .agg(F.expr(f"int(ceil(count_if(not loose) / {BLOCK}))").alias("tied_blocks"),
                   F.expr(f"int(ceil(count_if(loose) / {BLOCK}))").alias("loose_blocks"),
                   F.expr(f"count(*) <= {BLOCK} and every(leader = home or leader = item)").alias("compared"))
-             .where("loose_blocks > 0 and not compared").drop("compared"))
+             .where("not compared").drop("compared"))
     return (parted.join(sizes, "leader")
             .withColumn("block", F.expr("int(if(loose, tied_blocks + pmod(xxhash64(item), loose_blocks), "
                                         "pmod(xxhash64(item), tied_blocks)))"))
