@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import (decontamination, embeddings, jaccard, languages, personal_data, quality, tokens, toxicity,
-                          url_rules)
+from postlens.llm import (decontamination, embeddings, jaccard, languages, main_text, negatives, periodic, personal_data,
+                          quality, tokens, toxicity, url_rules)
 
 
 def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -86,3 +86,27 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = languages.fit_languages(docs.where(fold("doc_id", 3) != 1))
     return languages.find_languages(docs.select("doc_id", "text"), model, keep=["doc_id"]).select(
         "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score", "languages")
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """For every document, its number of periodic runs, the one with most rounds, and digests of all runs and of the collapsed text."""
+    found = periodic.find_runs(docs, collapsed_column="collapsed", keep=["doc_id"])
+    # Of two quotients, the greater one has the greater product with the other's period; ties go to the first run.
+    best = F.expr("""aggregate(runs, get(runs, 0), (best, run) ->
+        if(run.length * best.period > best.length * run.period, run, best))""")
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.concat_ws("", lines), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every vector whose id is divisible by 100."""
+    return negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page, and its length in characters."""
+    pages = main_text.extract_main_text(read(spark, tables_dir, "pages"), keep=["page_id", "url"])
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
