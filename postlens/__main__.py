@@ -1,18 +1,24 @@
-"""Run one report and store its result as Parquet.
+"""Runs reports and keeps stores from the command line.
 
-    spark-submit --py-files postlens.zip postlens/__main__.py \\
-        hashtag_queries.top_hashtags /data/tables /data/reports/top_hashtags
+    python -m postlens hashtag_queries.top_hashtags /data/tables /data/reports/top_hashtags
+    python -m postlens rank-days /data/tables /stores/ranking 2020-03-01 2020-03-10
+    python -m postlens serve-ranking /stores/ranking 2020-03-08 --start 11 --end 500
 
-or ``python -m postlens <module>.<function> <tables_dir> <out>``.  The report
-is any ``(spark, tables_dir)`` function of ``postlens.plans`` or
-``postlens.streaming.queries``; the output folder must not exist yet.
+A report is any ``(spark, tables_dir)`` function of ``postlens.plans`` or
+``postlens.streaming.queries``, stored as Parquet in a new folder.  Stores are
+named folders that later runs of the same commands go on with.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import importlib
+import sys
 
+from pyspark.sql import SparkSession
+
+from postlens.plans import archive_jobs, archive_queries, profile_store, ranking_store
 from postlens.session import build_session
 
 PACKAGES = ("postlens.plans.", "postlens.streaming.")
@@ -31,15 +37,63 @@ def resolve(report: str):
     raise SystemExit(f"unknown report {report!r}; name it as module.function, e.g. hashtag_queries.top_hashtags")
 
 
+def report(spark: SparkSession, args: argparse.Namespace) -> None:
+    resolve(args.report)(spark, args.tables).write.mode("errorifexists").parquet(args.out)
+
+
+def rank_days(spark: SparkSession, args: argparse.Namespace) -> None:
+    ranking_store.rank_days(spark, args.tables, args.store, args.first, args.last)
+
+
+def serve_ranking(spark: SparkSession, args: argparse.Namespace) -> None:
+    slice_ = ranking_store.serve_ranking(spark, args.store, args.day, args.start, args.end)
+    for row in slice_.orderBy("rank").toLocalIterator():
+        print(row.day, row.rank, row.hashtag, row.times, sep="\t")
+
+
+def trending(spark: SparkSession, args: argparse.Namespace) -> None:
+    ranking_store.store_trending(archive_queries.posts(spark, args.tables), args.store, args.first, args.last, args.k)
+
+
+def load_profiles(spark: SparkSession, args: argparse.Namespace) -> None:
+    profile_store.load(spark, args.tables, args.store, args.column)
+
+
+def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    archive_jobs.refresh_results(archive_queries.lines(spark, args.tables), args.store)
+
+
+#: Each command with its function, what it does, and its arguments; those with a default are options.
+TABLES = ("tables", str, "folder holding tweets.parquet, tweet_lines.parquet and result_cells.parquet")
+STORE = ("store", str, "folder of the store, made by the first run")
+DAYS = (("first", dt.date.fromisoformat, "first day"), ("last", dt.date.fromisoformat, "last day"))
+COMMANDS = {
+    "report": (report, "store a report as Parquet", ("report", str, "module.function"), TABLES, ("out", str, "new folder")),
+    "rank-days": (rank_days, "rank the hashtags of some days into a store", TABLES, STORE, *DAYS),
+    "serve-ranking": (serve_ranking, "print a slice of a stored day", STORE, ("day", dt.date.fromisoformat, "day"),
+                      ("start", int, "first rank", 1), ("end", int, "last rank", 10)),
+    "trending": (trending, "store the hashtags on the rise", TABLES, STORE, *DAYS, ("k", int, "tags for each day", 100)),
+    "load-profiles": (load_profiles, "load one column of the hashtag profiles",
+                      ("column", str, "counts or users"), TABLES, STORE),
+    "refresh": (refresh, "rebuild and publish all results from the raw lines", TABLES, STORE),
+}
+
+
 def main(argv: list[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="postlens", description="Run one archive report and store it.")
-    parser.add_argument("report", help="module.function, e.g. hashtag_queries.top_hashtags")
-    parser.add_argument("tables_dir", help="folder holding tweets.parquet, tweet_lines.parquet, result_cells.parquet")
-    parser.add_argument("out", help="new folder for the result (Parquet)")
+    argv = list(sys.argv[1:] if argv is None else argv)
+    if argv and "." in argv[0]:  # a report may be named without its command
+        argv.insert(0, "report")
+    parser = argparse.ArgumentParser(prog="postlens", description="Reports and stores of a social-media archive.")
+    commands = parser.add_subparsers(dest="command", required=True)
+    for name, (_, purpose, *arguments) in COMMANDS.items():
+        command = commands.add_parser(name, help=purpose)
+        for argument, kind, text, *default in arguments:
+            if default:
+                command.add_argument(f"--{argument}", type=kind, help=text, default=default[0])
+            else:
+                command.add_argument(argument, type=kind, help=text)
     args = parser.parse_args(argv)
-    query = resolve(args.report)
-    spark = build_session(f"postlens {args.report}")
-    query(spark, args.tables_dir).write.mode("errorifexists").parquet(args.out)
+    COMMANDS[args.command][0](build_session(f"postlens {args.command}"), args)
 
 
 if __name__ == "__main__":

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.functions.columns import first_null_cut
+from postlens.functions.columns import first_null_cut, lower_all
 from postlens.functions.ordering import rank_within, top_k
 
 def by_count() -> list:
@@ -102,6 +102,46 @@ def top_hashtags_by_day(posts: DataFrame, k: int = 1000) -> DataFrame:
     return rank_days(counts, k)
 
 
+def trending_hashtags(posts: DataFrame, k: int = 100) -> DataFrame:
+    """(day, rank, hashtag, times, previous, rise): for each day, the k tags whose use rose most since the day before.
+
+    Only tags that rose have rows.  A day has none unless there are posts of the
+    calendar day before, with or without tags.  Each count stands for its own
+    day and, as ``previous``, for the next, so that one grouping compares them.
+    """
+    counts = (explode_hashtags(posts.where(F.col("day").isNotNull())).groupBy("day", "hashtag")
+              .agg(F.count(F.lit(1)).alias("times")))
+    nothing = F.lit(0).cast("bigint")
+    both = counts.select("day", "hashtag", "times", nothing.alias("previous")).unionByName(
+        counts.select(F.date_add("day", 1).alias("day"), "hashtag", nothing.alias("times"), F.col("times").alias("previous")))
+    rises = (both.groupBy("day", "hashtag").agg(F.sum("times").alias("times"), F.sum("previous").alias("previous"))
+             .withColumn("rise", F.col("times") - F.col("previous")).where("rise > 0"))
+    compared = posts.select(F.date_add("day", 1).alias("day")).distinct()
+    order = [F.col("rise").desc(), F.col("hashtag").asc()]
+    return rank_within(rises.join(compared, "day", "left_semi"), ["day"], order, "rank", k).select(
+        "day", "rank", "hashtag", "times", "previous", "rise")
+
+
+def related_hashtags(posts: DataFrame, k: int = 10) -> DataFrame:
+    """(hashtag, rank, related, together, posts, share): the k tags most often used in the same posts as each tag.
+
+    A tag counts once for each post.  Pairs are counted in one direction, with
+    the tag alone as a pair with itself, and spread by both tags.  Of a popular
+    tag's pairs, each task passes on its k best only.
+    """
+    tags = posts.select(F.array_distinct(lower_all(first_null_cut(F.col("hashtags")))).alias("tags"))
+    first = tags.select("tags", F.explode("tags").alias("low"))
+    pairs = (first.select("low", F.explode(F.filter("tags", lambda t: t >= F.col("low"))).alias("high"))
+             .groupBy("low", "high").agg(F.count(F.lit(1)).alias("together")))
+    ways = F.explode(F.array(F.struct(F.col("low").alias("hashtag"), F.col("high").alias("related")),
+                             F.struct(F.col("high").alias("hashtag"), F.col("low").alias("related"))))
+    both = pairs.where("low != high").select(ways.alias("way"), "together").select("way.*", "together")
+    ranked = rank_within(both, ["hashtag"], [F.col("together").desc(), F.col("related").asc()], "rank", k)
+    alone = pairs.where("low = high").select(F.col("low").alias("hashtag"), F.col("together").alias("posts"))
+    return ranked.join(alone, "hashtag").select("hashtag", "rank", "related", "together", "posts",
+                                                (F.col("together") / F.col("posts")).alias("share"))
+
+
 def rank_days(counts: DataFrame, k: int) -> DataFrame:
     """(day, rank, hashtag, times): the first k of each day of (day, hashtag, times)."""
     return rank_within(counts, ["day"], by_count(), "rank", k).select("day", "rank", "hashtag", "times")

@@ -9,27 +9,22 @@ stored.  Writers run the only actions; a failed write raises.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions.columns import day_file_name, trimmed_count
 from postlens.functions.ordering import top_k
 from postlens.operators import audience, hashtags, merge, triplets, users
-from postlens.plans import hashtag_queries, triplet_queries
+from postlens.plans import hashtag_queries, ranking_store, triplet_queries
 from postlens.plans.duckdb_sql import (COUNTRY_POSTS, LANG_POSTS, OBJECT_LINES, TAG_DAILY, TAGS, USER_DAILY,
-                                          base, day_of, id_of, latest_cells)
+                                          base, day_of, id_of, java_lower, latest_cells)
 from postlens.sources import archive, cells, sequence_file, tables
 from postlens.storage import fresh_location
 
 _MARCH = "source_file IN (" + ", ".join(f"'tweet_{d:02d}_03_2020.nljson'" for d in range(1, 22)) + ")"
 
-TOP_HASHTAGS_JOB_SQL = hashtag_queries.TOP_HASHTAGS_SQL
 TOP_HASHTAGS_BY_DAY_JOB_SQL = hashtag_queries.TOP_HASHTAGS_BY_DAY_SQL
-HASHTAG_COUNTS_JOB_SQL = hashtag_queries.HASHTAG_COUNTS_SQL
-HASHTAG_USERS_JOB_SQL = hashtag_queries.HASHTAG_USERS_SQL
 TRIPLETS_JOB_SQL = triplet_queries.TOP_TRIPLETS_SQL
 
 USER_TWEET_COUNTS_JOB_SQL = f"""WITH {base(_MARCH)}, {USER_DAILY}
@@ -58,6 +53,17 @@ SELECT {day_of('source_file')} AS day, source_file, line_no,
             THEN list_transform(tag_items, lambda e: json_extract_string(e, '$.text')) END AS hashtags
 FROM fields"""
 
+TOP_HASHTAGS_JOB_SQL = f"""WITH {base()}, {TAGS}, lines AS ({INGEST_DAILY_ARCHIVE_JOB_SQL}), line_tags AS (
+  SELECT unnest(CASE WHEN len(list_filter(hashtags, lambda t: t IS NULL)) = 0 THEN hashtags
+                ELSE hashtags[1:list_min(list_filter(range(1, len(hashtags) + 1), lambda i: hashtags[i] IS NULL)) - 1]
+                END) AS tag
+  FROM lines
+), counts AS (
+  SELECT hashtag, count(*) AS times
+  FROM (SELECT hashtag FROM tags UNION ALL SELECT {java_lower('tag')} FROM line_tags) GROUP BY hashtag
+)
+SELECT row_number() OVER (ORDER BY times DESC, hashtag) AS rank, hashtag, times FROM counts QUALIFY rank <= 10000"""
+
 RAW_LINE_QUARANTINE_SQL = f"""WITH {OBJECT_LINES}
 SELECT source_file, line_no, value FROM tweet_lines
 EXCEPT ALL
@@ -73,26 +79,6 @@ SELECT language, sum(times)::BIGINT AS times FROM (
   SELECT * FROM stored WHERE times IS NOT NULL UNION ALL SELECT * FROM new
 ) GROUP BY language"""
 
-WRITE_RANKING_SQL = f"""WITH {latest_cells('daily_rankings')}, stored AS (
-  SELECT TRY_CAST(regexp_extract(row_key, '^([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})-([0-9]+)$', 1) AS DATE) AS day,
-         TRY_CAST(regexp_extract(row_key, '^([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})-([0-9]+)$', 2) AS BIGINT) + 1 AS rank,
-         max(value) FILTER (WHERE column_name = 'hashtags:hashtag') AS hashtag,
-         {id_of("max(value) FILTER (WHERE column_name = 'hashtags:times')")} AS times
-  FROM cells GROUP BY row_key
-), {base("source_file IN (" + ", ".join(f"'tweet_{d:02d}_03_2020.nljson'" for d in range(1, 11)) + ")")},
-{TAGS}, counts AS (
-  SELECT day, hashtag, count(*) AS times FROM tags GROUP BY day, hashtag
-), new AS (
-  SELECT * FROM (
-    SELECT day, row_number() OVER (PARTITION BY day ORDER BY times DESC, hashtag) AS rank, hashtag, times
-    FROM counts
-  ) WHERE rank <= 1000
-)
-SELECT day, rank, hashtag, times FROM new
-UNION ALL
-SELECT day, rank, hashtag, times FROM stored
-WHERE day IS NOT NULL AND rank IS NOT NULL AND day NOT IN (SELECT DISTINCT day FROM new)"""
-
 UPSERT_RESULT_SQL = f"""WITH {latest_cells('user_counts')}, {base()}, {USER_DAILY}, stored AS (
   SELECT row_key, max(value) FILTER (WHERE column_name = 'stats:user') AS user,
          {id_of("max(value) FILTER (WHERE column_name = 'stats:times')")} AS times
@@ -133,82 +119,16 @@ def store_top_hashtags(posts: DataFrame, path: str, k: int = 10000) -> DataFrame
 
 
 def top_hashtags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All-time top 10,000 tags of the whole archive, stored."""
-    posts = archive.read_posts(_tweets(spark, tables_dir))
+    """All-time top 10,000 tags of the whole archive, decoded posts and raw lines, stored."""
+    posts = archive.read_posts(_tweets(spark, tables_dir)).unionByName(
+        archive.posts_from_lines(_lines(spark, tables_dir)))
     return store_top_hashtags(posts, fresh_location(spark, "top_hashtags"))
 
 
-def store_top_hashtags_by_day(posts: DataFrame, path: str, k: int = 1000) -> DataFrame:
-    """Writes each day's top k tags, replacing those days only."""
-    return tables.write_by_day(hashtags.top_hashtags_by_day(posts, k), path, sort_by=["rank"])
-
-
 def top_hashtags_by_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-day top 1,000 tags, stored partitioned by day."""
     posts = archive.read_posts(_tweets(spark, tables_dir))
-    return store_top_hashtags_by_day(posts, fresh_location(spark, "top_hashtags_by_day"))
-
-
-WRITE_RANKING_FIRST = dt.date(2020, 3, 1)
-WRITE_RANKING_LAST = dt.date(2020, 3, 10)
-
-
-def write_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The daily ranking store after writing the rankings of 1-10 March 2020
-    over a store seeded with the exported rankings: written days are
-    replaced whole, other stored days stay."""
-    path = fresh_location(spark, "daily_rankings")
-    stored = cells.stored_ranking(_cells(spark, tables_dir))
-    tables.write_by_day(stored.select("day", "rank", "hashtag", "times"), path)
-    posts = archive.read_day_range(_tweets(spark, tables_dir), WRITE_RANKING_FIRST, WRITE_RANKING_LAST)
-    return store_top_hashtags_by_day(posts, path)
-
-
-# ---------------------------------------------------------- hashtag profiles
-
-def upsert_profiles(updates: DataFrame, result_cells: DataFrame, path: str) -> DataFrame:
-    """Upserts text columns into the profile store at ``path`` and returns the stored table.
-
-    A store that does not exist yet starts from the exported cells.  All its
-    columns, known or not, are kept as the text they hold.
-    """
-    try:
-        spark = result_cells.sparkSession
-        stored = tables.read_current(spark, path, spark.read.parquet(path).drop("run").schema)
-    except AnalysisException:
-        names = [row[0] for row in result_cells.where("table_name = 'hashtag_profiles'")
-                 .select("column_name").distinct().orderBy("column_name").collect()]
-        columns = {name: name.partition(":")[2] for name in [*names, "hashtags:times", "hashtags:users"]}
-        stored = cells.from_cells(result_cells, "hashtag_profiles", columns).withColumnRenamed("row_key", "hashtag")
-    return tables.write_table(merge.upsert_result(stored, updates, "hashtag"), path, sort_by=["hashtag"])
-
-
-def store_hashtag_counts(posts: DataFrame, result_cells: DataFrame, path: str) -> DataFrame:
-    """Upserts tag counts into the profile store, keeping other tags and
-    columns; returns the new counts."""
-    counts = hashtags.hashtag_counts(posts)
-    upsert_profiles(counts.select("hashtag", F.col("times").cast("string").alias("times")), result_cells, path)
-    return counts
-
-
-def hashtag_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tag counts of authored posts upserted into the stored profiles."""
-    posts = archive.read_posts(_tweets(spark, tables_dir))
-    return store_hashtag_counts(posts, _cells(spark, tables_dir), fresh_location(spark, "hashtag_profiles"))
-
-
-def store_hashtag_users(posts: DataFrame, result_cells: DataFrame, path: str) -> DataFrame:
-    """Upserts each tag's authors, as JSON array text, into the profile store,
-    keeping other tags and columns; returns (hashtag, users)."""
-    authors = hashtags.hashtag_users(posts)
-    upsert_profiles(authors.select("hashtag", F.to_json("users").alias("users")), result_cells, path)
-    return authors
-
-
-def hashtag_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct authors per tag upserted into the stored profiles."""
-    posts = archive.read_posts(_tweets(spark, tables_dir))
-    return store_hashtag_users(posts, _cells(spark, tables_dir), fresh_location(spark, "hashtag_profiles"))
+    return ranking_store.store_top_hashtags_by_day(posts, fresh_location(spark, "top_hashtags_by_day"))
 
 
 # ------------------------------------------------------- multi-day reports
@@ -252,12 +172,12 @@ def store_triplets(posts: DataFrame, path: str, k: int = 1000, k_pairs: int = 10
     """
     ranking, pairs = triplets.top_triplet_pairs(posts, k)
     pairs = pairs.checkpoint()
-    top = tables.write_table(triplets.with_author_maps(ranking, pairs), f"{path}/triplets", sort_by=["triplet"])
     order = [F.col("times").desc(), F.col("triplet").asc(), F.col("screen_name").asc()]
     ranked = top_k(pairs, order, k_pairs).select("rank", "triplet", "screen_name", "times")
-    stored_influencers = tables.write_table(triplets.influencers(ranked), f"{path}/influencers",
-                                            sort_by=["screen_name"])
-    return top, stored_influencers
+    stored = tables.write_tables({"triplets": triplets.with_author_maps(ranking, pairs),
+                                  "influencers": triplets.influencers(ranked)}, path,
+                                 {"triplets": ["triplet"], "influencers": ["screen_name"]})
+    return stored["triplets"], stored["influencers"]
 
 
 def triplets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -270,9 +190,13 @@ def triplets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ ingest
 
 def ingest_lines(lines: DataFrame, path: str) -> DataFrame:
-    """Decodes raw lines into the typed post table partitioned by day; a
-    rerun of a day replaces that day only."""
-    return tables.write_by_day(archive.decode_lines(lines), path)
+    """Decodes raw lines into the typed post table partitioned by day.
+
+    A rerun of a file replaces that file's posts only, those of a day's file
+    thus that day, even if none of its lines is a post any more.
+    """
+    return tables.write_parts(archive.decode_lines(lines), path, "source_file", ["day", "source_file"],
+                              replaced=lines.select("source_file"))
 
 
 def ingest_daily_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -302,16 +226,15 @@ def fold_day(day_counts: DataFrame, baseline: DataFrame, store: str, day: dt.dat
 
     ``store/daily`` keeps each folded day's counts as a day partition, the
     record of which days are folded in; folding a day again stores a newer
-    version of that day, which replaces it.  The totals are ``baseline`` plus
-    every folded day, written to a new folder under ``store/totals`` and
-    returned.
+    version of that day, which replaces it, even if it has no counts now.  The
+    totals are ``baseline`` plus every folded day, stored in ``store/totals``
+    and returned.
     """
-    spark = day_counts.sparkSession
     dated = day_counts.select(key, "times", F.lit(day).alias("day"))
-    tables.write_by_day(dated, f"{store}/daily")
-    folded = tables.read_current(spark, f"{store}/daily", f"{key} string, times bigint, day date", by_day=True)
+    this_day = day_counts.sparkSession.range(1).select(F.lit(day).alias("day"))
+    folded = tables.write_parts(dated, f"{store}/daily", "day", ["day"], replaced=this_day)
     totals = merge.merge_counts([baseline.select(key, "times"), folded.select(key, "times")], key)
-    return tables.write_table(totals, f"{store}/totals/{day:%Y-%m-%d}-{uuid.uuid4().hex}", sort_by=[key])
+    return tables.write_table(totals, f"{store}/totals", sort_by=[key])
 
 
 def fold_day_language_counts(tweets: DataFrame, result_cells: DataFrame, store: str, day: dt.date) -> DataFrame:

@@ -41,6 +41,8 @@ _USER_HASHTAGS = f"""WITH {base()}, {TAG_DAILY}, user_tags AS (
 
 USER_HASHTAGS_SQL = f"{_USER_HASHTAGS} SELECT handle, hashtags FROM user_tags"
 
+USER_HASHTAG_SETS_SQL = f"SELECT handle, list_sort(list_distinct(hashtags)) AS hashtags FROM ({USER_HASHTAGS_SQL})"
+
 SEARCH_USER_HASHTAGS_SQL = f"""{_USER_HASHTAGS}
 SELECT row_number() OVER (ORDER BY handle) AS position, handle, hashtags
 FROM user_tags WHERE regexp_matches(handle, '^@[A-Z]')"""
@@ -76,6 +78,11 @@ def user_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return users.user_hashtags(posts(spark, tables_dir))
 
 
+def user_hashtag_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The different tags of each handle, each once."""
+    return users.user_hashtags(posts(spark, tables_dir), distinct=True)
+
+
 def search_user_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tag lists of handles whose name starts with an upper-case ASCII letter."""
     return search.search_user_hashtags(users.user_hashtags(posts(spark, tables_dir)), "^@[A-Z]")

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,9 +48,6 @@ LINE_SCHEMA = "source_file string, line_no bigint, value string"
 
 DECODED_COLUMNS = ["day", "source_file", "line_no", "user_id", "screen_name", "lang", "country", "hashtags"]
 
-INGESTED_SCHEMA = ("day date, source_file string, line_no bigint, user_id bigint, screen_name string, "
-                   "lang string, country string, hashtags array<string>")
-
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One Parquet table of a folder of tables."""
@@ -74,6 +71,24 @@ def read_archive_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     )
 
 
+def read_numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """As ``read_archive_lines``, with each line's position in its file, from 0, as ``line_no``.
+
+    Blank lines count too.  A first pass counts the lines of every file split;
+    a line's number is the lines in all splits before its own plus those before
+    it in the split.  Both passes read the same splits, and the counts, one row
+    for each split, go to every task.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_name").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("id"), "value")
+    splits = lines.groupBy("file", "start").agg(F.count(F.lit(1)).alias("lines"), F.min("id").alias("first"))
+    before = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = splits.select("file", "start", (F.sum("lines").over(before) - F.col("lines") - F.col("first")).alias("shift"))
+    return lines.join(F.broadcast(offsets), ["file", "start"]).select(
+        "source_file", (F.col("id") + F.col("shift")).alias("line_no"), "value")
+
+
 # Parser options that hold a line to standard JSON: no single-quoted strings,
 # no NaN or Infinity, no raw control characters inside strings.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
@@ -141,18 +156,22 @@ def tag_texts(entities: Column) -> Column:
 def posts_from_lines(lines: DataFrame) -> DataFrame:
     """The canonical posts frame of raw lines (lines that are not JSON objects
     are dropped)."""
-    decoded = decode_lines(lines)
-    return decoded.select("day", F.col("source_file").alias("seq_file"), F.col("line_no").alias("seq_line"),
-                          "user_id", "screen_name", "lang", "country", "hashtags")
+    return canonical_posts(decode_lines(lines))
+
+
+def canonical_posts(decoded: DataFrame) -> DataFrame:
+    """Decoded lines under the column names of the canonical frame."""
+    return decoded.withColumnsRenamed({"source_file": "seq_file", "line_no": "seq_line"}).select(POSTS_COLUMNS)
 
 
-def read_posts(tweets: DataFrame) -> DataFrame:
+def read_posts(tweets: DataFrame, *others: str) -> DataFrame:
     """The canonical posts frame of the decoded archive, one row per input row.
 
     Deletion notices and repeated rows are kept.  ``day`` is null for files
     whose name carries no day.  ``user_id`` is the trimmed ``user.id_str`` as
     a 64-bit integer, else null.  Text fields keep their case; tags keep
-    their order, with null elements where a tag has no text.
+    their order, with null elements where a tag has no text.  ``others`` names
+    columns of ``tweets`` to keep besides.
     """
     return tweets.select(
         day_from_file("source_file").alias("day"),
@@ -163,6 +182,7 @@ def read_posts(tweets: DataFrame) -> DataFrame:
         F.col("lang"),
         F.col("place.country").alias("country"),
         F.col("entities.hashtags.text").alias("hashtags"),
+        *others,
     )
 
 
@@ -204,9 +224,7 @@ def read_ingested_posts(spark: SparkSession, path: str) -> DataFrame:
     """Canonical posts of a table written by the ingest job (typed columns,
     partitioned by day).  Filters on ``day`` become partition filters, and no
     JSON or nested field is touched again."""
-    table = read_current(spark, path, INGESTED_SCHEMA, by_day=True)
-    return table.select("day", F.col("source_file").alias("seq_file"), F.col("line_no").alias("seq_line"),
-                        "user_id", "screen_name", "lang", "country", "hashtags")
+    return canonical_posts(read_current(spark, path))
 
 
 def days_between(posts: DataFrame, first: dt.date, last: dt.date) -> DataFrame:

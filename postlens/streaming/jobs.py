@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postlens.functions.columns import first_null_cut
 from postlens.operators import audience, hashtags, users
 from postlens.sources import archive, tables
 from postlens.streaming.changelog import compact, read_latest, write_changes
@@ -110,17 +111,49 @@ def top_hashtags_by_day_stream(spark: SparkSession, source: str, checkpoint: str
     store = _store_changes(counts_path, schema, ["day", "hashtag"], compact_every, partition_by=["day"])
 
     def rerank(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # written and asked for its days
         store(batch, batch_id)
-        changed = batch.select("day").distinct()
-        latest = read_latest(batch.sparkSession, counts_path, schema, ["day", "hashtag"])
-        fresh = latest.join(changed, latest["day"].eqNullSafe(changed["day"]), "left_semi")
-        ranked = hashtags.rank_days(fresh, k)
-        tables.write_by_day(ranked.select("rank", "hashtag", "times", "day"), ranking_path)
+        days = [row.day for row in batch.select("day").distinct().collect()]
+        batch.unpersist()
+        # Named days reach the scan, so the history of other days isn't read.
+        changed = F.col("day").isin([day for day in days if day]) | (F.col("day").isNull() if None in days else F.lit(False))
+        latest = read_latest(batch.sparkSession, counts_path, schema, ["day", "hashtag"]).where(changed)
+        tables.write_by_day(hashtags.rank_days(latest, k).select("rank", "hashtag", "times", "day"), ranking_path)
 
     _run(counts, checkpoint, rerank)
-    ranking = tables.read_current(spark, ranking_path, "rank bigint, hashtag string, times bigint, day date",
-                                  by_day=True)
-    return ranking.select("day", "rank", "hashtag", "times")
+    return tables.read_current(spark, ranking_path).select("day", "rank", "hashtag", "times")
+
+
+def hourly_hashtags_stream(spark: SparkSession, source: str, checkpoint: str, out: str,
+                           files_per_batch: int | None = None) -> DataFrame:
+    """(day, hour, hashtag, posts): different posts with each tag by the hour in which they were written.
+
+    Hours are those of ``created_at`` in UTC.  Posts without it or without an
+    id don't count.  The checkpoint keeps each (hour, tag, post) seen, however
+    old, so late posts count and those sent again don't.  Each batch adds its
+    new posts by hour and tag to ``out``; a batch that is run again after a stop
+    adds the same rows once more, which are read once.
+    """
+    tweets = stream_table(spark, source, TWEETS_SCHEMA, files_per_batch)
+    written = tweets.where(F.col("created_at").isNotNull() & F.col("id_str").isNotNull()).select(
+        F.floor(F.unix_micros("created_at") / 3_600_000_000).alias("hours"), "id_str",
+        F.explode(first_null_cut(F.col("entities.hashtags.text"))).alias("hashtag"))
+    seen = written.withColumn("hashtag", F.lower("hashtag")).dropDuplicates()
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        new = batch.groupBy("hours", "hashtag").agg(F.count(F.lit(1)).alias("posts"))
+        write_changes(new, batch_id, out)
+
+    _run(seen, checkpoint, add, "append")
+    return read_hourly_hashtags(spark, out)
+
+
+def read_hourly_hashtags(spark: SparkSession, out: str) -> DataFrame:
+    """The counts that ``hourly_hashtags_stream`` has stored so far."""
+    added = spark.read.schema("hours bigint, hashtag string, posts bigint, batch_id bigint").parquet(out)
+    total = added.distinct().groupBy("hours", "hashtag").agg(F.sum("posts").alias("posts"))
+    return total.select(F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("hours") / 24).cast("int")).alias("day"),
+                        F.pmod("hours", F.lit(24)).cast("int").alias("hour"), "hashtag", "posts")
 
 
 def ingest_stream(spark: SparkSession, source: str, checkpoint: str, out: str,
@@ -129,17 +162,18 @@ def ingest_stream(spark: SparkSession, source: str, checkpoint: str, out: str,
     value), decoded and appended to a post table partitioned by day.
 
     The file sink commits each batch's files in its own log, so every line
-    lands exactly once across stops and restarts.  All batches are one
-    version of the table, which ``archive.read_ingested_posts`` reads.
+    lands exactly once across stops and restarts.  All batches are one run of
+    the table at ``out``, which ``archive.read_ingested_posts`` reads.
     """
     lines = stream_table(spark, source, LINES_SCHEMA, files_per_batch)
-    query = (archive.decode_lines(lines).withColumn("run", F.lit(1).cast("bigint")).writeStream.format("parquet")
+    posts = archive.decode_lines(lines)
+    query = (posts.writeStream.format("parquet")
              .option("checkpointLocation", checkpoint)
-             .partitionBy("day", "run")
+             .partitionBy("day")
              .trigger(availableNow=True)
-             .start(out))
+             .start(tables.register_run(spark, out, posts.schema)))
     query.awaitTermination()
-    return spark.read.parquet(out).select(*archive.DECODED_COLUMNS)
+    return tables.read_current(spark, out)
 
 
 TWEETS_SCHEMA = T.StructType([

@@ -26,6 +26,12 @@ STREAMING_USER_COUNTS_SQL = user_queries.USER_COUNTS_SQL
 
 STREAMING_TOP_HASHTAGS_BY_DAY_SQL = hashtag_queries.TOP_HASHTAGS_BY_DAY_SQL
 
+STREAMING_HOURLY_HASHTAGS_SQL = f"""WITH {base()}, {TAGS}
+SELECT epoch_ms(0)::DATE + (hours // 24)::INT AS day, (hours % 24)::INT AS hour, hashtag, count(DISTINCT id_str) AS posts
+FROM tags JOIN (SELECT row_number() OVER () AS rid, id_str, epoch_us(created_at) // 3600000000 AS hours FROM tweets)
+     USING (rid)
+WHERE hours IS NOT NULL AND id_str IS NOT NULL GROUP BY ALL"""
+
 STREAMING_INGEST_JOB_SQL = batch_jobs.INGEST_DAILY_ARCHIVE_JOB_SQL
 
 
@@ -63,6 +69,12 @@ def streaming_top_hashtags_by_day(spark: SparkSession, tables_dir: str) -> DataF
     return jobs.top_hashtags_by_day_stream(spark, table_files(tables_dir, "tweets"), checkpoint, out, k=1000)
 
 
+def streaming_hourly_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Different posts with each tag by the hour in which they were written, kept current as files arrive."""
+    checkpoint, out = _places(spark, "stream_hourly_hashtags")
+    return jobs.hourly_hashtags_stream(spark, table_files(tables_dir, "tweets"), checkpoint, out)
+
+
 def streaming_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw lines ingested as a stream into the typed post table."""
     checkpoint, out = _places(spark, "stream_ingest")

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from postlens.plans import (archive_queries, audience_queries, hashtag_queries, jobs, store_queries,
-                            triplet_queries, user_queries)
+from postlens.plans import (archive_jobs, archive_queries, audience_queries, hashtag_queries, jobs, profile_store,
+                            ranking_store, store_queries, triplet_queries, user_queries)
 from postlens.streaming import queries as streaming_queries
 from tests.compare import assert_same
 
@@ -62,8 +62,8 @@ CASES = {
     "merge_tag_lists": (store_queries.merge_tag_lists, store_queries.MERGE_TAG_LISTS_SQL),
     "top_hashtags_job": (jobs.top_hashtags_job, jobs.TOP_HASHTAGS_JOB_SQL),
     "top_hashtags_by_day_job": (jobs.top_hashtags_by_day_job, jobs.TOP_HASHTAGS_BY_DAY_JOB_SQL),
-    "hashtag_counts_job": (jobs.hashtag_counts_job, jobs.HASHTAG_COUNTS_JOB_SQL),
-    "hashtag_users_job": (jobs.hashtag_users_job, jobs.HASHTAG_USERS_JOB_SQL),
+    "hashtag_counts_job": (profile_store.hashtag_counts_job, hashtag_queries.HASHTAG_COUNTS_SQL),
+    "hashtag_users_job": (profile_store.hashtag_users_job, hashtag_queries.HASHTAG_USERS_SQL),
     "user_tweet_counts_job": (jobs.user_tweet_counts_job, jobs.USER_TWEET_COUNTS_JOB_SQL),
     "user_hashtags_job": (jobs.user_hashtags_job, jobs.USER_HASHTAGS_JOB_SQL),
     "language_counts_job": (jobs.language_counts_job, jobs.LANGUAGE_COUNTS_JOB_SQL),
@@ -72,7 +72,16 @@ CASES = {
     "ingest_daily_archive_job": (jobs.ingest_daily_archive_job, jobs.INGEST_DAILY_ARCHIVE_JOB_SQL),
     "raw_line_quarantine": (jobs.raw_line_quarantine, jobs.RAW_LINE_QUARANTINE_SQL),
     "daily_increment_job": (jobs.daily_increment_job, jobs.DAILY_INCREMENT_JOB_SQL),
-    "write_ranking": (jobs.write_ranking, jobs.WRITE_RANKING_SQL),
+    "write_ranking": (ranking_store.write_ranking, ranking_store.WRITE_RANKING_SQL),
+    "serve_stored_ranking": (ranking_store.serve_stored_ranking, ranking_store.SERVE_STORED_RANKING_SQL),
+    "trending_hashtags_job": (ranking_store.trending_hashtags_job, ranking_store.TRENDING_HASHTAGS_JOB_SQL),
+    "hashtag_profile_store_job": (profile_store.hashtag_profile_store_job, profile_store.HASHTAG_PROFILE_STORE_JOB_SQL),
+    "clean_archive_job": (archive_jobs.clean_archive_job, archive_jobs.CLEAN_ARCHIVE_JOB_SQL),
+    "account_history_job": (archive_jobs.account_history_job, archive_jobs.ACCOUNT_HISTORY_JOB_SQL),
+    "related_hashtags_job": (archive_jobs.related_hashtags_job, archive_jobs.RELATED_HASHTAGS_JOB_SQL),
+    "user_hashtag_sets": (user_queries.user_hashtag_sets, user_queries.USER_HASHTAG_SETS_SQL),
+    "streaming_hourly_hashtags": (streaming_queries.streaming_hourly_hashtags,
+                                  streaming_queries.STREAMING_HOURLY_HASHTAGS_SQL),
     "upsert_result": (jobs.upsert_result, jobs.UPSERT_RESULT_SQL),
     "sequence_file_round_trip": (jobs.sequence_file_round_trip, jobs.SEQUENCE_FILE_ROUND_TRIP_SQL),
     "streaming_hashtag_counts": (streaming_queries.streaming_hashtag_counts,

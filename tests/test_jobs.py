@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.columns import day_file_name
 from postlens.operators import audience, hashtags, users
-from postlens.plans import archive_queries, jobs
+from postlens.plans import archive_queries, jobs, ranking_store
 from postlens.sources import archive, tables
 from postlens.streaming import jobs as streaming
 
@@ -24,7 +24,7 @@ def test_writing_days_replaces_them_whole_and_keeps_the_rest(spark, data_dir):
     path = fresh() + "/ranking"
     tables.write_by_day(hashtags.top_hashtags_by_day(posts, 5), path)
     early = posts.where(F.col("day") <= F.lit(dt.date(2020, 3, 3)))
-    stored = jobs.store_top_hashtags_by_day(early, path, k=2)
+    stored = ranking_store.store_top_hashtags_by_day(early, path, k=2)
     per_day = {r.day: r.n for r in stored.groupBy("day").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert all(n <= 2 for d, n in per_day.items() if d is not None and d <= dt.date(2020, 3, 3))
     assert any(n == 5 for d, n in per_day.items() if d is not None and d > dt.date(2020, 3, 3))

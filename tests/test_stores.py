@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlens.operators import merge, triplets, users
-from postlens.plans import hashtag_queries, jobs
+from postlens.plans import hashtag_queries, jobs, profile_store
 from postlens.plans.archive_queries import posts
-from postlens.sources import archive, cells
+from postlens.sources import archive, cells, tables
 from postlens.streaming import jobs as streaming
 
 
@@ -33,22 +33,21 @@ def test_stored_lists_of_any_length(spark):
 @pytest.mark.parametrize("first", ["counts", "users"])
 def test_both_hashtag_jobs_share_one_store(spark, data_dir, first):
     tables_dir = f"{data_dir}/sf0.001"
-    frame, exported = posts(spark, tables_dir), archive.read_table(spark, tables_dir, "result_cells")
+    exported = archive.read_table(spark, tables_dir, "result_cells")
     path = f"{fresh()}/profiles"
-    steps = [jobs.store_hashtag_counts, jobs.store_hashtag_users]
-    for step in steps if first == "counts" else steps[::-1]:
-        step(frame, exported, path)
-    stored = jobs.upsert_profiles(spark.createDataFrame([], "hashtag string, times string"), exported, path)
-    rows = {r.hashtag: r for r in stored.collect()}
+    steps = ["counts", "users"] if first == "counts" else ["users", "counts"]
+    for step in [*steps, first]:  # each as a run of its own, one of them twice
+        profile_store.load(spark, tables_dir, path, step)
+    stored = tables.read_current(spark, path).collect()
+    cell = {(r.row_key, r.column_name): r.value for r in stored}
+    assert len(cell) == len(stored)
     new = hashtag_queries.hashtag_profiles(spark, tables_dir).collect()
-    assert all(int(rows[r.hashtag].times) == r.times for r in new)
-    assert all(sorted(json.loads(rows[r.hashtag].users)) == sorted(r.users) for r in new)
-    old = cells.read_result(exported, "hashtag_profiles").collect()
+    assert all(int(cell[r.hashtag, "hashtags:times"]) == r.times for r in new)
+    assert all(json.loads(cell[r.hashtag, "hashtags:users"]) == r.users for r in new)
     written = {r.hashtag for r in new}
-    for cell in old:
-        name = cell.column_name.partition(":")[2]
-        if cell.row_key not in written or name not in ("times", "users"):
-            assert rows[cell.row_key][name] == cell.value
+    for old in cells.read_result(exported, "hashtag_profiles").collect():
+        if old.row_key not in written or old.column_name not in ("hashtags:times", "hashtags:users"):
+            assert cell[old.row_key, old.column_name] == old.value
 
 
 def test_a_null_update_keeps_the_stored_value(spark):
