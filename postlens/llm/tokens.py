@@ -126,7 +126,9 @@ class PieceEncoder:
         # Words end before a space, at a line break, and between a letter and a mark that follows a letter in no piece.
         inner = {b for piece in self.pieces for a, b in zip(piece, piece[1:], strict=False) if a.isalpha()}
         marks = "".join(re.escape(c) for c in map(chr, range(0x21, 0x7F)) if not c.isalnum() and c not in inner)
-        ends = f"{SPACE}*[^\\W\\d_]+(?=[{marks}])|" if marks else ""
+        # For the pattern, signs like a raised two are letters, too; they are taken out.
+        signs = "".join(sorted({c for piece in self.pieces for c in piece if c.isalnum() and not c.isalpha()}))
+        ends = f"{SPACE}*[^\\W\\d_{signs}]+(?=[{marks}])|" if marks else ""
         self.words = re.compile(f"{ends}{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 
     def encode(self, text: str) -> np.ndarray:

@@ -24,6 +24,19 @@ def test_same_ids_as_the_library_on_random_text(encoder):
         assert encoder.encode(text).tolist() == encoder.library.encode(text), text
 
 
+def test_same_ids_as_the_library_on_joined_pieces(encoder):
+    assert encoder.encode("20 km². Das").tolist() == encoder.library.encode("20 km². Das")
+    rng = random.Random(4)
+    pieces = list(encoder.pieces)
+    for _ in range(60_000):
+        text = "".join(rng.choice(pieces) for _ in range(rng.randint(2, 4))).replace(tokens.SPACE, " ")
+        assert encoder.encode(text).tolist() == encoder.library.encode(text), text
+    for a in sorted({piece[-1] for piece in pieces if not piece[-1].isalpha()}):
+        for mark in "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~":
+            text = f"x{a}{mark}{mark}y{mark}{a}"
+            assert encoder.encode(text).tolist() == encoder.library.encode(text), text
+
+
 def test_same_ids_and_text_as_the_library_on_documents(spark, data_dir, encoder):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     rows = tokens.encode_texts(docs, decoded_column="decoded").select("text", "ids", "decoded").collect()
