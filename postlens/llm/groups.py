@@ -8,10 +8,11 @@ group is cut into blocks; no task gets more than two blocks of items.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK = 128
+BLOCK_TOKENS = 1 << 22
 
 
 def led_groups(keys: DataFrame) -> DataFrame:
@@ -28,37 +29,55 @@ def with_blocks(members: DataFrame) -> DataFrame:
     return members.join(sizes, "leader").withColumn("block", F.expr("pmod(xxhash64(item), blocks)").cast("int"))
 
 
-def with_homes(members: DataFrame) -> DataFrame:
-    """Adds ``home``, the smallest leader among the groups that hold the item."""
+def central_groups(keys: DataFrame) -> DataFrame:
+    """``leader``, ``item`` and ``home`` of every group of two or more, led by the item that is most like the others.
+
+    ``keys`` has the columns key, item and rarity, from 0 to 32767.  The leader
+    of a key is its item of least rarity; its number joins the rarity and most
+    of the item's bits, so two leaders may rarely share one group.  An item's
+    home is its first group in the order of leaders.  Keys are counted and then
+    joined, so a common key is split over tasks.
+    """
+    keys = keys.withColumn("own", F.expr("shiftleft(cast(rarity as long), 48) | shiftrightunsigned(item, 16)"))
+    heads = keys.groupBy("key").agg(F.min("own").alias("leader"), F.max("own").alias("last")).where("leader < last")
+    members = keys.join(heads, "key").select("leader", "item", "own").distinct()
     return members.withColumn("home", F.min("leader").over(Window.partitionBy("item")))
 
 
+def _blocks(chosen: str) -> Column:
+    """How many blocks the chosen items of a group need, by their number and by their tokens."""
+    return F.expr(f"int(ceil(greatest(count_if({chosen}) / {BLOCK}, "
+                  f"coalesce(sum(if({chosen}, size, 0)), 0) / {BLOCK_TOKENS})))")
+
+
 def home_blocks(members: DataFrame) -> DataFrame:
-    """Each item once, in a ``block`` of its home group; the group's leader is in every block."""
-    near = members.where("leader = home or leader = item")
-    sizes = near.groupBy("leader").agg(F.count("*").alias("n")).where("n > 1")
-    return near.join(sizes, "leader").withColumn("blocks", F.expr(f"int(ceil(n / {BLOCK}))")).withColumn(
-        "block", F.explode(F.expr("if(item = leader, sequence(0, blocks - 1), array(int(pmod(xxhash64(item), blocks))))")))
+    """Each item once, in a ``block`` of its home group; the group's leader is in every block.
+
+    ``members`` needs each item's ``size`` in tokens besides.
+    """
+    near = members.where("leader = home or leader = own")
+    sizes = near.groupBy("leader").agg(_blocks("true").alias("blocks"), F.count("*").alias("_n"))
+    return near.join(sizes.where("_n > 1"), "leader").withColumn("block", F.explode(F.expr(
+        "if(leader = own, sequence(0, blocks - 1), array(int(pmod(xxhash64(item), blocks))))")))
 
 
 def open_blocks(members: DataFrame, found: DataFrame) -> DataFrame:
     """Items of the groups that ``found`` doesn't hold together yet, for every two blocks that may have new links.
 
-    ``found`` has a ``component`` for each ``node``.  Items of the smallest
-    component in a group, mostly the largest by number, have blocks of their
-    own, which needn't meet each other.
-    ``low`` and ``high`` are the numbers of the two blocks.
+    ``found`` has a ``component`` for each ``node``.  Items in the leader's
+    component, mostly nearly all, have blocks of their own, which needn't meet
+    each other.  ``low`` and ``high`` are the numbers of the two blocks.
     """
     rooted = members.join(found, F.col("item") == F.col("node"), "left").select(
         *members.columns, F.coalesce("component", "item").alias("root"))
-    lowest = rooted.groupBy("leader").agg(F.min("root").alias("lowest"), F.max("root").alias("highest"))
-    parted = (rooted.join(lowest.where("lowest < highest"), "leader")
-              .withColumn("loose", F.expr("root != lowest")))
+    heads = rooted.groupBy("leader").agg(F.min(F.when(F.col("leader") == F.col("own"), F.col("root"))).alias("main"),
+                                         F.min("root").alias("lowest"), F.max("root").alias("highest"))
+    parted = (rooted.join(heads.where("lowest < highest"), "leader")
+              .withColumn("loose", F.expr("not root <=> main")))
     sizes = (parted.groupBy("leader")
-             .agg(F.expr(f"int(ceil(count_if(not loose) / {BLOCK}))").alias("tied_blocks"),
-                  F.expr(f"int(ceil(count_if(loose) / {BLOCK}))").alias("loose_blocks"),
-                  F.expr(f"count(*) <= {BLOCK} and every(leader = home or leader = item)").alias("compared"))
-             .where("not compared").drop("compared"))
+             .agg(_blocks("not loose").alias("tied_blocks"), _blocks("loose").alias("loose_blocks"),
+                  (_blocks("true") == 1).alias("one"), F.expr("every(leader = home or leader = own)").alias("near"))
+             .where("not (one and near)").drop("one", "near"))
     return (parted.join(sizes, "leader")
             .withColumn("block", F.expr("int(if(loose, tied_blocks + pmod(xxhash64(item), loose_blocks), "
                                         "pmod(xxhash64(item), tied_blocks)))"))

@@ -1,25 +1,22 @@
 """Exact join of texts whose word sequences are nearly the same, by a token-group matrix.
 
-A text's set holds its distinct sequences of some words.  Similar sets are
-put in groups, each block of a group keeps the union of its members' tokens,
-and a set is compared with a block's members only if it shares enough tokens
-with that union to reach the wanted similarity with any of them.
-
-Sets share a key where several random orders of all tokens put the same tokens
-of theirs first.  So many keys are made that two sets just as similar as wanted
-have none in common with a chance below MISSED; texts that merely have a common
-passage seldom share one.
-
-Each text is first compared within one group only, its home.  Its other groups
-are opened only where they hold texts that don't hang together yet, so a large
-family of near copies is compared about once.
+A text's set holds its distinct sequences of some words, its tokens.  Similar
+sets are put in groups, which are cut into blocks.  How many of a set's tokens
+occur in the union of the others in a block bounds what it shares with any one
+of them; only if that is enough is the set compared with them one by one.
+
+Two sets as similar as wanted always share one of their rarest tokens, if all
+sets use the same order of tokens.  The order comes from counts of all tokens in
+a table of fixed size; counts decide how fast the join is, not what it finds.
+
+Each text is first compared within one group only, its home, led by the text
+most like the others.  Its other groups are opened only where they hold texts
+that don't hang together yet, so a family of near copies is compared about once.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,37 +29,45 @@ from postlens.llm.rows import append_columns, slices
 from postlens.llm.words import NOT_SPACE, cut_words, distinct, mix, shingles
 
 SLOTS = 1 << 22
-MISSED = 1e-9
+COUNTERS = 1 << 16
+COUNTER_SHIFT = np.uint64(48)
 
 
 def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80,
-                  id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``id_column``, ``n_shingles`` and ``component_id`` for each row of ``docs``.
+                  id_column: str = "doc_id", text_column: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
+    """``id_column``, ``n_shingles``, ``component_id``, ``group_id`` and the columns ``keep`` for each row of ``docs``.
 
     Texts link when 100 * shared >= percent * all of their distinct sequences
     of ``words`` words; a shorter text is one sequence.  ``component_id`` is the
     smallest id reachable by links, the row's own included.  A null or wordless
     text has no sequences and links with nothing, nor does a row without an id.
+    ``group_id`` tells groups apart even where different texts repeat an id; it
+    is null for texts without sequences.
     Repeated rows link like other equal texts.  An empty table gives no rows.
     """
-    texts = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
+    texts = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"), *keep)
     sets = append_columns(texts, "text", [("n_shingles", T.LongType()), ("item", T.LongType())],
-                          lambda t: _set_columns(t, words), keep=["doc"]).checkpoint()
-    roots = components.connected(_links(texts.where("doc is not null and text is not null"), sets, words, percent))
+                          lambda t: _set_columns(t, words), keep=["doc", *keep]).checkpoint()
+    named = texts.where("doc is not null and text is not null").select("doc", "text")
+    roots = components.connected(_links(named, sets, words, percent))
     rooted = (sets.join(roots, sets.item == roots.node, "left")
-              .select("doc", "n_shingles", F.coalesce("component", "item").alias("root")))
+              .select("doc", "n_shingles", F.coalesce("component", "item").alias("root"), *keep))
     lowest = (rooted.where("root is not null").groupBy("root").agg(F.min("doc").alias("lowest"), F.count("*").alias("n"))
               .where("n > 1").drop("n").checkpoint())  # as a table of its own, so that the join can split a large group
     return rooted.join(lowest, "root", "left").select(
         F.col("doc").alias(id_column), "n_shingles",
-        F.when(F.col("doc").isNotNull(), F.coalesce("lowest", "doc")).alias("component_id"))
+        F.when(F.col("doc").isNotNull(), F.coalesce("lowest", "doc")).alias("component_id"),
+        F.col("root").alias("group_id"), *keep)
 
 
 def _links(texts: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """Enough links between sets to tell which of them hang together."""
-    keys = texts.select("text").mapInArrow(lambda batches: _key_rows(batches, words, percent), "key long, item long")
-    kept = (sets.where("item is not null and doc is not null").groupBy("item").agg(F.min("doc").alias("doc")))
-    members = groups.with_homes(groups.led_groups(keys)).join(kept, "item").checkpoint()
+    counts = token_counts(texts, words)
+    keys = texts.select("text").mapInArrow(lambda batches: _key_rows(batches, words, percent, counts),
+                                           "key long, item long, rarity int")
+    kept = (sets.where("item is not null and doc is not null").groupBy("item")
+            .agg(F.min("doc").alias("doc"), F.max("n_shingles").alias("size")))
+    members = groups.central_groups(keys).join(kept, "item").checkpoint()
     texts = _likely(texts, members.select("doc"))
 
     def compare(rows: DataFrame, *task: str) -> DataFrame:
@@ -115,33 +120,50 @@ def _new_sets(batches: Iterator[pa.RecordBatch], words: int):
         yield tokens[np.repeat(new, counts)], np.concatenate([[0], np.cumsum(counts[new])]), ids[new]
 
 
-def _key_rows(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
+def token_counts(texts: DataFrame, words: int) -> np.ndarray:
+    """How many different texts' tokens fall into each of COUNTERS slots by their hash."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for tokens, _, _ in _new_sets(batches, words):
+            counts += np.bincount((tokens >> COUNTER_SHIFT).astype(np.int64), minlength=COUNTERS)
+        slots = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts[slots])], ["slot", "n"])
+
+    total = np.zeros(COUNTERS, np.int64)
+    for slot, n in texts.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n")).collect():
+        total[slot] = n
+    return total
+
+
+def _key_rows(batches: Iterator[pa.RecordBatch], words: int, percent: int, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
     for tokens, offsets, ids in _new_sets(batches, words):
-        items = pa.array(ids.view(np.int64))
-        for keys in set_keys(tokens, offsets, percent):
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), items], ["key", "item"])
+        keys, owners = prefixes(tokens, offsets, percent, counts)
+        common = np.log2(counts[(keys >> COUNTER_SHIFT).astype(np.int64)] + 1)
+        rarity = 32767 - 500 * np.bincount(owners, common, len(ids)) / np.maximum(np.bincount(owners, minlength=len(ids)), 1)
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(ids[owners].view(np.int64)),
+                                          pa.array(rarity[owners].astype(np.int32))], ["key", "item", "rarity"])
 
 
-@cache
-def key_shape(percent: int) -> tuple[int, int]:
-    """How many keys a set has, and how many token orders each is made from."""
-    orders = max(1, int(math.log(0.4) / math.log(percent / 100))) if percent < 100 else 8
-    agree = min((percent / 100) ** orders, 1 - MISSED)
-    return math.ceil(math.log(MISSED) / math.log1p(-agree)), orders
+def prefixes(tokens: np.ndarray, offsets: np.ndarray, percent: int, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest tokens of each set and the sets' positions: so many that two sets as similar as wanted share one.
+
+    All sets use one order of tokens, by their counts, then their hashes.  A set
+    may lack 100 - ``percent`` of its tokens in a similar one, so one more is enough.
+    """
+    sizes = np.diff(offsets)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.lexsort((tokens, counts[(tokens >> COUNTER_SHIFT).astype(np.int64)], owner))
+    place = np.arange(len(tokens)) - np.repeat(offsets[:-1], sizes)
+    rare = place <= np.repeat(sizes - -(-percent * sizes // 100), sizes)
+    return tokens[order[rare]], owner[rare]
 
 
-def set_keys(tokens: np.ndarray, offsets: np.ndarray, percent: int) -> Iterator[np.ndarray]:
-    """One key for each set at a time; sets as similar as wanted have at least one in common.  No set may be empty."""
-    if len(offsets) < 2:
-        return
-    count, orders = key_shape(percent)
-    numbers = np.random.default_rng(11).integers(0, 1 << 32, (count, orders, 2), dtype=np.uint32)
-    values = (tokens >> np.uint64(32)).astype(np.uint32)
-    for turn, order in enumerate(numbers):
-        keys = np.full(len(offsets) - 1, turn + 1, np.uint64)
-        for factor, shift in order:
-            keys = mix(keys + np.minimum.reduceat(values * (factor | np.uint32(1)) + shift, offsets[:-1]))
-        yield keys
+def may_link(tokens: np.ndarray, offsets: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets share enough tokens with the union of all the others to link with one as small as the smallest."""
+    _, at, counts = np.unique(tokens, return_inverse=True, return_counts=True)
+    sizes = np.diff(offsets)
+    shared = np.diff(np.concatenate([[0], np.cumsum(counts[at] > 1)])[offsets])
+    return (100 + percent) * shared >= percent * (sizes + sizes.min(initial=1 << 40))
 
 
 def _compare(table: pa.Table, words: int, percent: int) -> pa.Table:
@@ -150,9 +172,8 @@ def _compare(table: pa.Table, words: int, percent: int) -> pa.Table:
     texts = texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts
     tokens, offsets, ids = _token_sets(texts, words)
     ids, sizes = ids.view(np.int64), np.diff(offsets)
-    owner = np.repeat(np.arange(len(ids)), sizes)
     order = np.argsort(tokens, kind="stable")
-    postings, sorted_tokens = owner[order], tokens[order]
+    postings, ordered = np.repeat(np.arange(len(ids)), sizes)[order], tokens[order]
     parent = list(range(len(ids)))
 
     def root(i: int) -> int:
@@ -160,11 +181,9 @@ def _compare(table: pa.Table, words: int, percent: int) -> pa.Table:
             parent[i] = i = parent[parent[i]]
         return i
 
-    for q in range(len(ids)):
+    for q in np.flatnonzero(may_link(tokens, offsets, percent)).tolist():
         own = tokens[offsets[q]:offsets[q + 1]]
-        low, high = np.searchsorted(sorted_tokens, own, "left"), np.searchsorted(sorted_tokens, own, "right")
-        if 100 * np.count_nonzero(high > low) < percent * len(own):
-            continue
+        low, high = np.searchsorted(ordered, own, "left"), np.searchsorted(ordered, own, "right")
         lengths = high - low
         at = np.repeat(low - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
         shared = np.bincount(postings[at], minlength=len(ids))

@@ -77,7 +77,8 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share nine in ten of their three-word sequences."""
-    return jaccard.similar_texts(read(spark, tables_dir, "documents").select("doc_id", "text"), words=3, percent=90)
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return jaccard.similar_texts(docs, words=3, percent=90).select("doc_id", "n_shingles", "component_id")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

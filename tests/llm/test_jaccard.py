@@ -63,22 +63,30 @@ def test_same_components_as_comparing_all_pairs(spark, monkeypatch, seed, words,
 
 
 @pytest.mark.parametrize("percent", [80, 90])
-def test_sets_as_similar_as_wanted_always_share_a_key(percent):
+def test_sets_as_similar_as_wanted_share_a_rare_token(percent):
     rng = np.random.default_rng(5)
+    counts = rng.integers(0, 50, jaccard.COUNTERS)
     for _ in range(2000):
         size = int(rng.choice([rng.integers(1, 120), rng.integers(100, 900)]))
-        union = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
+        union = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64) * np.uint64(2))
         differ = (100 - percent) * len(union) // 100
         cut = int(rng.integers(0, differ + 1))
         a, b = union[cut:], np.delete(union, rng.permutation(np.arange(cut, len(union)))[:differ - cut])
         if not len(a) or not len(b):
             continue
-        tokens, offsets = np.concatenate([a, b]), np.array([0, len(a), len(a) + len(b)])
-        keys = [set(), set()]
-        for found in jaccard.set_keys(tokens, offsets, percent):
-            for key, own in zip(found.tolist(), keys, strict=True):
-                own.add(key)
-        assert keys[0] & keys[1]
+        offsets = np.array([0, len(a), len(a) + len(b)])
+        tokens, owners = jaccard.prefixes(np.concatenate([a, b]), offsets, percent, counts)
+        assert set(tokens[owners == 0].tolist()) & set(tokens[owners == 1].tolist())
+        assert jaccard.may_link(np.concatenate([a, b]), offsets, percent).all()
+
+
+def test_unrelated_texts_are_not_compared():
+    rng = np.random.default_rng(1)
+    common = np.arange(40, dtype=np.uint64)
+    sets = [np.sort(np.concatenate([common, rng.integers(1000, 1 << 60, 60, dtype=np.uint64)])) for _ in range(50)]
+    near = np.sort(np.concatenate([sets[0][:-5], rng.integers(1000, 1 << 60, 5, dtype=np.uint64)]))
+    offsets = np.arange(52) * 100
+    assert np.flatnonzero(jaccard.may_link(np.concatenate([*sets, np.sort(near)]), offsets, 80)).tolist() == [0, 50]
 
 
 def test_odd_tables(spark):
@@ -87,4 +95,4 @@ def test_odd_tables(spark):
     rows = [(7, "a b c d e f", "x"), (7, "a b c d e f", "y"), (None, "a b c d e f", "z"), (9, "a b c d e f", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, component_id string")
     found = jaccard.similar_texts(docs).orderBy(F.col("doc_id").asc_nulls_last()).collect()
-    assert [tuple(r) for r in found] == [(7, 2, 7), (7, 2, 7), (9, 2, 7), (None, 2, None)]
+    assert [tuple(r)[:3] for r in found] == [(7, 2, 7), (7, 2, 7), (9, 2, 7), (None, 2, None)]
