@@ -27,12 +27,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares four in five of its five-word sequences: the one with the lowest id.
 
-    Of rows that repeat an id and its text, one stays.  Documents without an id stay.
+    Texts are told apart by id and content, so one that shares its id with a
+    near copy stays.  Of rows that repeat both, one stays.  Documents without
+    an id stay.
     """
-    groups = jaccard.similar_texts(docs, words=5, percent=80)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    numbered = docs.where("doc_id is not null").join(copies, "doc_id", "left_anti").select(docs.columns)
-    return numbered.dropDuplicates(["doc_id", "text"]).unionByName(docs.where("doc_id is null"))
+    marked = docs.where("doc_id is not null").withColumn("_text", F.xxhash64("text"))
+    groups = jaccard.similar_texts(marked, words=5, percent=80, keep=("_text",)).where("group_id is not null")
+    first = groups.groupBy("group_id").agg(F.min(F.struct("doc_id", "_text")).alias("first"), F.count("*").alias("n"))
+    copies = (groups.join(first.where("n > 1"), "group_id").where("struct(doc_id, _text) != first")
+              .select("doc_id", "_text").distinct())
+    kept = marked.join(copies, ["doc_id", "_text"], "left_anti").dropDuplicates(["doc_id", "_text"])
+    return kept.select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
