@@ -30,17 +30,28 @@ def with_blocks(members: DataFrame) -> DataFrame:
 
 
 def central_groups(keys: DataFrame) -> DataFrame:
-    """``leader``, ``item`` and ``home`` of every group of two or more, led by the item that is most like the others.
+    """``leader``, ``item`` and ``own`` of every group of two or more, led by the item that is most like the others.
 
     ``keys`` has the columns key, item and rarity, from 0 to 32767.  The leader
     of a key is its item of least rarity; its number joins the rarity and most
-    of the item's bits, so two leaders may rarely share one group.  An item's
-    home is its first group in the order of leaders.  Keys are counted and then
-    joined, so a common key is split over tasks.
+    of the item's bits, so two leaders may rarely share one group; ``own`` is the
+    number of the item itself.  Keys are counted and then joined, so a common
+    key is split over tasks.
     """
     keys = keys.withColumn("own", F.expr("shiftleft(cast(rarity as long), 48) | shiftrightunsigned(item, 16)"))
     heads = keys.groupBy("key").agg(F.min("own").alias("leader"), F.max("own").alias("last")).where("leader < last")
-    members = keys.join(heads, "key").select("leader", "item", "own").distinct()
+    return keys.join(heads, "key").select("leader", "item", "own").distinct()
+
+
+def by_width(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members of groups that fit in one block, and those of larger groups."""
+    sizes = members.groupBy("leader").agg((_blocks("true") > 1).alias("wide"))
+    sized = members.join(sizes, "leader")
+    return sized.where("not wide").drop("wide"), sized.where("wide").drop("wide")
+
+
+def with_homes(members: DataFrame) -> DataFrame:
+    """Adds ``home``, the item's first group in the order of leaders."""
     return members.withColumn("home", F.min("leader").over(Window.partitionBy("item")))
 
 

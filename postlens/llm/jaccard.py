@@ -5,9 +5,13 @@ sets are put in groups, which are cut into blocks.  How many of a set's tokens
 occur in the union of the others in a block bounds what it shares with any one
 of them; only if that is enough is the set compared with them one by one.
 
-Two sets as similar as wanted always share one of their rarest tokens, if all
-sets use the same order of tokens.  The order comes from counts of all tokens in
-a table of fixed size; counts decide how fast the join is, not what it finds.
+Sets share a key where several random orders of all tokens put the same tokens
+of theirs first.  So many keys are made that two sets just as similar as wanted
+have none in common with a chance below MISSED.  Where that makes a group of
+more than one block, its sets are grouped anew by their rarest tokens: similar
+ones always share one of them, if all sets use the same order, but those that
+merely have a passage in common or were edited too much don't.  The order comes
+from counts of all tokens in a table of fixed size.
 
 Each text is first compared within one group only, its home, led by the text
 most like the others.  Its other groups are opened only where they hold texts
@@ -16,7 +20,9 @@ that don't hang together yet, so a family of near copies is compared about once.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +35,7 @@ from postlens.llm.rows import append_columns, slices
 from postlens.llm.words import NOT_SPACE, cut_words, distinct, mix, shingles
 
 SLOTS = 1 << 22
+MISSED = 1e-9
 COUNTERS = 1 << 16
 COUNTER_SHIFT = np.uint64(48)
 
@@ -63,11 +70,17 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80,
 def _links(texts: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """Enough links between sets to tell which of them hang together."""
     counts = token_counts(texts, words)
-    keys = texts.select("text").mapInArrow(lambda batches: _key_rows(batches, words, percent, counts),
-                                           "key long, item long, rarity int")
+
+    def grouped(some: DataFrame, rare_tokens: bool) -> DataFrame:
+        keys = some.select("text").mapInArrow(lambda batches: _key_rows(batches, words, percent, counts, rare_tokens),
+                                              "key long, item long, rarity int")
+        return groups.central_groups(keys).join(kept, "item")
+
     kept = (sets.where("item is not null and doc is not null").groupBy("item")
             .agg(F.min("doc").alias("doc"), F.max("n_shingles").alias("size")))
-    members = groups.central_groups(keys).join(kept, "item").checkpoint()
+    narrow, wide = groups.by_width(grouped(texts, False).checkpoint())
+    finer = grouped(_likely(texts, wide.select("doc")), True)
+    members = groups.with_homes(narrow.unionByName(finer).distinct()).checkpoint()
     texts = _likely(texts, members.select("doc"))
 
     def compare(rows: DataFrame, *task: str) -> DataFrame:
@@ -120,12 +133,16 @@ def _new_sets(batches: Iterator[pa.RecordBatch], words: int):
         yield tokens[np.repeat(new, counts)], np.concatenate([[0], np.cumsum(counts[new])]), ids[new]
 
 
+def _slots(tokens: np.ndarray) -> np.ndarray:
+    return (tokens >> COUNTER_SHIFT).astype(np.int64)
+
+
 def token_counts(texts: DataFrame, words: int) -> np.ndarray:
     """How many different texts' tokens fall into each of COUNTERS slots by their hash."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int64)
         for tokens, _, _ in _new_sets(batches, words):
-            counts += np.bincount((tokens >> COUNTER_SHIFT).astype(np.int64), minlength=COUNTERS)
+            counts += np.bincount(_slots(tokens), minlength=COUNTERS)
         slots = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts[slots])], ["slot", "n"])
 
@@ -135,13 +152,40 @@ def token_counts(texts: DataFrame, words: int) -> np.ndarray:
     return total
 
 
-def _key_rows(batches: Iterator[pa.RecordBatch], words: int, percent: int, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _key_rows(batches: Iterator[pa.RecordBatch], words: int, percent: int, counts: np.ndarray,
+              rare_tokens: bool) -> Iterator[pa.RecordBatch]:
+    """Each set's keys, either its rarest tokens or those of random orders, with its rarity."""
     for tokens, offsets, ids in _new_sets(batches, words):
-        keys, owners = prefixes(tokens, offsets, percent, counts)
-        common = np.log2(counts[(keys >> COUNTER_SHIFT).astype(np.int64)] + 1)
-        rarity = 32767 - 500 * np.bincount(owners, common, len(ids)) / np.maximum(np.bincount(owners, minlength=len(ids)), 1)
-        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(ids[owners].view(np.int64)),
-                                          pa.array(rarity[owners].astype(np.int32))], ["key", "item", "rarity"])
+        rarest, owners = prefixes(tokens, offsets, percent, counts)
+        common = np.bincount(owners, np.log2(counts[_slots(rarest)] + 1), len(ids))
+        rarity = (32767 - 500 * common / np.maximum(np.bincount(owners, minlength=len(ids)), 1)).astype(np.int32)
+        found = [(rarest, owners)] if rare_tokens else (
+            (keys, np.arange(len(ids))) for keys in set_keys(tokens, offsets, percent))
+        for keys, own in found:
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(ids[own].view(np.int64)),
+                                              pa.array(rarity[own])], ["key", "item", "rarity"])
+
+
+@cache
+def key_shape(percent: int) -> tuple[int, int]:
+    """How many keys a set has, and how many token orders each is made from."""
+    orders = max(1, int(math.log(0.4) / math.log(percent / 100))) if percent < 100 else 8
+    agree = min((percent / 100) ** orders, 1 - MISSED)
+    return math.ceil(math.log(MISSED) / math.log1p(-agree)), orders
+
+
+def set_keys(tokens: np.ndarray, offsets: np.ndarray, percent: int) -> Iterator[np.ndarray]:
+    """One key for each set at a time; sets as similar as wanted have at least one in common.  No set may be empty."""
+    if len(offsets) < 2:
+        return
+    count, orders = key_shape(percent)
+    numbers = np.random.default_rng(11).integers(0, 1 << 32, (count, orders, 2), dtype=np.uint32)
+    values = (tokens >> np.uint64(32)).astype(np.uint32)
+    for turn, order in enumerate(numbers):
+        keys = np.full(len(offsets) - 1, turn + 1, np.uint64)
+        for factor, shift in order:
+            keys = mix(keys + np.minimum.reduceat(values * (factor | np.uint32(1)) + shift, offsets[:-1]))
+        yield keys
 
 
 def prefixes(tokens: np.ndarray, offsets: np.ndarray, percent: int, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -152,7 +196,7 @@ def prefixes(tokens: np.ndarray, offsets: np.ndarray, percent: int, counts: np.n
     """
     sizes = np.diff(offsets)
     owner = np.repeat(np.arange(len(sizes)), sizes)
-    order = np.lexsort((tokens, counts[(tokens >> COUNTER_SHIFT).astype(np.int64)], owner))
+    order = np.lexsort((tokens, counts[_slots(tokens)], owner))
     place = np.arange(len(tokens)) - np.repeat(offsets[:-1], sizes)
     rare = place <= np.repeat(sizes - -(-percent * sizes // 100), sizes)
     return tokens[order[rare]], owner[rare]

@@ -26,7 +26,7 @@ from postlens.llm.rows import append_columns
 KINDS = ("email", "ip", "card", "phone", "login", "identifier")
 SPANS = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()),
                                   T.StructField("end", T.IntegerType())]))
-#: Names that announce an identifier, in lower case; they count in title and upper case, too.
+#: Names that announce an identifier, in lower case; they count in title and upper case, too, but only as whole words.
 CUES = ("account", "acct", "api_key", "apikey", "bic", "compte", "cuenta", "iban", "konto", "passport", "passwd",
         "password", "secret", "ssn", "swift", "token")
 
@@ -38,7 +38,7 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*\Z")
 _USER_URL = re.compile(r"://[^\s/?#@\"'<>]+@[^\s/?#\"'<>]+")
-_IDENTIFIER = re.compile(r"(?:[ _-]?(?:no|nr|id|number|key))?\.?[\"']?\s{0,2}[:=#]?\s{0,2}[\"']?([A-Za-z0-9_-]{6,})")
+_IDENTIFIER = re.compile(r"(?:[ _-]?(?:no|nr|id|number|key))?(?![A-Za-z0-9])\.?[\"']?\s{0,2}[:=#]?\s{0,2}[\"']?([A-Za-z0-9_-]{6,})")
 
 
 def find_personal_data(docs: DataFrame, text_column: str = "text", spans_column: str = "spans",
@@ -80,7 +80,7 @@ def _anchors():
         anchors.add_word(anchor, anchor)
     for cue in CUES:
         for form in (cue, cue.title(), cue.upper()):
-            anchors.add_word(form, "cue")
+            anchors.add_word(form, len(form))
     anchors.make_automaton()
     return anchors
 
@@ -123,7 +123,7 @@ def text_spans(text: str) -> list[tuple[int, int, int]]:
                 if url := _USER_URL.match(text, colon):
                     login_end = url.end()
                     found.append((4, scheme.start(), login_end))
-        elif at >= identifier_end and (run := _IDENTIFIER.match(text, at + 1)):
+        elif at >= identifier_end and _begins_word(text, at + 1 - anchor) and (run := _IDENTIFIER.match(text, at + 1)):
             if any(c.isdigit() for c in run[1]):
                 identifier_end = run.end(1)
                 found.append((5, run.start(1), identifier_end))
@@ -131,6 +131,11 @@ def text_spans(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
+def _begins_word(text: str, at: int) -> bool:
+    """Whether a name of an identifier that begins here is a word of its own, as in ``my_token`` or ``userToken``."""
+    return at == 0 or not text[at - 1].isalnum() or text[at].isupper() and text[at - 1].islower()
+
+
 def _is_card(run: str) -> bool:
     digits = [int(c) for c in run if c.isdigit()]
     if not 13 <= len(digits) <= 19:

@@ -50,3 +50,12 @@ def test_odd_rows(spark):
     assert masked[0].text is None and masked[1].text == "" and masked[2].text.endswith("word <EMAIL>")
     assert masked[0].spans == "x"
     assert personal_data.mask_personal_data(docs.limit(0)).columns == docs.columns
+
+
+def test_names_of_identifiers_count_as_whole_words():
+    # Made-up numbers and passwords.
+    for text in ("secretary2020 left", "cubic 123456", "tokenizer99 runs", "swiftly 1234567", "Accountant2020x"):
+        assert personal_data.mask_text(text) == text
+    for text in ("secret abc1234", "my_token=abc1234", "userToken: abc1234", "BIC abc1234", "account no. abc1234",
+                 "password_key abc1234"):
+        assert personal_data.mask_text(text) == text.replace("abc1234", "<IDENTIFIER>")
