@@ -8,7 +8,7 @@ are followed down, to the records that were damaged, lost, added or moved.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RANGE_BYTES = 1 << 16
@@ -51,13 +51,13 @@ def audit(first: DataFrame, second: DataFrame, range_bytes: int = RANGE_BYTES, f
     replicas = [replica.withColumn("node", F.floor(F.col("offset") / range_bytes)).checkpoint()
                 for replica in (first, second)]
     trees = [_tree(replica, fanout, levels) for replica in replicas]
-    differing = _differing(trees[0][-1], trees[1][-1])
+    differing = _differing(trees[0][-1], trees[1][-1]).checkpoint()
     for level in range(levels - 1, -1, -1):
-        below = _differing(trees[0][level], trees[1][level])
-        parent = below.withColumn("child", F.col("node")).withColumn("node", F.floor(F.col("node") / fanout))
-        differing = parent.join(differing, ["archive", "node"], "left_semi").select(
-            "archive", F.col("child").alias("node"))
-    differing = differing.checkpoint()
+        # Only children of differing nodes go on to the comparison.
+        above = differing.withColumnRenamed("node", "parent")
+        below = (tree[level].withColumn("parent", _parent(level, fanout, levels)).join(above, ["archive", "parent"], "left_semi")
+                 .drop("parent") for tree in trees)
+        differing = _differing(*below).checkpoint()
     order = Window.partitionBy("archive", "record_id").orderBy("offset")
     a, b = (replica.join(differing, ["archive", "node"], "left_semi")
             .select("archive", F.coalesce("record_id", F.lit(-1)).alias("record_id"),
@@ -72,16 +72,20 @@ def audit(first: DataFrame, second: DataFrame, range_bytes: int = RANGE_BYTES, f
                     status.alias("status"), "first", "second"))
 
 
+def _parent(level: int, fanout: int, levels: int) -> Column:
+    """The node above a node of this level; the top one has all that are left."""
+    return F.floor(F.col("node") / fanout) if level < levels - 1 else F.lit(0).cast("long")
+
+
 def _tree(replica: DataFrame, fanout: int, levels: int) -> list[DataFrame]:
     """Hashes of the offset ranges, then of ever larger groups of them, the last one per archive."""
     leaf = F.transform(F.array_sort(F.collect_list(F.struct("offset", "length", "digest"))),
                        lambda r: F.concat_ws(":", r["offset"], r["length"], r["digest"]))
     tree = [replica.groupBy("archive", "node").agg(F.sha2(F.concat_ws(",", leaf), 256).alias("hash")).checkpoint()]
     for level in range(levels):
-        node = F.floor(F.col("node") / fanout) if level < levels - 1 else F.lit(0).cast("long")
         children = F.array_sort(F.collect_list(F.struct(F.col("node").alias("child"), "hash")))
         hashes = F.transform(children, lambda c: F.concat_ws(":", c["child"], c["hash"]))
-        tree.append(tree[-1].groupBy("archive", node.alias("parent")).agg(
+        tree.append(tree[-1].groupBy("archive", _parent(level, fanout, levels).alias("parent")).agg(
             F.sha2(F.concat_ws(",", hashes), 256).alias("hash")).withColumnRenamed("parent", "node"))
     return tree
 

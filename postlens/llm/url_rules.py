@@ -17,6 +17,7 @@ LISTED = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.exampl
           ("block", "net/fr/"))
 LEAST_SUPPORT = 0.001
 LEAST_CONFIDENCE = 0.6
+LEAST_PAGES = 10
 _BAD = "!bad"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -52,14 +53,21 @@ def mine_rules(pages: DataFrame, labels: DataFrame, support: float = LEAST_SUPPO
                confidence: float = LEAST_CONFIDENCE) -> DataFrame:
     """Token combinations that go with bad pages: ``token``, the rarest of them, ``tokens`` and ``confidence``.
 
-    ``labels`` has page_id and bad (boolean).  A rule holds in at least
-    ``support`` of all labelled pages, and ``confidence`` of the pages with its
-    tokens are bad.  Rules that contain another rule's tokens are left out.
+    ``labels`` has page_id and bad (boolean).  Rules are mined from two thirds
+    of the labelled pages, chosen by id.  A rule holds in at least ``support`` of
+    them and in LEAST_PAGES pages, and ``confidence`` of the pages with its
+    tokens are bad.  It must be as right on the other third, too, where at least
+    a third of LEAST_PAGES pages have its tokens.  Rules that contain another
+    rule's tokens are left out.  Null URLs have no tokens and null labels don't
+    count; without labels there are no rules.
     """
     marks = labels.where("bad is not null").select("page_id", "bad")
-    baskets = (pages.select("page_id", url_tokens(F.col("url")).alias("tokens")).join(marks, "page_id")
+    labelled = pages.select("page_id", url_tokens(F.col("url")).alias("tokens")).join(marks, "page_id")
+    kept_out = F.pmod(F.xxhash64("page_id"), F.lit(3)) == 0
+    baskets = (labelled.where(~kept_out)
                .select(F.when(F.col("bad"), F.array_append("tokens", F.lit(_BAD))).otherwise(F.col("tokens"))
                        .alias("items")).where("size(items) > 0"))
+    support = max(support, min(1.0, LEAST_PAGES / max(1, baskets.count())))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
     rules = (model.associationRules.where(F.col("consequent") == F.array(F.lit(_BAD)))
              .select(F.array_sort("antecedent").alias("tokens"), "confidence"))
@@ -69,7 +77,12 @@ def mine_rules(pages: DataFrame, labels: DataFrame, support: float = LEAST_SUPPO
     wider = rules.select(F.col("tokens").alias("fewer"), F.explode("tokens").alias("token"))
     wider = (rules.withColumn("token", F.explode("tokens")).join(wider, "token")
              .where("size(fewer) < size(tokens) and size(array_except(fewer, tokens)) = 0").select("tokens").distinct())
-    return rarest.join(wider, "tokens", "left_anti").select("token", "tokens", "confidence")
+    tried = (labelled.where(kept_out).select("bad", F.col("tokens").alias("own"), F.explode("tokens").alias("token"))
+             .join(rarest, "token").where("size(array_except(tokens, own)) = 0")
+             .groupBy("tokens").agg(F.avg(F.col("bad").cast("int")).alias("right"), F.count("*").alias("pages"))
+             .where((F.col("right") >= confidence) & (3 * F.col("pages") >= LEAST_PAGES)))
+    return (rarest.join(wider, "tokens", "left_anti").join(tried, "tokens", "left_semi")
+            .select("token", "tokens", "confidence"))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:

@@ -31,3 +31,13 @@ def test_finds_exactly_the_damaged_records(pages):
         by_id.setdefault(row.status, set()).add(row.record_id)
     assert by_id["altered"] == {17, 300} and by_id["missing"] == {599}
     assert by_id.get("moved", set()) <= {600, 601} and set(by_id) <= {"altered", "missing", "moved"}
+
+
+def test_only_children_of_differing_nodes_are_compared(pages, monkeypatch):
+    compared = []
+    plain = fixity._differing
+    monkeypatch.setattr(fixity, "_differing", lambda a, b: compared.append((a.count(), b.count())) or plain(a, b))
+    damaged = pages.selectExpr("page_id", "url", "if(page_id = 17, replace(html, 'page', 'pAge'), html) as html", "offset")
+    found = fixity.audit(fixity.manifest(pages), fixity.manifest(damaged), range_bytes=500, fanout=3, levels=6)
+    assert found.count() == 1
+    assert compared[0][0] > 1 and all(a <= 3 and b <= 3 for a, b in compared[2:])

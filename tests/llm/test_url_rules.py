@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from postlens.llm import url_rules
@@ -44,3 +46,11 @@ def test_empty_tables(spark):
     labels = spark.createDataFrame([], "page_id long, bad boolean")
     rules = url_rules.mine_rules(pages, labels)
     assert rules.count() == 0 and url_rules.judge_urls(pages, rules).count() == 0
+
+
+def test_labels_that_have_nothing_to_do_with_the_url_give_no_rules(spark):
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(200)]
+    rows = [(i, f"http://a.org/{rng.choice(words)}/{rng.choice(words)}/{i % 5}", rng.random() < 0.2) for i in range(1500)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, bad boolean")
+    assert url_rules.mine_rules(pages.drop("bad"), pages.drop("url")).count() == 0
