@@ -18,7 +18,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from postlens.plans import archive_jobs, archive_queries, profile_store, ranking_store
+from postlens.plans import archive_jobs, archive_queries, erasure_jobs, insight_jobs, profile_store, ranking_store
 from postlens.session import build_session
 
 PACKAGES = ("postlens.plans.", "postlens.streaming.")
@@ -63,6 +63,19 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     archive_jobs.refresh_results(archive_queries.lines(spark, args.tables), args.store)
 
 
+def sketch_authors(spark: SparkSession, args: argparse.Namespace) -> None:
+    insight_jobs.store_sketches(archive_queries.posts(spark, args.tables), args.store)
+
+
+def weekly_reach(spark: SparkSession, args: argparse.Namespace) -> None:
+    found = insight_jobs.weekly_reach(spark, args.store, args.first, args.last)
+    found.write.mode("errorifexists").parquet(args.out)
+
+
+def erase_account(spark: SparkSession, args: argparse.Namespace) -> None:
+    erasure_jobs.erase_account(spark, args.tables, args.store, args.account)
+
+
 #: Each command with its function, what it does, and its arguments; those with a default are options.
 TABLES = ("tables", str, "folder holding tweets.parquet, tweet_lines.parquet and result_cells.parquet")
 STORE = ("store", str, "folder of the store, made by the first run")
@@ -75,6 +88,11 @@ COMMANDS = {
     "trending": (trending, "store the hashtags on the rise", TABLES, STORE, *DAYS, ("k", int, "tags for each day", 100)),
     "load-profiles": (load_profiles, "load one column of the hashtag profiles",
                       ("column", str, "counts or users"), TABLES, STORE),
+    "sketch-authors": (sketch_authors, "store daily sketches of each hashtag's authors", TABLES, STORE),
+    "weekly-reach": (weekly_reach, "estimate each hashtag's authors in the week up to each day, from stored sketches",
+                     STORE, *DAYS, ("out", str, "new folder")),
+    "erase-account": (erase_account, "write the archive and the results anew without an account",
+                      ("account", int, "number of the account"), TABLES, ("store", str, "new folder")),
     "refresh": (refresh, "rebuild and publish all results from the raw lines", TABLES, STORE),
 }
 

@@ -36,6 +36,26 @@ def country_counts(posts: DataFrame) -> DataFrame:
     return _count_by(post_countries(posts), "country")
 
 
+def country_audience(posts: DataFrame) -> DataFrame:
+    """(country, located, assigned, times, share): posts by country, those without a place in their author's usual one.
+
+    An author's usual country is the one that most of their posts name, ties by
+    name.  Posts whose author is unknown or never names one count under a null
+    country.  Posts are counted by author and country once, so that busy
+    authors and the many posts without a place send few rows on.
+    """
+    by_author = posts.groupBy("user_id", F.lower("country").alias("country")).agg(F.count(F.lit(1)).alias("n"))
+    named = by_author.where("country is not null")
+    usual = named.where("user_id is not null").groupBy("user_id").agg(
+        F.min(F.struct((-F.col("n")).alias("n"), "country")).getField("country").alias("country"))
+    unnamed = by_author.where("country is null").drop("country").join(usual, "user_id", "left")
+    nothing = F.lit(0).cast("bigint")
+    both = named.select("country", F.col("n").alias("located"), nothing.alias("assigned")).unionByName(
+        unnamed.select("country", nothing.alias("located"), F.col("n").alias("assigned")))
+    counts = both.groupBy("country").agg(F.sum("located").alias("located"), F.sum("assigned").alias("assigned"))
+    return with_shares(counts.withColumn("times", F.col("located") + F.col("assigned"))).drop("total")
+
+
 def by_count(key: str) -> list[Column]:
     """Order by times descending, then the key ascending by code point."""
     return [F.col("times").desc(), F.col(key).asc()]

@@ -23,20 +23,21 @@ def deleted_ids(tweets: DataFrame) -> DataFrame:
         "post_id is not null").distinct()
 
 
-def clean_posts(tweets: DataFrame) -> DataFrame:
+def clean_posts(tweets: DataFrame, *others: str) -> DataFrame:
     """Canonical posts with their ``post_id``, each id once, and none that a notice names.
 
     Of a post's copies the one archived first stays: by day, files without a
     day last, then by file and line.  A post without an id only loses exact
     repeats of its row.  Each task passes on one copy of a post at most.
+    ``others`` names columns of ``tweets`` to keep besides.
     """
-    rows = read_posts(tweets.where(~is_notice()), "id_str").withColumnRenamed("id_str", "post_id")
+    rows = read_posts(tweets.where(~is_notice()), "id_str", *others).withColumnRenamed("id_str", "post_id")
     order = [F.col("day").asc_nulls_last(), F.col("seq_file"), F.col("seq_line")]
     named = rows.where("post_id is not null").join(deleted_ids(tweets), "post_id", "left_anti")
     once = rank_within(named, ["post_id"], order, "_copy", 1)
     # Rows without an id are told apart by their place, so that they don't meet in one group.
-    others = rank_within(rows.where("post_id is null"), ["seq_file", "seq_line"], order, "_copy", 1)
-    return once.select(CLEAN_COLUMNS).unionByName(others.select(CLEAN_COLUMNS))
+    nameless = rank_within(rows.where("post_id is null"), ["seq_file", "seq_line"], order, "_copy", 1)
+    return once.select(*CLEAN_COLUMNS, *others).unionByName(nameless.select(*CLEAN_COLUMNS, *others))
 
 
 def dropped_rows(tweets: DataFrame, kept: int) -> dict[str, int]:

@@ -122,6 +122,25 @@ def trending_hashtags(posts: DataFrame, k: int = 100) -> DataFrame:
         "day", "rank", "hashtag", "times", "previous", "rise")
 
 
+def tags_once(posts: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` and the array ``tags`` of each post: its lower-cased tags, each once."""
+    return posts.select(*columns, F.array_distinct(lower_all(first_null_cut(F.col("hashtags")))).alias("tags"))
+
+
+def tag_pairs(posts: DataFrame) -> DataFrame:
+    """(low, high, together): how many posts carry both of two tags, low <= high; a tag with itself gives its posts."""
+    first = tags_once(posts).select("tags", F.explode("tags").alias("low"))
+    return (first.select("low", F.explode(F.filter("tags", lambda t: t >= F.col("low"))).alias("high"))
+            .groupBy("low", "high").agg(F.count(F.lit(1)).alias("together")))
+
+
+def both_ways(pairs: DataFrame, *columns: str) -> DataFrame:
+    """(hashtag, related) and ``columns`` of each pair of different tags, in either order."""
+    ways = F.explode(F.array(F.struct(F.col("low").alias("hashtag"), F.col("high").alias("related")),
+                             F.struct(F.col("high").alias("hashtag"), F.col("low").alias("related"))))
+    return pairs.where("low != high").select(ways.alias("way"), *columns).select("way.*", *columns)
+
+
 def related_hashtags(posts: DataFrame, k: int = 10) -> DataFrame:
     """(hashtag, rank, related, together, posts, share): the k tags most often used in the same posts as each tag.
 
@@ -129,19 +148,37 @@ def related_hashtags(posts: DataFrame, k: int = 10) -> DataFrame:
     the tag alone as a pair with itself, and spread by both tags.  Of a popular
     tag's pairs, each task passes on its k best only.
     """
-    tags = posts.select(F.array_distinct(lower_all(first_null_cut(F.col("hashtags")))).alias("tags"))
-    first = tags.select("tags", F.explode("tags").alias("low"))
-    pairs = (first.select("low", F.explode(F.filter("tags", lambda t: t >= F.col("low"))).alias("high"))
-             .groupBy("low", "high").agg(F.count(F.lit(1)).alias("together")))
-    ways = F.explode(F.array(F.struct(F.col("low").alias("hashtag"), F.col("high").alias("related")),
-                             F.struct(F.col("high").alias("hashtag"), F.col("low").alias("related"))))
-    both = pairs.where("low != high").select(ways.alias("way"), "together").select("way.*", "together")
-    ranked = rank_within(both, ["hashtag"], [F.col("together").desc(), F.col("related").asc()], "rank", k)
+    pairs = tag_pairs(posts)
+    ranked = rank_within(both_ways(pairs, "together"), ["hashtag"],
+                         [F.col("together").desc(), F.col("related").asc()], "rank", k)
     alone = pairs.where("low = high").select(F.col("low").alias("hashtag"), F.col("together").alias("posts"))
     return ranked.join(alone, "hashtag").select("hashtag", "rank", "related", "together", "posts",
                                                 (F.col("together") / F.col("posts")).alias("share"))
 
 
+def regional_hashtags(posts: DataFrame, k: int = 10) -> DataFrame:
+    """(country, rank, hashtag, times, expected, excess): the k tags that posts from a country use most beyond the rest.
+
+    A tag counts once for each post that names a country.  ``expected`` is what
+    the country would use of the tag if it had the tag's share of all uses.
+    Excesses are compared as whole numbers, multiplied by all uses.
+    """
+    uses = (tags_once(posts.where(F.col("country").isNotNull()), F.lower("country").alias("country"))
+            .select("country", F.explode("tags").alias("hashtag"))
+            .groupBy("country", "hashtag").agg(F.count(F.lit(1)).alias("times")))
+    by_country = uses.groupBy("country").agg(F.sum("times").cast("decimal(18,0)").alias("local"))
+    by_tag = uses.groupBy("hashtag").agg(F.sum("times").cast("decimal(18,0)").alias("everywhere"))
+    total = by_country.agg(F.sum("local").cast("decimal(18,0)")).scalar()
+    share = F.col("local") * F.col("everywhere")
+    scaled = (uses.join(by_country, "country").join(by_tag, "hashtag").withColumn("total", total)
+              .withColumn("share", share)
+              .withColumn("above", F.col("times").cast("decimal(18,0)") * F.col("total") - F.col("share")))
+    ranked = rank_within(scaled.where("above > 0"), ["country"], [F.col("above").desc(), F.col("hashtag").asc()], "rank", k)
+    return ranked.select("country", "rank", "hashtag", "times",
+                         *((F.col(part).cast("double") / F.col("total").cast("double")).alias(name)
+                           for part, name in (("share", "expected"), ("above", "excess"))))
+
+
 def rank_days(counts: DataFrame, k: int) -> DataFrame:
     """(day, rank, hashtag, times): the first k of each day of (day, hashtag, times)."""
     return rank_within(counts, ["day"], by_count(), "rank", k).select("day", "rank", "hashtag", "times")

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from postlens.plans import (archive_jobs, archive_queries, audience_queries, hashtag_queries, jobs, profile_store,
-                            ranking_store, store_queries, triplet_queries, user_queries)
+from postlens.plans import (archive_jobs, archive_queries, audience_queries, hashtag_queries, insight_jobs, jobs,
+                            profile_store, ranking_store, store_queries, triplet_queries, user_queries)
 from postlens.streaming import queries as streaming_queries
 from tests.compare import assert_same
 
@@ -79,6 +79,10 @@ CASES = {
     "clean_archive_job": (archive_jobs.clean_archive_job, archive_jobs.CLEAN_ARCHIVE_JOB_SQL),
     "account_history_job": (archive_jobs.account_history_job, archive_jobs.ACCOUNT_HISTORY_JOB_SQL),
     "related_hashtags_job": (archive_jobs.related_hashtags_job, archive_jobs.RELATED_HASHTAGS_JOB_SQL),
+    "country_audience_job": (insight_jobs.country_audience_job, insight_jobs.COUNTRY_AUDIENCE_JOB_SQL),
+    "regional_hashtags_job": (insight_jobs.regional_hashtags_job, insight_jobs.REGIONAL_HASHTAGS_JOB_SQL),
+    "hashtag_topics_job": (insight_jobs.hashtag_topics_job, insight_jobs.HASHTAG_TOPICS_JOB_SQL),
+    "trend_starters_job": (insight_jobs.trend_starters_job, insight_jobs.TREND_STARTERS_JOB_SQL),
     "user_hashtag_sets": (user_queries.user_hashtag_sets, user_queries.USER_HASHTAG_SETS_SQL),
     "streaming_hourly_hashtags": (streaming_queries.streaming_hourly_hashtags,
                                   streaming_queries.STREAMING_HOURLY_HASHTAGS_SQL),
