@@ -5,6 +5,11 @@ to the axis it then lies closest to.  A key joins several such hashes; each
 vector also goes to the keys next to its own (multiprobe), with one hash
 swapped for its second-closest axis.  Vectors that share a key are candidates,
 and every candidate pair is checked by its cosine in double precision.
+
+A large group of candidates gets a centre.  Any two vectors within half the
+widest linked angle of it link, so these are counted and not compared: only
+those further out are compared with the rest, which keeps the work on a family
+of close copies in proportion to its size.
 """
 
 from __future__ import annotations
@@ -48,14 +53,16 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.93, tables: int = TABL
 
     keys = points.select("part", "item", "vector").mapInArrow(
         lambda batches: _key_rows(batches, tables, hashes), "key long, item long")
-    members = groups.with_blocks(groups.led_groups(keys))
+    members = groups.led_groups(keys).checkpoint()
+    near = _near_centres(members, points, cosine).checkpoint()
+    tied = (near.groupBy("cell").agg(F.min("item").alias("lowest"), F.sum("copies").alias("total"))
+            .join(near, "cell").select(F.col("item").alias("a"), F.col("lowest").alias("b"),
+                                       (F.col("total") - F.col("copies")).alias("links")))
     shared = members.groupBy("item").agg(F.sort_array(F.collect_set("leader")).alias("leaders"))
-    pairs = (members.join(shared, "item").join(points.select("item", "part", "vector", "copies"), "item")
-             .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-             .select("leader", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                     "block", "item", "part", "copies", "leaders", "vector"))
+    pairs = (groups.untied_blocks(members.join(near.select("item", "cell"), "item", "left")).join(shared, "item")
+             .join(points.select("item", "part", "vector", "copies"), "item"))
     links = pairs.groupBy("leader", "low", "high").applyInArrow(
-        lambda table: _compare(table, cosine), "a long, b long, links long").checkpoint()
+        lambda table: _compare(table, cosine), "a long, b long, links long").unionByName(tied).checkpoint()
     linked = links.groupBy("a").agg(F.sum("links").alias("links"))
     found = (points.select("label", "vector", "item", "copies")
              .join(linked, F.col("item") == F.col("a"), "left")
@@ -70,22 +77,59 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.93, tables: int = TABL
                     F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept")))
 
 
+def _near_centres(members: DataFrame, points: DataFrame, cosine: float) -> DataFrame:
+    """``item``, ``cell`` and ``copies`` of the vectors so close to the centre of their cell that all of them link.
+
+    A cell holds the vectors of one label and length whose largest group is the
+    same one.  Groups of a single block have none.  The centre is the mean of
+    about a block of the cell's vectors; any other would only tie fewer.
+    """
+    sizes = members.groupBy("leader").agg(F.count("*").alias("n")).where(F.col("n") > groups.BLOCK)
+    homes = members.join(sizes, "leader").groupBy("item").agg(F.max(F.struct("n", "leader")).alias("home"))
+    placed = homes.join(points, "item").select(
+        "item", "copies", "vector", F.xxhash64("home.leader", "part", F.size("vector")).alias("cell"))
+    shares = placed.groupBy("cell").agg(F.ceil(F.count("*") / groups.BLOCK).alias("share"))
+    centres = (placed.join(shares, "cell").where("pmod(xxhash64(item), share) = 0").select("cell", "vector")
+               .groupBy("cell").applyInArrow(_centre, "cell long, centre array<double>"))
+    return placed.join(centres, "cell").select("item", "cell", "copies", "vector", "centre").mapInArrow(
+        lambda batches: _inner_rows(batches, cosine), "item long, cell long, copies long")
+
+
+def _centre(table: pa.Table) -> pa.Table:
+    vectors = unit_vectors(np.array(table.column("vector").to_pylist()))
+    centre = vectors.mean(axis=0)
+    return pa.table({"cell": table.column("cell")[:1], "centre": [centre if centre.any() else vectors[0]]})
+
+
+def _inner_rows(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.RecordBatch]:
+    """Rows whose angle to their centre is under half the angle of ``cosine``, by more than rounding could change."""
+    widest = np.arccos(min(cosine, 1.0)) / 2 - 1e-6
+    for batch in batches:
+        for (rows, vectors), (_, centres) in zip(_unit_rows(batch.column("vector")), _unit_rows(batch.column("centre"))):
+            inner = np.arccos(np.clip((vectors * centres).sum(axis=1), -1, 1)) < widest
+            yield batch.select(["item", "cell", "copies"]).take(pa.array(rows[inner]))
+
+
+def _unit_rows(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of some vectors of the same length, and these as unit vectors, until all had their turn."""
+    sizes = column.value_lengths().to_numpy(zero_copy_only=False)
+    values = column.flatten().to_numpy(zero_copy_only=False)
+    starts = np.concatenate([[0], np.cumsum(sizes)])
+    for size in np.unique(sizes).tolist():
+        rows = np.flatnonzero(sizes == size)
+        for some in np.array_split(rows, len(rows) // 4096 + 1):
+            yield some, unit_vectors(values[starts[some][:, None] + np.arange(size)])
+
+
 def _key_rows(batches: Iterator[pa.RecordBatch], tables: int, hashes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        column = batch.column("vector")
-        sizes = column.value_lengths().to_numpy(zero_copy_only=False)
-        values = column.flatten().to_numpy(zero_copy_only=False)
-        starts = np.concatenate([[0], np.cumsum(sizes)])
         items, parts = batch.column("item").to_numpy(), batch.column("part").to_numpy().view(np.uint64)
-        for size in np.unique(sizes).tolist():
-            rows = np.flatnonzero(sizes == size)
-            for some in np.array_split(rows, len(rows) // 4096 + 1):
-                vectors = unit_vectors(values[starts[some][:, None] + np.arange(size)])
-                for table in range(tables):
-                    salt = mix(parts[some] + np.uint64(table * 1_000_003 + size))
-                    for keys in polytope_keys(vectors, table, hashes):
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(mix(keys ^ salt).view(np.int64)), pa.array(items[some])], ["key", "item"])
+        for some, vectors in _unit_rows(batch.column("vector")):
+            for table in range(tables):
+                salt = mix(parts[some] + np.uint64(table * 1_000_003 + vectors.shape[1]))
+                for keys in polytope_keys(vectors, table, hashes):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(mix(keys ^ salt).view(np.int64)), pa.array(items[some])], ["key", "item"])
 
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
@@ -134,7 +178,7 @@ def _compare(table: pa.Table, cosine: float) -> pa.Table:
     """For each linked item of a pair of blocks: the rows it links with here, and the smallest item it reaches here.
 
     A pair that has several groups in common counts in the one with the
-    smallest leader only.
+    smallest leader only, and a pair near the centre of one cell not at all.
     """
     items, blocks = table.column("item").to_numpy(), table.column("block").to_numpy()
     parts, copies = table.column("part").to_numpy(), table.column("copies").to_numpy()
@@ -151,6 +195,8 @@ def _compare(table: pa.Table, cosine: float) -> pa.Table:
         at = np.flatnonzero(sizes == size)
         vectors = unit_vectors(np.array([rows[i] for i in at]))
         linked[np.ix_(at, at)] = vectors @ vectors.T >= cosine
+    cells = table.column("cell").fill_null(0).to_numpy()
+    linked &= (cells[:, None] != cells) | (cells == 0)
     linked &= (parts[:, None] == parts) & (within @ within.T == 0) & (items[:, None] != items)
     if table.column("low")[0].as_py() != table.column("high")[0].as_py():
         linked &= blocks[:, None] != blocks

@@ -23,10 +23,28 @@ def led_groups(keys: DataFrame) -> DataFrame:
             .where("leader < last").select("leader", "item").distinct())
 
 
-def with_blocks(members: DataFrame) -> DataFrame:
-    """Adds ``blocks``, how many blocks the group has, and ``block``, the item's own."""
-    sizes = members.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    return members.join(sizes, "leader").withColumn("block", F.expr("pmod(xxhash64(item), blocks)").cast("int"))
+def untied_blocks(members: DataFrame) -> DataFrame:
+    """Items of each group for every two blocks that may hold links yet unknown, ``low`` and ``high``.
+
+    Items of the same ``cell`` are known to link; it is null for those without.
+    In a group of more than a block, the items of its most frequent cell have
+    blocks of their own, which needn't meet each other.
+    """
+    cells = members.where("cell is not null").groupBy("leader", "cell").agg(F.count("*").alias("n"))
+    main = cells.groupBy("leader").agg(F.max(F.struct("n", "cell")).alias("main"))
+    sizes = (members.groupBy("leader").agg(F.count("*").alias("n")).join(main, "leader", "left")
+             .withColumn("tied", F.coalesce("main.n", F.lit(0))).where("tied < n")
+             .withColumn("main", F.when(F.col("n") > BLOCK, F.col("main.cell")))
+             .withColumn("tied_blocks", F.expr(f"if(main is null, 0, int(ceil(tied / {BLOCK})))"))
+             .withColumn("loose_blocks", F.expr(f"int(ceil(if(main is null, n, n - tied) / {BLOCK}))"))
+             .select("leader", "main", "tied_blocks", "loose_blocks"))
+    return (members.join(sizes, "leader").withColumn("loose", F.expr("not coalesce(cell = main, false)"))
+            .withColumn("block", F.expr("int(if(loose, tied_blocks + pmod(xxhash64(item), loose_blocks), "
+                                        "pmod(xxhash64(item), tied_blocks)))"))
+            .withColumn("other", F.explode(F.expr(
+                "sequence(if(loose, 0, tied_blocks), tied_blocks + loose_blocks - 1)")))
+            .select("leader", "item", "cell", "block", F.least("block", "other").alias("low"),
+                    F.greatest("block", "other").alias("high")))
 
 
 def central_groups(keys: DataFrame) -> DataFrame:

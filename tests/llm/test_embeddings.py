@@ -39,6 +39,7 @@ def test_same_links_as_all_cosines(spark, monkeypatch, block):
     for size in (1, 1, 2, 3, 40):
         centre = rng.normal(size=48)
         vectors += [(centre + rng.normal(size=48) * 0.12).tolist() for _ in range(size)]
+    vectors += [(centre + rng.normal(size=48) * width).tolist() for width in np.linspace(0.02, 0.3, 30)]
     vectors += [vectors[-1]] * 4 + [[2 * x for x in vectors[3]], [-x for x in vectors[3]]]
     odd = [None, [], [0.0] * 48, [None, *[1.0] * 47], [float("nan"), *[1.0] * 47], [float("inf"), *[1.0] * 47], [1.0], [3.0]]
     rows = [(i, v, int(i % 17 == 0)) for i, v in enumerate(vectors + odd)] + [(900, vectors[-3], None)]
@@ -47,6 +48,20 @@ def test_same_links_as_all_cosines(spark, monkeypatch, block):
     assert found == by_cosines(rows, 0.93)
 
 
+def test_close_copies_are_not_compared(spark, monkeypatch):
+    """Vectors near the centre of their cell link without being sent to each other's block."""
+    monkeypatch.setattr(groups, "BLOCK", 10)
+    sent = []
+    blocks = groups.untied_blocks
+    monkeypatch.setattr(groups, "untied_blocks", lambda members: sent.append(blocks(members)) or sent[-1])
+    rng = np.random.default_rng(3)
+    centre = rng.normal(size=32)
+    rows = [(i, (centre + rng.normal(size=32) * 0.05).tolist(), 0) for i in range(300)]
+    found = near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {(r.n_links, r.component_id) for r in found} == {(299, 0)}
+    assert sent[0].count() == 0
+
+
 def test_finds_nearly_all_pairs_at_the_least_cosine(spark):
     rng = np.random.default_rng(6)
     rows = []
